@@ -1,0 +1,27 @@
+"""Joins against lookup tables with a checked broadcast.
+
+A side is broadcast only after a bounded count proves it holds at most ``max_rows``
+rows; otherwise the join is left to a shuffle join, where adaptive execution can still
+switch strategy from measured sizes and split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column,
+                how: str = "inner", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``left`` to ``right``, broadcasting ``right`` when its size is proven small."""
+    side = F.broadcast(right) if fits(right, max_rows) else right
+    return left.join(side, on, how)
