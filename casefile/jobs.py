@@ -369,3 +369,33 @@ def export_results(spark, folder):
     out = f"{job_folder(spark, 'export_results')}/count_by_state"
     write_csv(count_by_state(spark, folder), out)
     return read_csv(spark, out, "state string, n bigint")
+
+
+# ---------------------------------------------------------------- report, streams, upserts
+
+def analytics_report(spark, folder):
+    """The fifteen standard analyses written as CSV folders, listed with their row counts."""
+    from casefile.plans.report import run_report
+    return run_report(spark, folder, job_folder(spark, "analytics_report", fresh=True))
+
+
+def stream_ingest_incidents(spark, folder):
+    """Stream the raw incidents into a curated table (fresh checkpoint) and return it."""
+    from casefile.streaming.ingest import run_ingest
+    return run_ingest(spark, folder, job_folder(spark, "stream_ingest_incidents", fresh=True))
+
+
+def stream_count_by_month(spark, folder):
+    from casefile.streaming.monthly import run_month_counts
+    return run_month_counts(spark, folder, job_folder(spark, "stream_count_by_month", fresh=True))
+
+
+def stream_weekly_counts_late(spark, folder):
+    from casefile.streaming.weekly import run_weekly_counts
+    return run_weekly_counts(spark, folder, job_folder(spark, "stream_weekly_counts_late", fresh=True))
+
+
+def upsert_incidents(spark, folder):
+    """Apply every delivery day of the raw incidents to a fresh curated table."""
+    from casefile.streaming.upsert import apply_batches
+    return apply_batches(spark, raw(spark, folder, "incidents"), job_folder(spark, "upsert_incidents", fresh=True))
