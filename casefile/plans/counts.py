@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from casefile.functions.codes import GENDER_NAMES, MAJOR_RACES, RACE_NAMES, lookup
 from casefile.functions.parse import first_name as first_name_of
 from casefile.operators.aggregate import (
-    count_by, key_order, mean_by, ranked, ranked_count, share_within, top_per_group,
+    count_by, key_order, ranked, ranked_count, share_within, top_per_group,
 )
 from casefile.operators.distribution import epanechnikov_density_by, histogram_by
 from casefile.operators.sketch import approx_distinct_by, approx_quantiles_by, heavy_hitters
+from casefile.sources.incidents import with_clean_incidents as _with_clean
 
 
 def count_by_state(clean: DataFrame) -> DataFrame:
@@ -169,3 +170,85 @@ def approx_top_cities(clean: DataFrame, top: int = 20, counters: int = 2000) ->
     """
     places = clean.filter(F.col("state").isNotNull() & F.col("city").isNotNull()).select("state", "city")
     return heavy_hitters(places, ["state", "city"], counters, top)
+
+
+# DuckDB SQL stating each result above from the raw tables (the clean incidents CTE is
+# shared); the tests compare the Spark results with them.
+
+
+def _count_sql(column: str, expr: str | None = None) -> str:
+    e = expr or column
+    return _with_clean(f"SELECT {e} AS {column}, count(*) AS n FROM clean_incidents GROUP BY 1")
+
+
+COUNT_BY_STATE_SQL = _count_sql("state")
+COUNT_BY_RACE_SQL = _count_sql("race")
+COUNT_BY_FIRST_NAME_SQL = _count_sql("first_name", "split_part(name, ' ', 1)")
+COUNT_BY_MANNER_SQL = _count_sql("manner_of_death")
+COUNT_BY_WEAPON_SQL = _count_sql("armed")
+COUNT_BY_CITY_SQL = _count_sql("city")
+COUNT_BY_BODY_CAMERA_SQL = _count_sql("body_camera")
+COUNT_BY_GENDER_SQL = _count_sql("gender")
+COUNT_BY_MONTH_SQL = _count_sql("month", "CAST(month(date) AS INTEGER)")
+COUNT_BY_YEAR_MONTH_SQL = _with_clean("""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS n
+FROM clean_incidents GROUP BY 1, 2""")
+MONTHLY_RUNNING_TOTAL_SQL = _with_clean("""
+SELECT year, month, n, CAST(sum(n) OVER (PARTITION BY year ORDER BY month) AS BIGINT) AS year_to_date FROM (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS n
+  FROM clean_incidents GROUP BY 1, 2)""")
+COUNT_BY_STATE_AND_RACE_SQL = _with_clean("""
+SELECT state, race, n, n * 100.0::DOUBLE / sum(n) OVER (PARTITION BY state) AS share FROM (
+  SELECT state, race, count(*) AS n FROM clean_incidents GROUP BY 1, 2)""")
+BODY_CAMERA_RATE_BY_STATE_SQL = _with_clean("""
+SELECT state, count(*) AS n, count(*) FILTER (WHERE body_camera) AS n_camera,
+       (count(*) FILTER (WHERE body_camera)) * 100.0::DOUBLE / count(*) AS pct_camera
+FROM clean_incidents GROUP BY state""")
+MEAN_AGE_BY_RACE_SQL = _with_clean("""
+SELECT race, count(*) AS n, avg(age) AS mean_age, CAST(sum(age) // count(*) AS DOUBLE) AS mean_age_truncated
+FROM clean_incidents WHERE age IS NOT NULL GROUP BY race""")
+TOP_WEAPON_BY_RACE_SQL = _with_clean("""
+SELECT race, armed, n, n_race FROM (
+  SELECT race, armed, count(*) AS n, CAST(sum(count(*)) OVER (PARTITION BY race) AS BIGINT) AS n_race
+  FROM clean_incidents WHERE armed IS NOT NULL GROUP BY race, armed)
+QUALIFY row_number() OVER (PARTITION BY race ORDER BY n DESC, armed) = 1""")
+TOP_CITIES_BY_STATE_SQL = _with_clean("""
+SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY n DESC, city) AS INTEGER) AS rank, city, n FROM (
+  SELECT state, city, count(*) AS n FROM clean_incidents WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 3""")
+MARK_MISSING_SQL = _with_clean("""
+SELECT id, coalesce(age, -1) AS age, coalesce(race, '?') AS race,
+       CASE WHEN age IS NULL AND race IS NULL THEN 'both' WHEN age IS NULL THEN 'age' ELSE 'race' END AS missing
+FROM clean_incidents WHERE age IS NULL OR race IS NULL""")
+FIRST_NAME_SQL = _with_clean("SELECT id, split_part(name, ' ', 1) AS first_name FROM clean_incidents")
+TRAINING_COHORT_SQL = _with_clean("""
+SELECT id, name, age, race, armed, city, state FROM clean_incidents
+WHERE race IN ('W', 'B', 'H', 'A', 'N') AND age > 0 AND armed IS NOT NULL""")
+_LABELLED_AGES = """
+SELECT id, age,
+       CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END AS gender_label,
+       CASE race WHEN 'W' THEN 'White' WHEN 'B' THEN 'Black' WHEN 'H' THEN 'Hispanic' WHEN 'A' THEN 'Asian'
+                 WHEN 'N' THEN 'Native American' WHEN 'O' THEN 'Other' END AS race_label
+FROM clean_incidents WHERE age IS NOT NULL"""
+LABELLED_AGES_SQL = _with_clean(_LABELLED_AGES)
+AGE_HISTOGRAM_BY_GENDER_SQL = _with_clean(f"""
+, ages AS ({_LABELLED_AGES}), g AS (SELECT gender_label, count(*) AS group_total FROM ages
+  WHERE gender_label IS NOT NULL GROUP BY 1),
+bins AS (SELECT g.gender_label, g.group_total, CAST(10 + 2 * b.i AS INTEGER) AS bin_start FROM g, range(40) AS b(i)),
+counted AS (
+  SELECT bins.gender_label, bins.bin_start, bins.group_total,
+         count(a.age) AS n
+  FROM bins LEFT JOIN ages a ON a.gender_label = bins.gender_label
+    AND a.age >= bins.bin_start AND (a.age < bins.bin_start + 2 OR (bins.bin_start = 88 AND a.age <= 90))
+  GROUP BY 1, 2, 3)
+SELECT gender_label, bin_start, CAST(bin_start + 2 AS INTEGER) AS bin_end, n, group_total,
+       max(n) OVER (PARTITION BY gender_label) AS max_bin_n FROM counted""").replace(") , ages", "), ages")
+AGE_DENSITY_BY_RACE_SQL = _with_clean(f"""
+, ages AS ({_LABELLED_AGES}), grid AS (SELECT CAST(x AS INTEGER) AS x FROM range(6, 91) AS r(x)),
+groups AS (SELECT race_label, count(*) AS n FROM ages WHERE race_label IS NOT NULL GROUP BY 1)
+SELECT groups.race_label, grid.x,
+       coalesce(sum(CASE WHEN abs((grid.x - a.age) / 7.0) <= 1
+                         THEN 0.75 * (1 - ((grid.x - a.age) / 7.0) * ((grid.x - a.age) / 7.0)) / 7.0 ELSE 0 END), 0)
+         / any_value(groups.n) AS density
+FROM groups CROSS JOIN grid LEFT JOIN ages a ON a.race_label = groups.race_label AND abs(grid.x - a.age) <= 7
+GROUP BY 1, 2""").replace(") , ages", "), ages")

@@ -139,3 +139,81 @@ def state_totals(population: DataFrame) -> DataFrame:
             .filter((F.col("gender") == "Total") & (F.col("age_group") == "Total"))
             .groupBy("state", "year")
             .agg(F.max("population").alias("population")))
+
+
+# DuckDB SQL stating each loader's accepted rows, written independently of the code above.
+DECIMAL_SQL = r"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+CAPPED_SQL = r"'([0-9]{1,3}(,[0-9]{3})+|[0-9]+)([+-])'"
+
+
+def decimal_sql(column: str) -> str:
+    """DuckDB expression: a finite decimal from trimmed text, else NULL."""
+    t = f"trim({column})"
+    return f"(CASE WHEN regexp_full_match({t}, {DECIMAL_SQL}) AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def capped_sql(column: str) -> str:
+    """DuckDB expression: the number of a capped income such as '250,000+', else NULL."""
+    t = f"trim({column})"
+    digits = f"replace(regexp_extract({t}, {CAPPED_SQL}, 1), ',', '')"
+    return f"(CASE WHEN regexp_full_match({t}, {CAPPED_SQL}) THEN TRY_CAST({digits} AS DOUBLE) END)"
+
+
+def _place_sql() -> str:
+    return "upper(nullif(trim(state), '')) AS state, nullif(trim(city), '') AS city"
+
+
+LOAD_CITY_INCOME_SQL = f"""
+SELECT * FROM (SELECT {_place_sql()}, coalesce({capped_sql('median_income')}, {decimal_sql('median_income')}) AS median_income
+               FROM city_income) WHERE median_income IS NOT NULL
+"""
+LOAD_CITY_POVERTY_SQL = f"""
+SELECT * FROM (SELECT {_place_sql()}, {decimal_sql('poverty_rate')} AS poverty_rate FROM city_poverty)
+WHERE poverty_rate IS NOT NULL
+"""
+LOAD_CITY_EDUCATION_SQL = f"""
+SELECT * FROM (SELECT {_place_sql()}, {decimal_sql('pct_completed_hs')} AS pct_completed_hs FROM city_education)
+WHERE pct_completed_hs IS NOT NULL
+"""
+LOAD_CITY_RACE_SHARE_SQL = f"""
+SELECT * FROM (SELECT {_place_sql()}, {decimal_sql('share_white')} AS share_white, {decimal_sql('share_black')} AS share_black,
+                      {decimal_sql('share_native_american')} AS share_native_american,
+                      {decimal_sql('share_asian')} AS share_asian, {decimal_sql('share_hispanic')} AS share_hispanic
+               FROM city_race_share)
+WHERE share_white IS NOT NULL AND share_black IS NOT NULL AND share_native_american IS NOT NULL
+  AND share_asian IS NOT NULL AND share_hispanic IS NOT NULL
+"""
+LOAD_STATE_POPULATION_SQL = r"""
+SELECT * FROM (
+  SELECT CASE WHEN regexp_full_match(trim(year), '[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year,
+         upper(nullif(trim(state), '')) AS state,
+         CASE WHEN regexp_full_match(trim(population), '[0-9]+') THEN TRY_CAST(trim(population) AS BIGINT) END AS population,
+         trim(gender) AS gender, trim(age_group) AS age_group
+  FROM state_population)
+WHERE year IS NOT NULL AND population IS NOT NULL
+"""
+LOAD_STATE_CODES_SQL = r"""
+SELECT name, abbreviation, code FROM (
+  SELECT trim(name) AS name, nullif(trim(abbreviation), '') AS abbreviation, upper(nullif(trim(code), '')) AS code
+  FROM state_codes)
+WHERE code IS NOT NULL AND NOT (name = 'State' AND code = 'CODE')
+"""
+LOAD_STATE_UNEMPLOYMENT_SQL = f"""
+WITH codes AS ({LOAD_STATE_CODES_SQL})
+SELECT trim(u.name) AS name, c.code, {decimal_sql('u.unemployment_rate')} AS unemployment_rate
+FROM state_unemployment u LEFT JOIN codes c ON lower(trim(u.name)) = lower(c.name)
+"""
+
+
+def with_loaded(body: str) -> str:
+    """DuckDB SQL with every loaded table available under a ``loaded_`` name."""
+    return (f"WITH loaded_income AS ({LOAD_CITY_INCOME_SQL}), loaded_poverty AS ({LOAD_CITY_POVERTY_SQL}), "
+            f"loaded_education AS ({LOAD_CITY_EDUCATION_SQL}), loaded_race_share AS ({LOAD_CITY_RACE_SHARE_SQL}), "
+            f"loaded_population AS ({LOAD_STATE_POPULATION_SQL}), loaded_codes AS ({LOAD_STATE_CODES_SQL}), "
+            f"loaded_unemployment AS ({LOAD_STATE_UNEMPLOYMENT_SQL}) {body}")
+
+
+POPULATION_SLICE_SQL = with_loaded("""
+SELECT state, CAST(2016 AS INTEGER) AS year, max(population) AS population FROM loaded_population
+WHERE year = 2016 AND gender = 'Total' AND age_group = 'Total' GROUP BY state
+""")

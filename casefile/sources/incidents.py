@@ -111,3 +111,46 @@ def incident_outcomes(raw: DataFrame) -> DataFrame:
     return totals.select(F.expr(
         "stack(4, 'kept', kept, 'bad_date', bad_date, 'no_body_camera', no_body_camera, "
         "'superseded', superseded) as (outcome, n)"))
+
+
+# DuckDB SQL over the raw ``incidents`` table stating the clean incidents: the same
+# trimming, patterns and latest-version rule, written independently of the code above.
+CLEAN_INCIDENTS_SQL = r"""
+WITH typed AS (
+  SELECT
+    id,
+    nullif(trim(name), '') AS name0,
+    CASE WHEN regexp_full_match(trim(date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
+         THEN TRY_CAST(concat('20', split_part(trim(date), '/', 3), '-', lpad(split_part(trim(date), '/', 2), 2, '0'),
+                              '-', lpad(split_part(trim(date), '/', 1), 2, '0')) AS DATE) END AS date,
+    lower(nullif(trim(manner_of_death), '')) AS manner_of_death,
+    lower(nullif(trim(armed), '')) AS armed,
+    CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+') THEN TRY_CAST(trim(age) AS INTEGER) END AS age0,
+    upper(substr(nullif(trim(gender), ''), 1, 1)) AS gender,
+    upper(substr(nullif(trim(race), ''), 1, 1)) AS race,
+    nullif(trim(city), '') AS city,
+    upper(nullif(trim(state), '')) AS state,
+    coalesce(lower(trim(signs_of_mental_illness)) = 'true', false) AS signs_of_mental_illness,
+    lower(nullif(trim(threat_level), '')) AS threat_level,
+    lower(nullif(trim(flee), '')) AS flee,
+    coalesce(lower(trim(body_camera)) = 'true', false) AS body_camera,
+    nullif(trim(body_camera), '') IS NULL AS no_camera,
+    loaded_at
+  FROM incidents
+)
+SELECT id,
+       CASE WHEN name0 LIKE '"%"' AND length(name0) >= 2 THEN substr(name0, 2, length(name0) - 2) ELSE name0 END AS name,
+       date, manner_of_death, armed, CASE WHEN age0 >= 0 THEN age0 END AS age, gender, race, city, state,
+       signs_of_mental_illness, threat_level, flee, body_camera, loaded_at
+FROM typed
+WHERE date IS NOT NULL AND NOT no_camera
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1
+"""
+
+
+def with_clean_incidents(body: str) -> str:
+    """DuckDB SQL with the clean incidents available as ``clean_incidents``."""
+    return f"WITH clean_incidents AS ({CLEAN_INCIDENTS_SQL}) {body}"
+
+
+LOAD_INCIDENTS_SQL = with_clean_incidents("SELECT * FROM clean_incidents")
