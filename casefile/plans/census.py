@@ -14,6 +14,8 @@ from casefile.functions.codes import RACE_POPULATIONS
 from casefile.operators.aggregate import count_by, mean_by, ranked, top_k
 from casefile.operators.joins import join_lookup
 from casefile.operators.ordinal import exact_median_by
+from casefile.sources.census import with_loaded
+from casefile.sources.incidents import CLEAN_INCIDENTS_SQL, with_clean_incidents
 
 SHARE_GROUPS = ["white", "black", "native_american", "asian", "hispanic"]
 
@@ -147,3 +149,83 @@ def national_facts(income: DataFrame, poverty: DataFrame, education: DataFrame,
     for part in parts[1:]:
         row = row.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
     return row.drop("_one")
+
+
+# DuckDB SQL stating each result above from the raw tables.
+MEAN_INCOME_BY_STATE_SQL = with_loaded(
+    "SELECT state, avg(median_income) AS mean_income, count(*) AS n_places FROM loaded_income GROUP BY state")
+MEAN_POVERTY_BY_STATE_SQL = with_loaded(
+    "SELECT state, avg(poverty_rate) AS mean_poverty_rate, count(*) AS n_places FROM loaded_poverty GROUP BY state")
+MEAN_EDUCATION_BY_STATE_SQL = with_loaded(
+    "SELECT state, avg(pct_completed_hs) AS mean_pct_completed_hs, count(*) AS n_places FROM loaded_education GROUP BY state")
+RACE_PROFILE_BY_STATE_SQL = with_loaded("""
+SELECT state, avg(share_asian) AS mean_asian, avg(share_white) AS mean_white, avg(share_black) AS mean_black,
+       avg(share_native_american) AS mean_native_american, avg(share_hispanic) AS mean_hispanic, count(*) AS n_places
+FROM loaded_race_share GROUP BY state""")
+MEAN_SHARE_BY_STATE_SQL = with_loaded(" UNION ALL ".join(
+    f"SELECT state, '{g}' AS \"group\", avg(share_{g}) AS mean_share FROM loaded_race_share GROUP BY state"
+    for g in SHARE_GROUPS))
+TRUE_MEDIAN_INCOME_BY_STATE_SQL = with_loaded("""
+SELECT state, count(*) AS n_places, median(median_income) AS median_income, avg(median_income) AS mean_income
+FROM loaded_income GROUP BY state""")
+_STATE_MEANS = """
+edu AS (SELECT state, avg(pct_completed_hs) AS mean_pct_completed_hs FROM loaded_education GROUP BY state),
+pov AS (SELECT state, avg(poverty_rate) AS mean_poverty_rate FROM loaded_poverty GROUP BY state)"""
+EDUCATION_VS_POVERTY_SQL = with_loaded(f""", {_STATE_MEANS}
+SELECT edu.state, mean_pct_completed_hs, mean_poverty_rate FROM edu JOIN pov USING (state)""")
+POVERTY_WITH_STATE_NAMES_SQL = with_loaded(f""", {_STATE_MEANS}
+SELECT pov.state, c.name, mean_poverty_rate FROM pov JOIN loaded_codes c ON c.code = pov.state""")
+_POP_2016 = """
+pop AS (SELECT state, max(population) AS population FROM loaded_population
+        WHERE year = 2016 AND gender = 'Total' AND age_group = 'Total' GROUP BY state)"""
+_RATES = f"""{_POP_2016},
+kills AS (SELECT state, count(*) AS n FROM clean_incidents WHERE state IS NOT NULL GROUP BY state),
+rates AS (SELECT kills.state, n, population, n::DOUBLE / population AS rate,
+                 n::DOUBLE / population * 1000000.0::DOUBLE AS per_million FROM kills JOIN pop USING (state))"""
+
+
+def _with_both(body: str) -> str:
+    """Loaded census tables and the clean incidents together."""
+    return with_loaded(f", clean_incidents AS ({CLEAN_INCIDENTS_SQL}) {body}")
+
+
+RATE_BY_STATE_SQL = _with_both(f", {_RATES} SELECT * FROM rates")
+TOP_STATES_BY_RATE_SQL = _with_both(f""", {_RATES}
+SELECT CAST(row_number() OVER (ORDER BY rate DESC, state) AS INTEGER) AS rank, state, n, population, per_million
+FROM rates QUALIFY rank <= 15""")
+RATE_BY_RACE_SQL = with_clean_incidents(f"""
+, pops AS (SELECT * FROM (VALUES {", ".join(f"('{k}', {v})" for k, v in RACE_POPULATIONS.items())}) AS p(race, population))
+SELECT race, n, CAST(population AS BIGINT) AS population, n::DOUBLE / population AS rate,
+       n::DOUBLE / population * 1000000.0::DOUBLE AS per_million
+FROM (SELECT race, count(*) AS n FROM clean_incidents GROUP BY race) JOIN pops USING (race)""")
+RATE_BY_STATE_YEAR_SQL = _with_both("""
+, totals AS (SELECT state, year, max(population) AS population FROM loaded_population
+             WHERE gender = 'Total' AND age_group = 'Total' GROUP BY state, year),
+kills AS (SELECT state, CAST(year(date) AS INTEGER) AS year, count(*) AS n FROM clean_incidents
+          WHERE state IS NOT NULL GROUP BY 1, 2)
+SELECT kills.state, kills.year, n, population, n * 1000000.0::DOUBLE / population AS per_million
+FROM kills JOIN totals USING (state, year)""")
+STATE_SUMMARY_SQL = _with_both(f""", {_POP_2016},
+inc AS (SELECT state, avg(median_income) AS mean_income FROM loaded_income GROUP BY state),
+kills AS (SELECT state, count(*) AS n FROM clean_incidents WHERE state IS NOT NULL GROUP BY state)
+SELECT inc.state, mean_income, n, population FROM inc JOIN kills USING (state) JOIN pop USING (state)""")
+STATE_EDUCATION_POVERTY_RATE_SQL = _with_both(f""", {_STATE_MEANS}, {_RATES}
+SELECT edu.state, mean_pct_completed_hs, mean_poverty_rate, per_million
+FROM edu JOIN pov USING (state) JOIN rates USING (state)""")
+UNEMPLOYMENT_VS_MENTAL_ILLNESS_SQL = _with_both("""
+, per_state AS (SELECT state, count(*) AS n, count(*) FILTER (WHERE signs_of_mental_illness) AS n_mental
+                FROM clean_incidents WHERE state IS NOT NULL GROUP BY state)
+SELECT p.state, u.unemployment_rate, n, n_mental, n_mental * 100.0::DOUBLE / n AS pct_mental
+FROM per_state p JOIN loaded_unemployment u ON u.code = p.state WHERE u.unemployment_rate IS NOT NULL""")
+NATIONAL_FACTS_SQL = _with_both("""
+SELECT (SELECT avg(median_income) FROM loaded_income) AS mean_income,
+       (SELECT avg(poverty_rate) FROM loaded_poverty) AS mean_poverty_rate,
+       (SELECT avg(pct_completed_hs) FROM loaded_education) AS mean_pct_completed_hs,
+       (SELECT avg(share_white) FROM loaded_race_share) AS share_white,
+       (SELECT avg(share_black) FROM loaded_race_share) AS share_black,
+       (SELECT avg(share_native_american) FROM loaded_race_share) AS share_native_american,
+       (SELECT avg(share_asian) FROM loaded_race_share) AS share_asian,
+       (SELECT avg(share_hispanic) FROM loaded_race_share) AS share_hispanic,
+       (SELECT avg(unemployment_rate) FROM loaded_unemployment WHERE code IS NOT NULL AND unemployment_rate IS NOT NULL)
+         AS mean_unemployment_rate,
+       (SELECT count(*) FROM clean_incidents) AS n_incidents""")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casefile.operators.aggregate import count_by, key_order, pct, ranked, share_within, top_k
+from casefile.sources.incidents import with_clean_incidents
 
 
 def unarmed_not_fleeing() -> Column:
@@ -118,3 +119,53 @@ def threat_level_cohorts(clean: DataFrame) -> DataFrame:
                       pct(F.col("_f"), F.col("n")).alias("pct_fleeing"),
                       pct(F.col("_b"), F.col("n")).alias("pct_body_camera"),
                       pct(F.col("_m"), F.col("n")).alias("pct_mental_illness")).orderBy(*key_order("threat_level"))
+
+
+# DuckDB SQL stating each result above from the raw tables.
+_UNARMED = "coalesce(armed = 'unarmed' AND flee = 'not fleeing', false)"
+_UNJUST = f"({_UNARMED} AND coalesce(threat_level <> 'attack', true))"
+_SUSPICIOUS = "(NOT body_camera AND coalesce(armed = 'unarmed', false) AND coalesce(threat_level <> 'attack', true))"
+
+GENDER_COHORT_SHARE_SQL = with_clean_incidents("""
+SELECT count(*) FILTER (WHERE gender = 'F') AS n_female, count(*) AS n_total,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE gender = 'F')) * 100.0::DOUBLE / count(*) END AS pct_female
+FROM clean_incidents""")
+UNARMED_COHORT_SHARE_SQL = with_clean_incidents(f"""
+SELECT count(*) FILTER (WHERE {_UNARMED}) AS n_cohort, count(*) AS n_total,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {_UNARMED})) * 100.0::DOUBLE / count(*) END AS pct
+FROM clean_incidents""")
+GENDER_COHORT_BREAKDOWN_SQL = with_clean_incidents("""
+SELECT cohort, dimension, value, n, n * 100.0::DOUBLE / sum(n) OVER (PARTITION BY cohort) AS pct FROM (
+  SELECT 'male' AS cohort, 'armed' AS dimension, armed AS value, count(*) AS n FROM clean_incidents
+  WHERE gender = 'M' GROUP BY armed
+  UNION ALL
+  SELECT 'female', 'race', race, count(*) FROM clean_incidents WHERE gender = 'F' GROUP BY race)""")
+UNARMED_COHORT_BREAKDOWN_SQL = with_clean_incidents(f"""
+SELECT dimension, value, n, n * 100.0::DOUBLE / sum(n) OVER (PARTITION BY dimension) AS pct FROM (
+  SELECT 'race' AS dimension, race AS value, count(*) AS n FROM clean_incidents WHERE {_UNARMED} GROUP BY race
+  UNION ALL
+  SELECT 'body_camera', CASE WHEN body_camera THEN 'true' ELSE 'false' END, count(*) FROM clean_incidents
+  WHERE {_UNARMED} GROUP BY 2)""")
+UNJUST_KILLS_BY_RACE_SQL = with_clean_incidents(f"""
+SELECT race, n_total, n_cohort, n_cohort * 100.0::DOUBLE / n_total AS pct_of_race,
+       CASE WHEN sum(n_cohort) OVER () > 0 THEN n_cohort * 100.0::DOUBLE / sum(n_cohort) OVER () END AS pct_of_cohort
+FROM (SELECT race, count(*) AS n_total, count(*) FILTER (WHERE {_UNJUST}) AS n_cohort FROM clean_incidents GROUP BY race)""")
+TOP_STATES_UNJUST_KILLS_SQL = with_clean_incidents(f"""
+SELECT CAST(row_number() OVER (ORDER BY n_cohort DESC, state) AS INTEGER) AS rank, state, n_cohort, n_total FROM (
+  SELECT state, count(*) FILTER (WHERE {_UNJUST}) AS n_cohort, count(*) AS n_total FROM clean_incidents
+  WHERE state IS NOT NULL GROUP BY state)
+WHERE n_cohort > 0 QUALIFY rank <= 10""")
+SUSPICIOUS_CASES_BY_RACE_SQL = with_clean_incidents(f"""
+SELECT race, count(*) AS n, count(*) * 100.0::DOUBLE / sum(count(*)) OVER () AS pct FROM clean_incidents
+WHERE {_SUSPICIOUS} GROUP BY race""")
+MENTAL_ILLNESS_VS_THREAT_LEVEL_SQL = with_clean_incidents("""
+SELECT signs_of_mental_illness, threat_level, count(*) AS n,
+       count(*) * 100.0::DOUBLE / sum(count(*)) OVER (PARTITION BY signs_of_mental_illness) AS pct
+FROM clean_incidents GROUP BY 1, 2""")
+THREAT_LEVEL_COHORTS_SQL = with_clean_incidents("""
+SELECT threat_level, count(*) AS n,
+       (count(*) FILTER (WHERE armed = 'unarmed')) * 100.0::DOUBLE / count(*) AS pct_unarmed,
+       (count(*) FILTER (WHERE flee IS NOT NULL AND flee <> 'not fleeing')) * 100.0::DOUBLE / count(*) AS pct_fleeing,
+       (count(*) FILTER (WHERE body_camera)) * 100.0::DOUBLE / count(*) AS pct_body_camera,
+       (count(*) FILTER (WHERE signs_of_mental_illness)) * 100.0::DOUBLE / count(*) AS pct_mental_illness
+FROM clean_incidents GROUP BY threat_level""")
