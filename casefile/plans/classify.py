@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from casefile.functions.codes import RACE_LABELS, label_race, race_label
 from casefile.operators.ordinal import positions
+from casefile.plans.quality import with_enriched
+from casefile.sources.incidents import with_clean_incidents
 
 # Numeric features in vector order.
 NUMERIC_FEATURES = ["age", "share_asian", "share_black", "share_hispanic", "share_native_american",
@@ -213,3 +215,39 @@ def impute_race(fitted: FittedClassifier, unknown: DataFrame) -> DataFrame:
     """Predicted race codes for enriched rows whose race is missing."""
     scored = fitted.model.transform(unknown.withColumn("label", F.lit(None).cast("double")))
     return scored.select("id", label_race("prediction").alias("predicted_race"))
+
+
+# DuckDB SQL stating the deterministic steps above from the raw tables.
+_LABEL_SQL = "CAST(CASE race WHEN 'W' THEN 0 WHEN 'B' THEN 1 WHEN 'H' THEN 2 WHEN 'A' THEN 3 WHEN 'N' THEN 4 END AS DOUBLE)"
+_BUCKET_SQL = "CAST(('0x' || substr(md5(CAST(id AS VARCHAR)), 1, 8))::BIGINT % 100 AS INTEGER)"
+_VOCABULARIES_SQL = """,
+w AS (SELECT armed, CAST(row_number() OVER (ORDER BY armed) - 1 AS INTEGER) AS position
+      FROM (SELECT DISTINCT armed FROM enriched)),
+m AS (SELECT first_name, CAST(row_number() OVER (ORDER BY first_name) - 1 AS INTEGER) AS position
+      FROM (SELECT DISTINCT first_name FROM enriched WHERE first_name IS NOT NULL)),
+sizes AS (SELECT (SELECT count(*) FROM w) AS n_w, (SELECT count(*) FROM m) AS n_m)"""
+
+ENCODE_LABEL_SQL = with_clean_incidents(f"""
+SELECT id, race, {_LABEL_SQL} AS label FROM clean_incidents
+WHERE race IN ('W', 'B', 'H', 'A', 'N') AND age > 0 AND armed IS NOT NULL""")
+TRAIN_TEST_SPLIT_SQL = with_enriched(f"""
+SELECT id, bucket, CASE WHEN bucket >= 70 THEN 'test' ELSE 'train' END AS side
+FROM (SELECT DISTINCT id, {_BUCKET_SQL} AS bucket FROM enriched)""")
+WEAPON_VOCABULARY_SQL = with_enriched(f"{_VOCABULARIES_SQL} SELECT armed, position FROM w")
+NAME_VOCABULARY_SQL = with_enriched(f"{_VOCABULARIES_SQL} SELECT first_name, position FROM m")
+ASSEMBLE_FEATURES_SQL = with_enriched(f"""{_VOCABULARIES_SQL}
+SELECT e.id,
+       [CAST(e.age AS DOUBLE), e.share_asian, e.share_black, e.share_hispanic, e.share_native_american, e.share_white,
+        e.pct_completed_hs, e.poverty_rate] AS numbers,
+       CAST(8 + w.position AS INTEGER) AS weapon_slot,
+       CAST(8 + sizes.n_w + m.position AS INTEGER) AS name_slot,
+       CAST(8 + sizes.n_w + sizes.n_m AS INTEGER) AS size
+FROM enriched e JOIN w ON w.armed = e.armed LEFT JOIN m ON m.first_name = e.first_name CROSS JOIN sizes""")
+_PAIRS_SQL = ", ".join(
+    f"CASE WHEN CAST(e.{c} AS DOUBLE) <> 0 THEN '{i + 1}:' || CAST(CAST(e.{c} AS DOUBLE) AS VARCHAR) END"
+    for i, c in enumerate(NUMERIC_FEATURES))
+WRITE_LIBSVM_SQL = with_enriched(f"""{_VOCABULARIES_SQL}
+SELECT e.id, concat_ws(' ', CAST({_LABEL_SQL.replace('race', 'e.race')} AS VARCHAR), {_PAIRS_SQL},
+                       CAST(w.position + 9 AS VARCHAR) || ':1',
+                       CASE WHEN m.position IS NOT NULL THEN CAST(m.position + 9 + sizes.n_w AS VARCHAR) || ':1' END) AS line
+FROM enriched e JOIN w ON w.armed = e.armed LEFT JOIN m ON m.first_name = e.first_name CROSS JOIN sizes""")

@@ -11,6 +11,8 @@ from casefile.functions.parse import capped_income_side, clean_text, parse_cappe
 from casefile.operators.aggregate import count_by, key_order
 from casefile.operators.joins import join_lookup
 from casefile.plans.counts import training_cohort
+from casefile.sources.census import capped_sql, with_loaded
+from casefile.sources.incidents import CLEAN_INCIDENTS_SQL
 from casefile.sources.raw import CENSUS_VALUE_COLUMNS, INCIDENT_TEXT_FIELDS
 
 PLACE = ["city", "state"]
@@ -125,3 +127,77 @@ def clean_capped_income(raw_income: DataFrame) -> DataFrame:
         F.upper(clean_text("state")).alias("state"), clean_text("city").alias("city"),
         F.col("median_income").alias("raw_value"), value.alias("median_income"),
         capped_income_side("median_income").alias("cap"))
+
+
+# DuckDB SQL stating each result above from the raw tables.
+def _with_all(body: str) -> str:
+    return with_loaded(f", clean_incidents AS ({CLEAN_INCIDENTS_SQL}) {body}")
+
+
+_ENRICHED = """
+enriched AS (
+  SELECT i.id, i.age, i.race, i.armed, split_part(i.name, ' ', 1) AS first_name,
+         s.share_white, s.share_black, s.share_native_american, s.share_asian, s.share_hispanic,
+         e.pct_completed_hs, p.poverty_rate
+  FROM clean_incidents i
+  JOIN loaded_race_share s ON s.city = i.city AND s.state = i.state
+  JOIN loaded_education e ON e.city = i.city AND e.state = i.state
+  JOIN loaded_poverty p ON p.city = i.city AND p.state = i.state
+  WHERE i.race IN ('W', 'B', 'H', 'A', 'N') AND i.age > 0 AND i.armed IS NOT NULL)"""
+
+
+def with_enriched(body: str) -> str:
+    """DuckDB SQL with the enriched training incidents available as ``enriched``."""
+    return _with_all(f", {_ENRICHED} {body}")
+
+
+ENRICH_INCIDENTS_SQL = with_enriched("SELECT * FROM enriched")
+UNMATCHED_INCIDENT_CITIES_SQL = _with_all("""
+, places AS (SELECT state, city, count(*) AS n_incidents FROM clean_incidents GROUP BY 1, 2),
+flags AS (
+  SELECT p.*,
+    EXISTS (SELECT 1 FROM loaded_race_share t WHERE t.state = p.state AND t.city = p.city) AS rs,
+    EXISTS (SELECT 1 FROM loaded_education t WHERE t.state = p.state AND t.city = p.city) AS ed,
+    EXISTS (SELECT 1 FROM loaded_poverty t WHERE t.state = p.state AND t.city = p.city) AS pv
+  FROM places p)
+SELECT state, city, n_incidents,
+       list_filter([CASE WHEN NOT rs THEN 'race_share' END, CASE WHEN NOT ed THEN 'education' END,
+                    CASE WHEN NOT pv THEN 'poverty' END], lambda x: x IS NOT NULL) AS missing
+FROM flags WHERE NOT (rs AND ed AND pv)""")
+ORPHAN_STATES_SQL = _with_all("""
+, states AS (SELECT state, count(*) AS n_incidents FROM clean_incidents WHERE state IS NOT NULL GROUP BY state),
+pop AS (SELECT DISTINCT state FROM loaded_population WHERE year = 2016 AND gender = 'Total' AND age_group = 'Total'),
+flags AS (SELECT s.state, s.n_incidents,
+                 s.state IN (SELECT code FROM loaded_codes) AS has_code,
+                 s.state IN (SELECT state FROM pop) AS has_population FROM states s)
+SELECT * FROM flags WHERE NOT (has_code AND has_population)""")
+CITY_TABLE_COVERAGE_SQL = _with_all("""
+, keys AS (
+  SELECT state, city FROM loaded_income UNION SELECT state, city FROM loaded_poverty
+  UNION SELECT state, city FROM loaded_education UNION SELECT state, city FROM loaded_race_share
+  UNION SELECT state, city FROM clean_incidents)
+SELECT k.state, k.city,
+       EXISTS (SELECT 1 FROM loaded_income t WHERE t.state = k.state AND t.city = k.city) AS in_income,
+       EXISTS (SELECT 1 FROM loaded_poverty t WHERE t.state = k.state AND t.city = k.city) AS in_poverty,
+       EXISTS (SELECT 1 FROM loaded_education t WHERE t.state = k.state AND t.city = k.city) AS in_education,
+       EXISTS (SELECT 1 FROM loaded_race_share t WHERE t.state = k.state AND t.city = k.city) AS in_race_share,
+       (SELECT count(*) FROM clean_incidents t WHERE t.state = k.state AND t.city = k.city) AS n_incidents
+FROM keys k WHERE k.state IS NOT NULL AND k.city IS NOT NULL""")
+DUPLICATE_CITY_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS source, upper(trim(state)) AS state, trim(city) AS city, count(*) AS n_rows,
+       count(DISTINCT ({", ".join(f"coalesce({c}, chr(0))" for c in cols)})) AS n_versions
+FROM {t} GROUP BY 2, 3 HAVING count(*) > 1""" for t, cols in CENSUS_VALUE_COLUMNS.items())
+INCIDENT_CORRECTIONS_SQL = f"""
+WITH ends AS (
+  SELECT id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at FROM incidents GROUP BY id
+  HAVING min(loaded_at) < max(loaded_at)),
+firsts AS (SELECT DISTINCT i.* FROM incidents i JOIN ends e ON i.id = e.id AND i.loaded_at = e.first_loaded_at),
+lasts AS (SELECT DISTINCT i.* FROM incidents i JOIN ends e ON i.id = e.id AND i.loaded_at = e.last_loaded_at)
+{" UNION ALL ".join(f'''SELECT f.id, '{c}' AS field, f.{c} AS old_value, l.{c} AS new_value, e.first_loaded_at, e.last_loaded_at
+FROM ends e JOIN firsts f ON f.id = e.id JOIN lasts l ON l.id = e.id WHERE f.{c} IS DISTINCT FROM l.{c}''' for c in INCIDENT_TEXT_FIELDS)}
+"""
+CLEAN_CAPPED_INCOME_SQL = f"""
+SELECT upper(nullif(trim(state), '')) AS state, nullif(trim(city), '') AS city, median_income AS raw_value,
+       {capped_sql('median_income')} AS median_income,
+       CASE WHEN right(trim(median_income), 1) = '+' THEN 'above' ELSE 'below' END AS cap
+FROM city_income WHERE {capped_sql('median_income')} IS NOT NULL"""

@@ -33,3 +33,38 @@ def ingest_audit(raw: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.filter(F.col("n") > 0).select("source", "outcome", F.col("n").cast("bigint")).orderBy("source", "outcome")
+
+
+# DuckDB SQL stating the audit from the raw tables.
+def _census_outcomes_sql(table: str) -> str:
+    from casefile.sources.census import capped_sql, decimal_sql
+    from casefile.sources.raw import CENSUS_VALUE_COLUMNS
+    checks = []
+    for c in CENSUS_VALUE_COLUMNS[table]:
+        value = f"coalesce({capped_sql(c)}, {decimal_sql(c)})" if table == "city_income" else decimal_sql(c)
+        checks.append(f"{value} IS NULL")
+    bad = " OR ".join(checks)
+    return (f"SELECT '{table}' AS source, CASE WHEN {bad} THEN 'bad_value' ELSE 'kept' END AS outcome, count(*) AS n "
+            f"FROM {table} GROUP BY 2")
+
+
+def _ingest_audit_sql() -> str:
+    from casefile.sources.incidents import TYPED_INCIDENTS_SQL
+    incidents = f"""
+    SELECT 'incidents' AS source,
+           CASE WHEN reject_reason IS NOT NULL THEN reject_reason
+                WHEN row_number() OVER (PARTITION BY id, reject_reason IS NULL ORDER BY loaded_at DESC) = 1 THEN 'kept'
+                ELSE 'superseded' END AS outcome
+    FROM ({TYPED_INCIDENTS_SQL})"""
+    parts = [f"SELECT source, outcome, count(*) AS n FROM ({incidents}) GROUP BY 1, 2"]
+    parts += [_census_outcomes_sql(t) for t in CENSUS_TABLES]
+    parts.append(r"""SELECT 'state_population', CASE WHEN regexp_full_match(trim(year), '[0-9]+')
+                 AND regexp_full_match(trim(population), '[0-9]+') THEN 'kept' ELSE 'bad_number' END, count(*)
+                 FROM state_population GROUP BY 2""")
+    parts.append("""SELECT 'state_codes', CASE WHEN trim(name) = 'State' AND upper(trim(code)) = 'CODE' THEN 'header'
+                 WHEN nullif(trim(code), '') IS NULL THEN 'no_code' ELSE 'kept' END, count(*)
+                 FROM state_codes GROUP BY 2""")
+    return " UNION ALL ".join(parts)
+
+
+INGEST_AUDIT_SQL = _ingest_audit_sql()

@@ -113,9 +113,10 @@ def incident_outcomes(raw: DataFrame) -> DataFrame:
         "'superseded', superseded) as (outcome, n)"))
 
 
-# DuckDB SQL over the raw ``incidents`` table stating the clean incidents: the same
-# trimming, patterns and latest-version rule, written independently of the code above.
-CLEAN_INCIDENTS_SQL = r"""
+# DuckDB SQL over the raw ``incidents`` table stating the typed rows with their reject
+# reason, the accepted rows and the clean incidents: the same trimming, patterns and
+# latest-version rule, written independently of the code above.
+TYPED_INCIDENTS_SQL = r"""
 WITH typed AS (
   SELECT
     id,
@@ -141,9 +142,17 @@ WITH typed AS (
 SELECT id,
        CASE WHEN name0 LIKE '"%"' AND length(name0) >= 2 THEN substr(name0, 2, length(name0) - 2) ELSE name0 END AS name,
        date, manner_of_death, armed, CASE WHEN age0 >= 0 THEN age0 END AS age, gender, race, city, state,
-       signs_of_mental_illness, threat_level, flee, body_camera, loaded_at
+       signs_of_mental_illness, threat_level, flee, body_camera, loaded_at,
+       CASE WHEN date IS NULL THEN 'bad_date' WHEN no_camera THEN 'no_body_camera' END AS reject_reason
 FROM typed
-WHERE date IS NOT NULL AND NOT no_camera
+"""
+
+_COLUMNS_SQL = ", ".join(CLEAN_COLUMNS)
+
+ACCEPTED_INCIDENTS_SQL = f"SELECT {_COLUMNS_SQL} FROM ({TYPED_INCIDENTS_SQL}) WHERE reject_reason IS NULL"
+
+CLEAN_INCIDENTS_SQL = f"""
+SELECT * FROM ({ACCEPTED_INCIDENTS_SQL})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1
 """
 

@@ -62,3 +62,22 @@ def largest_index(rows: DataFrame) -> DataFrame:
 def load_vectors(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     """Read LIBSVM text with Spark's source: label and a sparse ``features`` vector."""
     return spark.read.format("libsvm").option("numFeatures", str(num_features)).load(path)
+
+
+# DuckDB SQL stating the accepted lines of ``libsvm_rows``.
+READ_LIBSVM_SQL = r"""
+WITH t AS (SELECT trim(line) AS text FROM libsvm_rows),
+tok AS (SELECT text, string_split_regex(text, ' +') AS tokens FROM t WHERE text <> '' AND NOT starts_with(text, '#')),
+parts AS (
+  SELECT text, tokens[1] AS label_text, tokens[2:] AS pairs,
+         list_transform(tokens[2:], lambda p: TRY_CAST(split_part(p, ':', 1) AS INTEGER)) AS indices,
+         list_transform(tokens[2:], lambda p: TRY_CAST(split_part(p, ':', 2) AS DOUBLE)) AS "values"
+  FROM tok)
+SELECT CAST(label_text AS DOUBLE) AS label, indices, "values" FROM parts
+WHERE regexp_full_match(label_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  AND coalesce(list_bool_and(list_transform(pairs, lambda p:
+        regexp_full_match(p, '[0-9]+:[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))), true)
+  AND coalesce(list_bool_and(list_transform(indices, lambda i: i IS NOT NULL AND i >= 1)), true)
+  AND coalesce(list_bool_and(list_transform(range(1, len(indices)), lambda k: indices[k] < indices[k + 1])), true)
+  AND coalesce(list_bool_and(list_transform("values", lambda v: isfinite(v))), true)
+"""

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefile.sources.incidents import CLEAN_COLUMNS, latest_per_id, rejected_incidents, typed_incidents
+from casefile.sources.incidents import (
+    CLEAN_COLUMNS, LOAD_INCIDENTS_SQL, latest_per_id, rejected_incidents, typed_incidents,
+)
 from casefile.streaming.state import incident_stream, read_latest, read_previous, write_version
 
 
@@ -52,3 +54,8 @@ def run_ingest(spark: SparkSession, source_folder: str, out: str, pattern: str =
 def curated(spark: SparkSession, out: str) -> DataFrame:
     """The curated table written by the last processed batch."""
     return read_latest(spark, out, "curated", curated_schema(spark))
+
+
+# Once every row is processed the curated table equals the clean incidents; this DuckDB
+# SQL states them.
+CURATED_INCIDENTS_SQL = LOAD_INCIDENTS_SQL

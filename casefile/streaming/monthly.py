@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casefile.plans.counts import COUNT_BY_MONTH_SQL
 from casefile.sources.incidents import typed_incidents
 from casefile.streaming.state import incident_stream, read_latest, read_previous, write_version
 
@@ -53,3 +54,8 @@ def run_month_counts(spark: SparkSession, source_folder: str, out: str, pattern:
 
 def month_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, "months", MONTHS).orderBy("month")
+
+
+# Once the whole stream is processed the counts equal the batch month counts; this
+# DuckDB SQL states them.
+STREAM_MONTH_COUNTS_SQL = COUNT_BY_MONTH_SQL

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casefile.sources.incidents import CLEAN_COLUMNS, latest_per_id, rejected_incidents, typed_incidents
+from casefile.sources.incidents import (
+    CLEAN_COLUMNS, LOAD_INCIDENTS_SQL, latest_per_id, rejected_incidents, typed_incidents,
+)
 from casefile.streaming.ingest import curated_schema
 
 LEDGER = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()),
@@ -73,3 +75,8 @@ def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_
     stats.select("day", F.col("n_rows").cast("bigint"), F.col("n_accepted").cast("bigint"),
                  F.lit(version).alias("version")).write.mode("append").parquet(f"{out}/ledger")
     return curated_table(spark, out)
+
+
+# After the last batch the curated table equals the clean incidents; this DuckDB SQL
+# states them.
+UPSERTED_INCIDENTS_SQL = LOAD_INCIDENTS_SQL

@@ -77,3 +77,21 @@ def run_weekly_counts(spark: SparkSession, source_folder: str, out: str, latenes
 
 def week_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, out, "weeks", WEEKS).filter((F.col("n") + F.col("n_late")) > 0).orderBy("week_start")
+
+
+def _weekly_sql() -> str:
+    from casefile.sources.incidents import ACCEPTED_INCIDENTS_SQL
+    return f"""
+WITH acc AS (SELECT id, date, loaded_at, CAST(loaded_at AS DATE) AS day FROM ({ACCEPTED_INCIDENTS_SQL})),
+per_day AS (SELECT day, max(date) AS day_max FROM acc GROUP BY day),
+marks AS (SELECT day, CAST(max(day_max) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                           - INTERVAL 30 DAY AS DATE) AS watermark FROM per_day),
+reps AS (SELECT id, arg_min(date, loaded_at) AS date, arg_min(day, loaded_at) AS day FROM acc GROUP BY id),
+flagged AS (SELECT reps.date, coalesce(reps.date < marks.watermark, false) AS late FROM reps JOIN marks USING (day))
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) FILTER (WHERE NOT late) AS n,
+       count(*) FILTER (WHERE late) AS n_late
+FROM flagged GROUP BY 1"""
+
+
+# DuckDB SQL stating the weekly counts once every daily batch is processed.
+WEEKLY_COUNTS_LATE_SQL = _weekly_sql()
