@@ -45,8 +45,14 @@ def population(spark: SparkSession, folder: str) -> DataFrame:
     return census_sources.load_state_population(raw(spark, folder, "state_population"))
 
 
+def population_for(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """Each state's total population for one year, reading only candidate rows."""
+    candidates = census_sources.population_year_candidates(raw(spark, folder, "state_population"), year)
+    return census_sources.population_slice(census_sources.load_state_population(candidates), year)
+
+
 def population_2016(spark: SparkSession, folder: str) -> DataFrame:
-    return census_sources.population_slice(population(spark, folder), 2016)
+    return population_for(spark, folder, 2016)
 
 
 def unemployment(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +199,7 @@ def poverty_with_state_names(spark, folder):
 
 
 def population_slice(spark, folder, year: int = 2016):
-    return census_sources.population_slice(population(spark, folder), year).orderBy("state")
+    return population_for(spark, folder, year).orderBy("state")
 
 
 def rate_by_state(spark, folder):

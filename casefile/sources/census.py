@@ -120,6 +120,17 @@ def load_state_unemployment(raw: DataFrame, state_codes: DataFrame) -> DataFrame
             .select("name", "code", "unemployment_rate"))
 
 
+def population_year_candidates(raw: DataFrame, year: int) -> DataFrame:
+    """Raw population rows that may be the year's totals.
+
+    A superset test on the raw text (the exact rule compares trimmed values) that the
+    parquet scan can evaluate itself, so row groups without the year or 'Total' are
+    skipped before any parsing.
+    """
+    return raw.filter(F.col("year").contains(str(year)) & F.col("gender").contains("Total")
+                      & F.col("age_group").contains("Total"))
+
+
 def population_slice(population: DataFrame, year: int = 2016) -> DataFrame:
     """Each state's total resident population for one year.
 

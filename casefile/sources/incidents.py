@@ -70,19 +70,18 @@ def rejected_incidents(raw: DataFrame) -> DataFrame:
 
 
 def latest_per_id(rows: DataFrame, key: str = "id", order: str = "loaded_at") -> DataFrame:
-    """Keep, for each key, the row with the greatest ``order`` value.
-
-    A single aggregation: the maximum of a struct that leads with the order column.
-    Partial aggregation runs before the shuffle, so repeated deliveries of an id are
-    reduced on the map side, and no id's versions are ever held together as a group.
-    Rows equal in key and order are identical, so the struct's later fields only make
-    the choice deterministic.
+    """Keep, for each key, the values of the row with the greatest ``order`` value.
+
+    One aggregation with a ``max_by`` per column: partial aggregation runs before the
+    shuffle, so repeated deliveries of an id are reduced on the map side and no id's
+    versions are ever gathered as a group. Because each column is its own aggregate,
+    Catalyst drops the ones a query does not use, and the scan reads only the key, the
+    order column, the validation inputs and the columns the query needs. Rows equal in
+    key and order are identical, so every column comes from the same version.
     """
     others = [c for c in rows.columns if c not in (key, order)]
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best")
-    return rows.groupBy(key).agg(best).select(
-        F.col(key), *[F.col(f"_best.{c}").alias(c) for c in others], F.col(f"_best.{order}").alias(order)
-    ).select(*rows.columns)
+    aggs = [F.max_by(F.col(c), F.col(order)).alias(c) for c in others]
+    return rows.groupBy(key).agg(*aggs, F.max(order).alias(order)).select(*rows.columns)
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:
