@@ -32,9 +32,11 @@ def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 
 def incident_stream(spark: SparkSession, folder: str, pattern: str = "incidents.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw incident files under ``folder`` whose names match ``pattern``, as a stream
-    read with the explicit raw schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["incidents"]).option("pathGlobFilter", pattern)
+    """Raw incident files under ``folder`` (sub-folders included) whose names match
+    ``pattern``, as a stream read with the explicit raw schema. Files are taken oldest
+    first, at most ``max_files_per_trigger`` per micro-batch."""
+    reader = (spark.readStream.schema(RAW_SCHEMAS["incidents"]).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

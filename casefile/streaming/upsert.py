@@ -8,7 +8,7 @@ Deliveries form one batch per UTC day of ``loaded_at``. A run applies every pend
    same partitions);
 3. accepted rows are merged with the current curated table by id, keeping the row with
    the latest ``loaded_at``; the new table is written as a new version named after the
-   last applied day;
+   run number;
 4. the applied days are appended to the ledger, which is the commit point.
 
 The merge is the maximum by (loaded_at, row): associative, commutative and idempotent.
@@ -39,9 +39,8 @@ def _ledger(spark: SparkSession, out: str) -> DataFrame:
 
 
 def current_version(spark: SparkSession, out: str) -> str | None:
-    """The curated version recorded by the latest ledger entry."""
-    row = _ledger(spark, out).orderBy(F.col("day").desc()).select("version").limit(1).collect()
-    return row[0]["version"] if row else None
+    """The newest curated version recorded in the ledger (versions count runs)."""
+    return _ledger(spark, out).agg(F.max("version")).first()[0]
 
 
 def curated_table(spark: SparkSession, out: str) -> DataFrame:
@@ -61,10 +60,10 @@ def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_
     typed = typed_incidents(pending.drop("day")).withColumn("day", F.to_date("loaded_at"))
     stats = typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"))
-    last_day = stats.agg(F.max("day")).first()[0]
-    if last_day is None:
+    if stats.limit(1).count() == 0:
         return curated_table(spark, out)
-    version = last_day.isoformat()
+    previous = current_version(spark, out)
+    version = f"{int(previous) + 1 if previous else 1:08d}"
     (rejected_incidents(pending.drop("day")).withColumn("day", F.to_date("loaded_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(f"{out}/quarantine"))
