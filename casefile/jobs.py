@@ -267,6 +267,11 @@ def incident_corrections(spark, folder):
     return quality.incident_corrections(raw(spark, folder, "incidents"))
 
 
+def delivery_lag_by_year(spark, folder):
+    """Per incident year, days from incident to first accepted load: quartiles and share within 30 days."""
+    return quality.delivery_lag_by_year(raw(spark, folder, "incidents"))
+
+
 def clean_capped_income(spark, folder):
     return quality.clean_capped_income(raw(spark, folder, "city_income"))
 

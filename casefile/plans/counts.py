@@ -116,7 +116,7 @@ def top_cities_by_state(clean: DataFrame, k: int = 3) -> DataFrame:
 
 
 def mark_missing(clean: DataFrame) -> DataFrame:
-    """Incidents lacking age or race, with the legacy markers -1 and '?'."""
+    """Incidents lacking age or race, with the placeholder markers -1 and '?'."""
     missing = clean.filter(F.col("age").isNull() | F.col("race").isNull())
     which = (F.when(F.col("age").isNull() & F.col("race").isNull(), "both")
              .when(F.col("age").isNull(), "age").otherwise("race"))

@@ -12,7 +12,7 @@ from casefile.operators.aggregate import count_by, key_order
 from casefile.operators.joins import join_lookup
 from casefile.plans.counts import training_cohort
 from casefile.sources.census import capped_sql, with_loaded
-from casefile.sources.incidents import CLEAN_INCIDENTS_SQL
+from casefile.sources.incidents import CLEAN_INCIDENTS_SQL, typed_incidents
 from casefile.sources.raw import CENSUS_VALUE_COLUMNS, INCIDENT_TEXT_FIELDS
 
 PLACE = ["city", "state"]
@@ -129,6 +129,27 @@ def clean_capped_income(raw_income: DataFrame) -> DataFrame:
         capped_income_side("median_income").alias("cap"))
 
 
+def delivery_lag_by_year(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long records took from the incident to their first accepted load, per year.
+
+    Each id is represented by its first accepted delivery (an aggregation per id,
+    combined on the map side). Per incident year: n, the ids; the approximate quartiles
+    of the lag in days (rank error at most n / accuracy); the largest lag; and the share
+    loaded within 30 days.
+    """
+    accepted = typed_incidents(raw).filter(F.col("reject_reason").isNull())
+    first = accepted.groupBy("id").agg(F.min(F.struct("loaded_at", "date")).alias("_r"))
+    lags = first.select(F.year("_r.date").cast("int").alias("year"),
+                        F.datediff(F.to_date("_r.loaded_at"), F.col("_r.date")).alias("lag_days"))
+    quartiles = F.percentile_approx("lag_days", [0.25, 0.5, 0.75], accuracy)
+    agg = lags.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), quartiles.alias("_q"), F.max("lag_days").alias("max_lag_days"),
+        F.count_if(F.col("lag_days") <= 30).alias("_within"))
+    return agg.select("year", "n", F.col("_q")[0].alias("lag_q25"), F.col("_q")[1].alias("lag_q50"),
+                      F.col("_q")[2].alias("lag_q75"), "max_lag_days",
+                      (F.col("_within") * 100.0 / F.col("n")).alias("pct_within_30_days")).orderBy("year")
+
+
 # DuckDB SQL stating each result above from the raw tables.
 def _with_all(body: str) -> str:
     return with_loaded(f", clean_incidents AS ({CLEAN_INCIDENTS_SQL}) {body}")

@@ -60,3 +60,26 @@ def test_sketch_queries_have_one_row_per_group(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     key = df.columns[0]
     assert df.count() == df.select(key).distinct().count()
+
+
+def test_delivery_lag_against_brute_force(spark, odd):
+    from casefile.sources.incidents import typed_incidents
+    from casefile.sources.raw import read_raw
+    accepted = typed_incidents(read_raw(spark, odd, "incidents")).filter("reject_reason IS NULL")
+    firsts = {}
+    for r in accepted.select("id", "date", "loaded_at").collect():
+        if r["id"] not in firsts or r["loaded_at"] < firsts[r["id"]][1]:
+            firsts[r["id"]] = (r["date"], r["loaded_at"])
+    per_year = {}
+    for date, loaded in firsts.values():
+        per_year.setdefault(date.year, []).append((loaded.date() - date).days)
+    got = {r["year"]: r for r in jobs.delivery_lag_by_year(spark, odd).collect()}
+    assert set(got) == set(per_year)
+    for year, lags in per_year.items():
+        row, lags = got[year], sorted(lags)
+        n = len(lags)
+        assert row["n"] == n and row["max_lag_days"] == lags[-1]
+        assert row["pct_within_30_days"] == pytest.approx(100.0 * sum(1 for x in lags if x <= 30) / n)
+        for q, p in (("lag_q25", 0.25), ("lag_q50", 0.5), ("lag_q75", 0.75)):
+            ranks = [i + 1 for i, v in enumerate(lags) if v == row[q]]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
