@@ -340,6 +340,7 @@ def read_libsvm(spark, folder):
     r = raw(spark, folder, "libsvm_rows")
     out = job_folder(spark, "read_libsvm", fresh=True)
     write_table(libsvm_sources.libsvm_rejects(r), f"{out}/quarantine")
+    write_table(libsvm_sources.largest_index(libsvm_sources.read_libsvm_rows(r)), f"{out}/report")
     return libsvm_sources.read_libsvm_rows(r)
 
 

@@ -73,9 +73,11 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, top: int, name: st
             yield out
 
     partial = df.select(*keys).mapInPandas(summarise, schema)
-    merged = partial.groupBy(*keys).agg(F.sum("_c").alias("_c"))
+    merged = partial.groupBy(*keys).agg(F.sum("_c").alias("_c")).persist()
     # The (k+1)-th largest merged counter: a bounded read of k + 1 values.
     largest = [r["_c"] for r in merged.orderBy(F.col("_c").desc()).limit(k + 1).select("_c").collect()]
     cut = largest[k] if len(largest) > k else 0
     estimated = merged.select(*keys, (F.col("_c") - F.lit(cut)).alias(name)).filter(F.col(name) > 0)
+    # The merged summaries hold at most k rows per partition; they stay cached for the
+    # final read, which is this DataFrame's only use.
     return estimated.orderBy(F.col(name).desc(), *[F.col(c).asc_nulls_last() for c in keys]).limit(top)

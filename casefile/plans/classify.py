@@ -149,9 +149,14 @@ def labelled_rows(enriched: DataFrame) -> DataFrame:
     return with_side(enriched.withColumn("label", race_label("race")))
 
 
-def fit_classifier(enriched: DataFrame, version: int = 4) -> FittedClassifier:
-    """Fit the pipeline of one feature version on the training side."""
-    rows = labelled_rows(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_classifier(enriched: DataFrame, version: int = 4, rows: DataFrame | None = None) -> FittedClassifier:
+    """Fit the pipeline of one feature version on the training side.
+
+    ``rows`` are already labelled and sided rows to reuse across fits; by default the
+    enriched rows are labelled and persisted (memory, then disk) for the fit's passes.
+    """
+    if rows is None:
+        rows = labelled_rows(enriched).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     model = build_pipeline(FEATURE_VERSIONS[version], version in ONE_HOT_VERSIONS).fit(train)
@@ -200,14 +205,15 @@ def run_summary(fitted: FittedClassifier) -> DataFrame:
 def compare_feature_sets(enriched: DataFrame) -> DataFrame:
     """Accuracy of the four growing feature sets on one split and one model setting."""
     spark = enriched.sparkSession
-    results = None
+    rows = labelled_rows(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
     for version in sorted(FEATURE_VERSIONS):
-        fitted = fit_classifier(enriched, version)
-        counts = run_summary(fitted).select(F.lit(version).alias("version"),
-                                            F.lit(fitted.n_features).alias("n_features"),
-                                            "n_train", "n_test", "accuracy")
-        row = counts.collect()[0]
-        results = (results or []) + [tuple(row)]
+        fitted = fit_classifier(enriched, version, rows)
+        summary = run_summary(fitted).select(F.lit(version).alias("version"),
+                                             F.lit(fitted.n_features).alias("n_features"),
+                                             "n_train", "n_test", "accuracy")
+        results.append(tuple(summary.collect()[0]))
+    rows.unpersist()
     return spark.createDataFrame(results, "version int, n_features int, n_train bigint, n_test bigint, accuracy double")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casefile.functions.parse import (
     clean_text, parse_capped_income, parse_decimal, parse_digits,
 )
+from casefile.operators.joins import join_lookup
 from casefile.sources.raw import CENSUS_VALUE_COLUMNS
 
 BAD_VALUE = "bad_value"
@@ -111,13 +112,13 @@ def load_state_codes(raw: DataFrame) -> DataFrame:
 def load_state_unemployment(raw: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Unemployment rates with each row's state code, matched by name ignoring case.
 
-    The lookup has one row per state, so it is broadcast; the national row keeps a
-    null code.
+    The lookup is broadcast once a bounded count shows it is small; the national row
+    keeps a null code.
     """
     rates = raw.select(F.trim("name").alias("name"), parse_decimal("unemployment_rate").alias("unemployment_rate"))
     codes = state_codes.select(F.lower("name").alias("_key"), F.col("code"))
-    return (rates.join(F.broadcast(codes), F.lower(rates["name"]) == codes["_key"], "left")
-            .select("name", "code", "unemployment_rate"))
+    keyed = rates.withColumn("_key", F.lower("name"))
+    return join_lookup(keyed, codes, "_key", "left").select("name", "code", "unemployment_rate")
 
 
 def population_year_candidates(raw: DataFrame, year: int) -> DataFrame:

@@ -38,7 +38,7 @@ def weekly_update(accepted: DataFrame, seen: DataFrame, prior_max: DataFrame, we
     marks = marks.select("day", F.date_sub("seen_max", lateness_days).alias("watermark"))
     first = days.groupBy("id").agg(F.min(F.struct("loaded_at", "date", "day")).alias("_r")) \
         .select("id", "_r.date", "_r.day")
-    reps = first.join(seen, "id", "left_anti").join(F.broadcast(marks), "day", "left")
+    reps = first.join(seen, "id", "left_anti").join(marks, "day", "left")
     late = F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))
     added = reps.groupBy(F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
         F.count_if(~late).alias("n"), F.count_if(late).alias("n_late"))
