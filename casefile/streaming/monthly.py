@@ -1,7 +1,7 @@
 """Month counts kept current from an incident stream, corrections included.
 
-State per id (its latest accepted ``loaded_at`` and month) lives in a table versioned by
-micro-batch. Each batch takes its latest accepted row per id, keeps those newer than the
+State per id (its latest accepted ``loaded_at`` and month) lives in id-range buckets,
+and a batch reads and rewrites only the buckets its ids fall in. Each batch takes its latest accepted row per id, keeps those newer than the
 stored version, and turns them into count changes: +1 for the new month and -1 for the
 month the id leaves. The month table (at most twelve rows) is updated with the summed
 changes and written as the batch's output.
@@ -15,18 +15,22 @@ from pyspark.sql import types as T
 
 from casefile.plans.counts import COUNT_BY_MONTH_SQL
 from casefile.sources.incidents import typed_incidents
-from casefile.streaming.state import incident_stream, read_latest, read_previous, write_version
+from casefile.streaming.state import BucketedState, incident_stream, read_latest, read_previous, write_version
 
 ID_STATE = T.StructType([T.StructField("id", T.LongType()), T.StructField("loaded_at", T.TimestampType()),
                          T.StructField("month", T.IntegerType())])
 MONTHS = T.StructType([T.StructField("month", T.IntegerType()), T.StructField("n", T.LongType())])
 
 
-def update_months(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
+def update_months(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
+                  bucket_width: int = 100_000) -> None:
     accepted = typed_incidents(batch).filter(F.col("reject_reason").isNull())
     latest = accepted.groupBy("id").agg(F.max(F.struct("loaded_at", F.month("date").alias("month"))).alias("_v")) \
-        .select("id", F.col("_v.loaded_at").alias("loaded_at"), F.col("_v.month").cast("int").alias("month"))
-    state = read_previous(spark, out, "ids", batch_id, ID_STATE)
+        .select("id", F.col("_v.loaded_at").alias("loaded_at"), F.col("_v.month").cast("int").alias("month")).persist()
+    ids = BucketedState(spark, out, "ids", ID_STATE, bucket_width)
+    manifest = ids.manifest(batch_id - 1)
+    touched = ids.touched(latest)
+    state = ids.read(manifest, touched)
     months = read_previous(spark, out, "months", batch_id, MONTHS)
     joined = latest.alias("b").join(state.alias("s"), "id", "left")
     newer = joined.filter(F.col("s.loaded_at").isNull() | (F.col("b.loaded_at") > F.col("s.loaded_at")))
@@ -36,10 +40,11 @@ def update_months(spark: SparkSession, out: str, batch: DataFrame, batch_id: int
     updated = (months.join(delta, "month", "full")
                .select("month", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n"))
                .filter(F.col("n") > 0))
+    write_version(updated.coalesce(1), out, "months", batch_id)
     new_state = state.join(newer.select("id"), "id", "left_anti").unionByName(
         newer.select("id", F.col("b.loaded_at").alias("loaded_at"), F.col("b.month").alias("month")))
-    write_version(new_state.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id"), out, "ids", batch_id)
-    write_version(updated.coalesce(1), out, "months", batch_id)
+    ids.write(new_state, manifest, touched, batch_id)
+    latest.unpersist()
 
 
 def run_month_counts(spark: SparkSession, source_folder: str, out: str, pattern: str = "incidents.parquet",

@@ -8,6 +8,7 @@ continues after the last committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +47,68 @@ def read_latest(spark: SparkSession, root: str, name: str, schema: T.StructType)
     """The newest version of a state table, or an empty table when none is written."""
     try:
         versions = spark.read.parquet(f"{root}/{name}")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
     last = versions.agg(F.max("batch")).first()[0]
     if last is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(root, name, int(last)))
+
+
+MANIFEST = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("version", T.LongType())])
+
+
+class BucketedState:
+    """A table keyed by incident id, stored in id-range buckets with per-bucket versions.
+
+    Incident ids ascend with the incident date, so a delivery mostly touches the newest
+    buckets. Each micro-batch rewrites only the buckets holding its ids: their rows go to
+    ``data/batch=<id>/bucket=<b>``, and a manifest version (one row per bucket, naming
+    the batch that last wrote it) is written after the data. A replayed batch reads the
+    previous manifest again and rewrites the same folders; readers always follow the
+    newest manifest, so they never see a half-written batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, bucket_width: int = 100_000):
+        self.spark, self.path, self.schema, self.width = spark, f"{root}/{name}", schema, bucket_width
+
+    def bucket(self, id_col: str = "id"):
+        return F.floor(F.col(id_col) / F.lit(self.width)).cast("long")
+
+    def manifest(self, batch_id: int | None) -> dict[int, int]:
+        """Bucket to writing batch, as of ``batch_id`` (None: the newest manifest)."""
+        if batch_id is not None and batch_id < 0:
+            return {}
+        try:
+            if batch_id is None:
+                found = self.spark.read.parquet(f"{self.path}/manifest").agg(F.max("batch")).first()[0]
+                if found is None:
+                    return {}
+                batch_id = int(found)
+            rows = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest/batch={batch_id}").collect()
+        except AnalysisException:
+            return {}
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def read(self, manifest: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
+        """Rows of the given buckets (all when None) at the versions the manifest names."""
+        wanted = manifest if buckets is None else {b: v for b, v in manifest.items() if b in buckets}
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/data/batch={v}/bucket={b}" for b, v in sorted(wanted.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, ids: DataFrame) -> set[int]:
+        """Buckets of the given ids (one value per bucket comes back to the driver)."""
+        return {r[0] for r in ids.select(self.bucket()).distinct().collect()}
+
+    def write(self, rows: DataFrame, manifest: dict[int, int], touched: set[int], batch_id: int) -> dict[int, int]:
+        """Write the new rows of the touched buckets, then the new manifest."""
+        if touched:
+            (rows.withColumn("bucket", self.bucket()).repartition("bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/batch={batch_id}"))
+        updated = dict(manifest)
+        updated.update({b: batch_id for b in touched})
+        self.spark.createDataFrame(sorted(updated.items()), MANIFEST).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/manifest/batch={batch_id}")
+        return updated

@@ -6,18 +6,19 @@ Deliveries form one batch per UTC day of ``loaded_at``. A run applies every pend
 1. rows of the pending days are validated as the batch loader does;
 2. rejected rows go to a quarantine table partitioned by day (a replay overwrites the
    same partitions);
-3. accepted rows are merged with the current curated table by id, keeping the row with
-   the latest ``loaded_at``; the new table is written as a new version named after the
-   run number;
+3. accepted rows are merged by id with the curated rows of the id-range buckets they
+   fall in, keeping the row with the latest ``loaded_at``; only those buckets are
+   rewritten, under the run's number, and a manifest names each bucket's current run;
 4. the applied days are appended to the ledger, which is the commit point.
 
-The merge is the maximum by (loaded_at, row): associative, commutative and idempotent.
+The merge keeps the latest ``loaded_at`` per id: associative, commutative and idempotent.
 Applying the days one at a time, all at once, twice, or out of order gives the same
 table, and a run stopped before step 4 is redone in full by the next run.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,54 +27,65 @@ from casefile.sources.incidents import (
     CLEAN_COLUMNS, LOAD_INCIDENTS_SQL, latest_per_id, rejected_incidents, typed_incidents,
 )
 from casefile.streaming.ingest import curated_schema
+from casefile.streaming.state import BucketedState
 
 LEDGER = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()),
-                       T.StructField("n_accepted", T.LongType()), T.StructField("version", T.StringType())])
+                       T.StructField("n_accepted", T.LongType()), T.StructField("version", T.LongType())])
 
 
 def _ledger(spark: SparkSession, out: str) -> DataFrame:
     try:
         return spark.read.schema(LEDGER).parquet(f"{out}/ledger")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], LEDGER)
 
 
-def current_version(spark: SparkSession, out: str) -> str | None:
-    """The newest curated version recorded in the ledger (versions count runs)."""
-    return _ledger(spark, out).agg(F.max("version")).first()[0]
+def current_version(spark: SparkSession, out: str) -> int | None:
+    """The newest run recorded in the ledger."""
+    found = _ledger(spark, out).agg(F.max("version")).first()[0]
+    return int(found) if found is not None else None
 
 
-def curated_table(spark: SparkSession, out: str) -> DataFrame:
+def _state(spark: SparkSession, out: str, bucket_width: int) -> BucketedState:
+    return BucketedState(spark, out, "curated", curated_schema(spark), bucket_width)
+
+
+def curated_table(spark: SparkSession, out: str, bucket_width: int = 100_000) -> DataFrame:
+    """The curated table as of the newest run recorded in the ledger."""
     version = current_version(spark, out)
-    if version is None:
-        return spark.createDataFrame([], curated_schema(spark))
-    return spark.read.schema(curated_schema(spark)).parquet(f"{out}/curated/version={version}")
+    state = _state(spark, out, bucket_width)
+    return state.read(state.manifest(version if version is not None else -1))
 
 
-def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_day: str | None = None) -> DataFrame:
+def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_day: str | None = None,
+                  bucket_width: int = 100_000) -> DataFrame:
     """Apply every pending delivery day (up to ``through_day``) and return the curated table."""
     days = deliveries.withColumn("day", F.to_date("loaded_at"))
     ledger = _ledger(spark, out)
     pending = days.join(ledger.select("day"), "day", "left_anti")
     if through_day is not None:
         pending = pending.filter(F.col("day") <= F.lit(through_day).cast("date"))
+    pending = pending.persist()
     typed = typed_incidents(pending.drop("day")).withColumn("day", F.to_date("loaded_at"))
     stats = typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"))
     if stats.limit(1).count() == 0:
-        return curated_table(spark, out)
+        pending.unpersist()
+        return curated_table(spark, out, bucket_width)
     previous = current_version(spark, out)
-    version = f"{int(previous) + 1 if previous else 1:08d}"
+    run = previous + 1 if previous is not None else 1
     (rejected_incidents(pending.drop("day")).withColumn("day", F.to_date("loaded_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(f"{out}/quarantine"))
     accepted = typed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
-    merged = latest_per_id(curated_table(spark, out).unionByName(accepted))
-    merged.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id") \
-        .write.mode("overwrite").parquet(f"{out}/curated/version={version}")
+    state = _state(spark, out, bucket_width)
+    manifest = state.manifest(previous if previous is not None else -1)
+    touched = state.touched(accepted)
+    state.write(latest_per_id(state.read(manifest, touched).unionByName(accepted)), manifest, touched, run)
     stats.select("day", F.col("n_rows").cast("bigint"), F.col("n_accepted").cast("bigint"),
-                 F.lit(version).alias("version")).write.mode("append").parquet(f"{out}/ledger")
-    return curated_table(spark, out)
+                 F.lit(run).cast("bigint").alias("version")).write.mode("append").parquet(f"{out}/ledger")
+    pending.unpersist()
+    return curated_table(spark, out, bucket_width)
 
 
 # After the last batch the curated table equals the clean incidents; this DuckDB SQL

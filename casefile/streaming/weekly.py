@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casefile.sources.incidents import typed_incidents
-from casefile.streaming.state import incident_stream, read_latest, read_previous, write_version
+from casefile.streaming.state import BucketedState, incident_stream, read_latest, read_previous, write_version
 
 SEEN = T.StructType([T.StructField("id", T.LongType())])
 MAX_DATE = T.StructType([T.StructField("max_date", T.DateType())])
@@ -26,9 +26,17 @@ WEEKS = T.StructType([T.StructField("week_start", T.DateType()), T.StructField("
                       T.StructField("n_late", T.LongType())])
 
 
-def weekly_update(accepted: DataFrame, seen: DataFrame, prior_max: DataFrame, weeks: DataFrame,
+def first_versions(accepted: DataFrame) -> DataFrame:
+    """Each id's first accepted row of the batch: id, date and delivery day."""
+    days = accepted.withColumn("day", F.to_date("loaded_at"))
+    return days.groupBy("id").agg(F.min(F.struct("loaded_at", "date", "day")).alias("_r")) \
+        .select("id", "_r.date", "_r.day")
+
+
+def weekly_update(accepted: DataFrame, first: DataFrame, seen: DataFrame, prior_max: DataFrame, weeks: DataFrame,
                   lateness_days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New (seen ids, max date, week counts) after the days in ``accepted``."""
+    """New (seen ids of the touched buckets, max date, week counts) after the days in
+    ``accepted``; ``first`` holds each id's first accepted row of these days."""
     days = accepted.withColumn("day", F.to_date("loaded_at"))
     per_day = days.groupBy("day").agg(F.max("date").alias("day_max"))
     prior = prior_max.agg(F.max("max_date").alias("prior_max"))
@@ -36,8 +44,6 @@ def weekly_update(accepted: DataFrame, seen: DataFrame, prior_max: DataFrame, we
     marks = (per_day.withColumn("_one", F.lit(1)).join(F.broadcast(prior.withColumn("_one", F.lit(1))), "_one")
              .select("day", F.greatest(F.max("day_max").over(earlier), F.col("prior_max")).alias("seen_max")))
     marks = marks.select("day", F.date_sub("seen_max", lateness_days).alias("watermark"))
-    first = days.groupBy("id").agg(F.min(F.struct("loaded_at", "date", "day")).alias("_r")) \
-        .select("id", "_r.date", "_r.day")
     reps = first.join(seen, "id", "left_anti").join(marks, "day", "left")
     late = F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))
     added = reps.groupBy(F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
@@ -51,15 +57,22 @@ def weekly_update(accepted: DataFrame, seen: DataFrame, prior_max: DataFrame, we
     return new_seen, new_max, new_weeks
 
 
-def update_weeks(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, lateness_days: int) -> None:
-    accepted = typed_incidents(batch).filter(F.col("reject_reason").isNull()).select("id", "date", "loaded_at")
-    seen = read_previous(spark, out, "seen", batch_id, SEEN)
+def update_weeks(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, lateness_days: int,
+                 bucket_width: int = 100_000) -> None:
+    accepted = typed_incidents(batch).filter(F.col("reject_reason").isNull()).select("id", "date", "loaded_at").persist()
+    first = first_versions(accepted).persist()
+    seen_ids = BucketedState(spark, out, "seen", SEEN, bucket_width)
+    manifest = seen_ids.manifest(batch_id - 1)
+    touched = seen_ids.touched(first)
+    seen = seen_ids.read(manifest, touched)
     prior_max = read_previous(spark, out, "max_date", batch_id, MAX_DATE)
     weeks = read_previous(spark, out, "weeks", batch_id, WEEKS)
-    new_seen, new_max, new_weeks = weekly_update(accepted, seen, prior_max, weeks, lateness_days)
-    write_version(new_seen.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id"), out, "seen", batch_id)
+    new_seen, new_max, new_weeks = weekly_update(accepted, first, seen, prior_max, weeks, lateness_days)
     write_version(new_max, out, "max_date", batch_id)
     write_version(new_weeks.coalesce(1), out, "weeks", batch_id)
+    seen_ids.write(new_seen, manifest, touched, batch_id)
+    first.unpersist()
+    accepted.unpersist()
 
 
 def run_weekly_counts(spark: SparkSession, source_folder: str, out: str, lateness_days: int = 30,
