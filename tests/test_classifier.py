@@ -84,3 +84,9 @@ def test_libsvm_job_reports_parsed_lines(spark, odd):
     parsed = jobs.read_libsvm(spark, odd).count()
     assert row["n_rows"] == parsed == row["n_train"] + row["n_test"]
     assert 0.0 <= row["accuracy"] <= 1.0
+
+
+def test_model_summary_has_one_row_per_class(fitted):
+    summary = classify.model_summary(fitted).collect()
+    assert sorted(r["race"] for r in summary) == ["A", "B", "H", "N", "W"]
+    assert {r["n_features"] for r in summary} == {fitted.n_features}
