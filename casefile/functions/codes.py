@@ -35,4 +35,5 @@ def race_label(c: Column | str) -> Column:
 
 def label_race(c: Column | str) -> Column:
     """The race code of a classifier label."""
-    return lookup({v: k for k, v in RACE_LABELS.items()}, F.col(c).cast("double") if isinstance(c, str) else c.cast("double"))
+    label = F.col(c) if isinstance(c, str) else c
+    return lookup({v: k for k, v in RACE_LABELS.items()}, label.cast("double"))

@@ -21,14 +21,17 @@ SHARE_GROUPS = ["white", "black", "native_american", "asian", "hispanic"]
 
 
 def mean_income_by_state(income: DataFrame) -> DataFrame:
+    """Plain mean of city median incomes per state, with the number of places."""
     return mean_by(income, "state", "median_income", "mean_income").orderBy("state")
 
 
 def mean_poverty_by_state(poverty: DataFrame) -> DataFrame:
+    """Plain mean of city poverty rates per state, poorest first."""
     return ranked(mean_by(poverty, "state", "poverty_rate", "mean_poverty_rate"), "mean_poverty_rate", "state")
 
 
 def mean_education_by_state(education: DataFrame) -> DataFrame:
+    """Plain mean of city high-school completion rates per state."""
     return mean_by(education, "state", "pct_completed_hs", "mean_pct_completed_hs").orderBy("state")
 
 
@@ -64,12 +67,14 @@ def true_median_income_by_state(income: DataFrame) -> DataFrame:
 
 
 def education_vs_poverty(education: DataFrame, poverty: DataFrame) -> DataFrame:
+    """States present in both tables with their mean schooling and mean poverty rate."""
     edu = mean_by(education, "state", "pct_completed_hs", "mean_pct_completed_hs", None)
     pov = mean_by(poverty, "state", "poverty_rate", "mean_poverty_rate", None)
     return edu.join(pov, "state").orderBy("state")
 
 
 def poverty_with_state_names(poverty: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Mean poverty per state with its full name, poorest first; unnamed states drop out."""
     names = state_codes.select(F.col("code").alias("state"), "name")
     ranked_states = mean_by(poverty, "state", "poverty_rate", "mean_poverty_rate", None)
     return ranked(join_lookup(ranked_states, names, "state").select("state", "name", "mean_poverty_rate"),
@@ -106,6 +111,7 @@ def rate_by_state_year(clean: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def state_summary(income: DataFrame, clean: DataFrame, population_2016: DataFrame) -> DataFrame:
+    """Per state: mean city income, incident count and population, for states in all three."""
     means = mean_by(income, "state", "median_income", "mean_income", None)
     counts = count_by(clean.select("state").filter(F.col("state").isNotNull()), "state")
     return means.join(counts, "state").join(population_2016.select("state", "population"), "state") \
@@ -113,16 +119,19 @@ def state_summary(income: DataFrame, clean: DataFrame, population_2016: DataFram
 
 
 def top_states_by_rate(rates: DataFrame, k: int = 15) -> DataFrame:
+    """The k states with the highest incident rate, ranked 1..k."""
     top = top_k(rates, [F.col("rate").desc(), F.col("state").asc()], k)
     return top.select(F.col("rank").cast("int"), "state", "n", "population", "per_million").orderBy("rank")
 
 
 def state_education_poverty_rate(education: DataFrame, poverty: DataFrame, rates: DataFrame) -> DataFrame:
+    """Mean schooling, mean poverty and incidents per million for states present in all three."""
     return education_vs_poverty(education, poverty).join(rates.select("state", "per_million"), "state") \
         .select("state", "mean_pct_completed_hs", "mean_poverty_rate", "per_million").orderBy("state")
 
 
 def unemployment_vs_mental_illness(unemployment: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per state with a rate and incidents: unemployment beside the share with signs of mental illness."""
     rates = unemployment.filter(F.col("code").isNotNull() & F.col("unemployment_rate").isNotNull()) \
         .select(F.col("code").alias("state"), "unemployment_rate")
     per_state = clean.filter(F.col("state").isNotNull()).groupBy("state").agg(

@@ -51,6 +51,7 @@ def hash_bucket(c: Column) -> Column:
 
 
 def side_of(bucket: Column) -> Column:
+    """The side of a hash bucket: test from bucket 70 on, else train."""
     return F.when(bucket >= TEST_FROM_BUCKET, F.lit("test")).otherwise(F.lit("train"))
 
 
@@ -62,14 +63,17 @@ def train_test_split(enriched: DataFrame) -> DataFrame:
 
 
 def with_side(enriched: DataFrame) -> DataFrame:
+    """Rows with their train/test side from the hash of their id."""
     return enriched.withColumn("side", side_of(hash_bucket(F.col("id").cast("string"))))
 
 
 def weapon_vocabulary(enriched: DataFrame) -> DataFrame:
+    """Distinct weapons with their 0-based positions in code-point order."""
     return positions(enriched, "armed").orderBy("position")
 
 
 def name_vocabulary(enriched: DataFrame) -> DataFrame:
+    """Distinct non-null first names with their 0-based positions in code-point order."""
     return positions(enriched, "first_name").orderBy("position")
 
 
@@ -179,6 +183,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
+    """Scored rows counted by (label, prediction)."""
     return scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n")).orderBy("label", "prediction")
 
 

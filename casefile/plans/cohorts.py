@@ -37,10 +37,12 @@ def cohort_share(clean: DataFrame, cond: Column, n_name: str, pct_name: str) ->
 
 
 def gender_cohort_share(clean: DataFrame) -> DataFrame:
+    """Female incidents as a percentage of all incidents."""
     return cohort_share(clean, F.coalesce(F.col("gender") == "F", F.lit(False)), "n_female", "pct_female")
 
 
 def unarmed_cohort_share(clean: DataFrame) -> DataFrame:
+    """Unarmed, not-fleeing incidents as a percentage of all incidents."""
     return cohort_share(clean, unarmed_not_fleeing(), "n_cohort", "pct")
 
 
@@ -79,6 +81,7 @@ def unarmed_cohort_breakdown(clean: DataFrame) -> DataFrame:
 
 
 def unjust_kills_by_race(clean: DataFrame) -> DataFrame:
+    """Per race: all incidents, those unarmed, not attacking and not fleeing, and both percentages."""
     per_race = clean.groupBy("race").agg(
         F.count(F.lit(1)).alias("n_total"), F.count_if(unjust()).alias("n_cohort"))
     with_cohort = share_within(per_race, "n_cohort", None, "pct_of_cohort")
@@ -88,6 +91,7 @@ def unjust_kills_by_race(clean: DataFrame) -> DataFrame:
 
 
 def top_states_unjust_kills(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k states with most unarmed, non-attacking, non-fleeing incidents."""
     per_state = clean.filter(F.col("state").isNotNull()).groupBy("state").agg(
         F.count_if(unjust()).alias("n_cohort"), F.count(F.lit(1)).alias("n_total"))
     top = top_k(per_state.filter(F.col("n_cohort") > 0), [F.col("n_cohort").desc(), F.col("state").asc()], k)
@@ -95,11 +99,13 @@ def top_states_unjust_kills(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def suspicious_cases_by_race(clean: DataFrame) -> DataFrame:
+    """Per race, unfilmed incidents of unarmed, non-attacking people and their share."""
     counts = count_by(clean.filter(suspicious()).select("race"), "race")
     return ranked(share_within(counts, "n", None, "pct"), "n", "race")
 
 
 def mental_illness_vs_threat_level(clean: DataFrame) -> DataFrame:
+    """Incidents per (signs of mental illness, threat level), as counts and row percentages."""
     counts = count_by(clean.select("signs_of_mental_illness", "threat_level"),
                       ["signs_of_mental_illness", "threat_level"])
     return share_within(counts, "n", "signs_of_mental_illness", "pct") \
@@ -107,6 +113,7 @@ def mental_illness_vs_threat_level(clean: DataFrame) -> DataFrame:
 
 
 def threat_level_cohorts(clean: DataFrame) -> DataFrame:
+    """Per threat level, the shares unarmed, fleeing, filmed and with signs of mental illness."""
     fleeing = F.coalesce(F.col("flee") != "not fleeing", F.lit(False))
     agg = clean.groupBy("threat_level").agg(
         F.count(F.lit(1)).alias("n"),

@@ -16,10 +16,12 @@ from casefile.sources.incidents import with_clean_incidents as _with_clean
 
 
 def count_by_state(clean: DataFrame) -> DataFrame:
+    """Incidents per state, most first, ties by state."""
     return ranked_count(clean.select("state"), "state")
 
 
 def count_by_race(clean: DataFrame) -> DataFrame:
+    """Incidents per race code, most first, ties by code."""
     return ranked_count(clean.select("race"), "race")
 
 
@@ -29,14 +31,17 @@ def first_names(clean: DataFrame) -> DataFrame:
 
 
 def count_by_first_name(clean: DataFrame) -> DataFrame:
+    """Incidents per first name, most first, ties by name."""
     return ranked_count(first_names(clean).select("first_name"), "first_name")
 
 
 def count_by_manner(clean: DataFrame) -> DataFrame:
+    """Incidents per manner of death, most first."""
     return ranked_count(clean.select("manner_of_death"), "manner_of_death")
 
 
 def count_by_weapon(clean: DataFrame) -> DataFrame:
+    """Incidents per weapon, most first, missing as its own group."""
     return ranked_count(clean.select("armed"), "armed")
 
 
@@ -46,10 +51,12 @@ def count_by_city(clean: DataFrame) -> DataFrame:
 
 
 def count_by_body_camera(clean: DataFrame) -> DataFrame:
+    """Incidents with and without body-camera footage."""
     return ranked_count(clean.select("body_camera"), "body_camera")
 
 
 def count_by_gender(clean: DataFrame) -> DataFrame:
+    """Incidents per gender, most first; every incident counts once."""
     return ranked_count(clean.select("gender"), "gender")
 
 
@@ -60,6 +67,7 @@ def count_by_month(clean: DataFrame) -> DataFrame:
 
 
 def count_by_year_month(clean: DataFrame) -> DataFrame:
+    """Incidents per (year, month) of the incident date, in time order."""
     months = clean.select(F.year("date").alias("year"), F.month("date").alias("month"))
     return count_by(months, ["year", "month"]).orderBy("year", "month")
 
@@ -81,6 +89,7 @@ def count_by_state_and_race(clean: DataFrame) -> DataFrame:
 
 
 def body_camera_rate_by_state(clean: DataFrame) -> DataFrame:
+    """Per state, incidents and the share filmed by a body camera, highest share first."""
     agg = clean.groupBy("state").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("body_camera")).alias("n_camera"))
@@ -150,12 +159,14 @@ def age_density_by_race(clean: DataFrame, bandwidth: float = 7.0) -> DataFrame:
 
 
 def approx_distinct_names_by_state(clean: DataFrame) -> DataFrame:
+    """Per state, named incidents and an HLL estimate of distinct names (never above the count)."""
     named = clean.filter(F.col("state").isNotNull() & F.col("name").isNotNull())
     out = approx_distinct_by(named, "state", "name", rsd=0.01)
     return out.withColumnRenamed("n_approx", "n_names_approx").orderBy("state")
 
 
 def approx_age_quantiles_by_race(clean: DataFrame) -> DataFrame:
+    """Per race, aged incidents and approximate age quartiles."""
     aged = clean.filter(F.col("age").isNotNull())
     out = approx_quantiles_by(aged, "race", "age", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
     return out.select("race", "n", *[F.col(q).cast("int").alias(q) for q in ("q25", "q50", "q75")]) \

@@ -85,6 +85,7 @@ def load_state_population(raw: DataFrame) -> DataFrame:
 
 
 def population_rejects(raw: DataFrame) -> DataFrame:
+    """Raw population rows whose year or population is not a whole number."""
     bad = parse_digits("year", "int").isNull() | parse_digits("population").isNull()
     return raw.filter(bad).withColumn("reject_reason", F.lit(BAD_NUMBER))
 

@@ -51,7 +51,8 @@ def read_libsvm_rows(raw: DataFrame) -> DataFrame:
 
 def libsvm_rejects(raw: DataFrame) -> DataFrame:
     """Malformed lines with their reason (blank and comment lines are not rejects)."""
-    return parsed_lines(raw).filter(F.col("reject_reason") == "malformed").select(F.col("text").alias("line"), "reject_reason")
+    malformed = parsed_lines(raw).filter(F.col("reject_reason") == "malformed")
+    return malformed.select(F.col("text").alias("line"), "reject_reason")
 
 
 def largest_index(rows: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ CENSUS_VALUE_COLUMNS = {
 
 
 def table_path(folder: str, table: str) -> str:
+    """Path of a table inside a folder of raw tables."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 

@@ -20,6 +20,7 @@ from casefile.streaming.state import BucketedState, incident_stream
 
 
 def curated_schema(spark: SparkSession):
+    """The schema of the clean incidents."""
     from casefile.sources.raw import RAW_SCHEMAS
     empty = spark.createDataFrame([], RAW_SCHEMAS["incidents"])
     return typed_incidents(empty).select(*CLEAN_COLUMNS).schema

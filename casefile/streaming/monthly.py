@@ -1,9 +1,9 @@
 """Month counts kept current from an incident stream, corrections included.
 
 State per id (its latest accepted ``loaded_at`` and month) lives in id-range buckets,
-and a batch reads and rewrites only the buckets its ids fall in. Each batch takes its latest accepted row per id, keeps those newer than the
-stored version, and turns them into count changes: +1 for the new month and -1 for the
-month the id leaves. The month table (at most twelve rows) is updated with the summed
+and a batch reads and rewrites only the buckets its ids fall in. Each batch takes its
+latest accepted row per id, keeps those newer than the stored version, and turns them
+into count changes: +1 for the new month and -1 for the month the id leaves. The month table (at most twelve rows) is updated with the summed
 changes and written as the batch's output.
 """
 
@@ -24,6 +24,7 @@ MONTHS = T.StructType([T.StructField("month", T.IntegerType()), T.StructField("n
 
 def update_months(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
                   bucket_width: int = 100_000) -> None:
+    """Process one micro-batch: move ids between months and update the counts."""
     accepted = typed_incidents(batch).filter(F.col("reject_reason").isNull())
     latest = accepted.groupBy("id").agg(F.max(F.struct("loaded_at", F.month("date").alias("month"))).alias("_v")) \
         .select("id", F.col("_v.loaded_at").alias("loaded_at"), F.col("_v.month").cast("int").alias("month")).persist()
@@ -58,6 +59,7 @@ def run_month_counts(spark: SparkSession, source_folder: str, out: str, pattern:
 
 
 def month_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The month counts as of the last processed micro-batch."""
     return read_latest(spark, out, "months", MONTHS).orderBy("month")
 
 

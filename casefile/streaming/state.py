@@ -17,6 +17,7 @@ from casefile.sources.raw import RAW_SCHEMAS
 
 
 def version_path(root: str, name: str, batch_id: int) -> str:
+    """Folder of one batch version of a state table."""
     return f"{root}/{name}/batch={batch_id}"
 
 
@@ -28,6 +29,7 @@ def read_previous(spark: SparkSession, root: str, name: str, batch_id: int, sche
 
 
 def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Write one batch version of a state table."""
     df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
 
 

@@ -59,6 +59,7 @@ def weekly_update(accepted: DataFrame, first: DataFrame, seen: DataFrame, prior_
 
 def update_weeks(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, lateness_days: int,
                  bucket_width: int = 100_000) -> None:
+    """Process one micro-batch: update seen ids, the running maximum date and the week counts."""
     accepted = typed_incidents(batch).filter(F.col("reject_reason").isNull()).select("id", "date", "loaded_at").persist()
     first = first_versions(accepted).persist()
     seen_ids = BucketedState(spark, out, "seen", SEEN, bucket_width)
@@ -89,6 +90,7 @@ def run_weekly_counts(spark: SparkSession, source_folder: str, out: str, latenes
 
 
 def week_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The week counts as of the last processed micro-batch."""
     return read_latest(spark, out, "weeks", WEEKS).filter((F.col("n") + F.col("n_late")) > 0).orderBy("week_start")
 
 
