@@ -8,11 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings a cluster session should carry for these jobs: adaptive execution re-plans
 # joins from measured sizes, coalesces small shuffle partitions and splits skewed ones
-# (one city may hold a large share of all incidents).
+# (one city may hold a large share of all incidents). Shuffle partitions are sized by
+# bytes rather than by count, so the same settings hold from gigabytes to hundreds of
+# terabytes: scans split at 256 MB, shuffles aim at 256 MB per partition, and a
+# partition five times the median and above 512 MB counts as skewed and is split.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -21,7 +28,13 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "casefile",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    ``shuffle_partitions`` is the initial shuffle width; adaptive execution coalesces it
+    by the advisory size. On a cluster, set it to at least the total executor cores
+    (for example 4,000 on 1,000 four-core executors), so that the largest shuffles start
+    wide and are coalesced down rather than spilling.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

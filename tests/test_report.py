@@ -16,3 +16,11 @@ def test_report_round_trip(spark, odd):
     rows, folder = listing["count_by_month"]
     back = read_csv(spark, folder, "month int, n bigint").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in jobs.count_by_month(spark, odd).collect()]
+
+
+def test_export_twice_leaves_one_copy(spark, odd):
+    first = jobs.export_results(spark, odd).collect()
+    second = jobs.export_results(spark, odd).collect()
+    expected = jobs.count_by_state(spark, odd).collect()
+    assert len(first) == len(second) == len(expected)
+    assert sorted((r["state"] or "", r["n"]) for r in second) == sorted((r["state"] or "", r["n"]) for r in expected)
