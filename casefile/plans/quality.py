@@ -40,17 +40,28 @@ def enrich_incidents(clean: DataFrame, shares: DataFrame, education: DataFrame,
 
 
 def unmatched_incident_cities(clean: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame) -> DataFrame:
-    """Incident places missing from at least one enrichment table, with incidents lost."""
-    places = count_by(clean.select("state", "city"), ["state", "city"], "n_incidents")
-    out = places
-    for name, table in (("race_share", shares), ("education", education), ("poverty", poverty)):
-        keys = table.select("state", "city").distinct().withColumn(f"_in_{name}", F.lit(True))
-        out = out.join(keys, ["state", "city"], "left")
+    """Incident places missing from at least one enrichment table, with incidents lost.
+
+    One aggregation over the union of incident places and census keys: a hot city is
+    combined on the map side, and no join is needed. Census keys with a null part are
+    left out, so a null incident city or state matches nothing.
+    """
+    def keys(table: DataFrame, name: str) -> DataFrame:
+        return (table.select("state", "city").filter(F.col("state").isNotNull() & F.col("city").isNotNull())
+                .select("state", "city", F.lit(name).alias("_src"), F.lit(0).cast("bigint").alias("_n")))
+
+    incidents = clean.select("state", "city", F.lit("incidents").alias("_src"), F.lit(1).cast("bigint").alias("_n"))
+    rows = (incidents.unionByName(keys(shares, "race_share")).unionByName(keys(education, "education"))
+            .unionByName(keys(poverty, "poverty")))
+    places = rows.groupBy("state", "city").agg(
+        F.sum("_n").alias("n_incidents"),
+        *[F.max(F.col("_src") == name).alias(f"_in_{name}") for name in ("race_share", "education", "poverty")])
     missing = F.filter(F.array(
-        F.when(F.col("_in_race_share").isNull(), F.lit("race_share")),
-        F.when(F.col("_in_education").isNull(), F.lit("education")),
-        F.when(F.col("_in_poverty").isNull(), F.lit("poverty"))), lambda x: x.isNotNull())
-    return out.select("state", "city", "n_incidents", missing.alias("missing")) \
+        F.when(~F.col("_in_race_share"), F.lit("race_share")),
+        F.when(~F.col("_in_education"), F.lit("education")),
+        F.when(~F.col("_in_poverty"), F.lit("poverty"))), lambda x: x.isNotNull())
+    return places.filter(F.col("n_incidents") > 0) \
+        .select("state", "city", "n_incidents", missing.alias("missing")) \
         .filter(F.size("missing") > 0).orderBy(*key_order(["state", "city"]))
 
 
