@@ -78,3 +78,40 @@ def test_checked_broadcast(spark):
     assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
     not_hinted = join_lookup(small, big.select(F.col("k").cast("int")), "k", "inner", max_rows=10)
     assert sorted(r["k"] for r in not_hinted.collect()) == [1, 2]
+
+
+def test_enrichment_with_shuffle_joins_and_a_hot_city(spark):
+    """Rows built here: a third of the incidents name one city. With broadcasts switched
+    off the census joins become shuffle joins (split by adaptive skew handling); the
+    result must equal the broadcast plan's."""
+    from casefile.plans.quality import enrich
+
+    incidents = spark.createDataFrame(
+        [(i, f"N{i % 7} Doe", 20 + i % 50, "WBHAN"[i % 5], "gun", "Hot" if i % 3 == 0 else f"C{i % 40}", "XA")
+         for i in range(3000)],
+        "id bigint, name string, age int, race string, armed string, city string, state string")
+    places = [("XA", "Hot")] + [("XA", f"C{j}") for j in range(40) if j % 9]
+    shares = spark.createDataFrame([(s, c, 10.0, 20.0, 30.0, 25.0, 15.0) for s, c in places],
+                                   "state string, city string, share_white double, share_black double, "
+                                   "share_native_american double, share_asian double, share_hispanic double")
+    education = spark.createDataFrame([(s, c, 80.0) for s, c in places], "state string, city string, pct_completed_hs double")
+    poverty = spark.createDataFrame([(s, c, 12.5) for s, c in places] + [("XA", "Hot", 13.5)],
+                                    "state string, city string, poverty_rate double")
+    broadcast_rows = sorted(tuple(r) for r in enrich(incidents, shares, education, poverty).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = enrich(incidents, shares, education, poverty)
+        shuffle_rows = sorted(tuple(r) for r in df.collect())
+        assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        if adaptive is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", adaptive)
+    assert shuffle_rows == broadcast_rows
+    hot = [r for r in broadcast_rows if r[0] % 3 == 0]
+    assert len(hot) == 2 * 1000
