@@ -583,7 +583,7 @@ def classify_libsvm(spark: SparkSession, lines: DataFrame) -> DataFrame:
 def export_results(spark, folder):
     """Write count_by_state as a CSV folder with a header and read it back."""
     out = f"{job_folder(spark, 'export_results')}/count_by_state"
-    write_csv(count_by_state(spark, folder), out)
+    write_csv(count_by_state(spark, folder), out, replace=True)
     return read_csv(spark, out, "state string, n bigint")
 
 

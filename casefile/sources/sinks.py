@@ -1,21 +1,28 @@
-"""Writing results: parquet tables and CSV folders with a header line."""
+"""Writing results: parquet tables and CSV folders with a header line.
+
+Sinks never remove existing data unless told to: by default a write into an existing
+folder fails. Jobs write into fresh folders of their own; only a job whose purpose is
+to keep one current copy (the CSV export) asks for replacement.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a DataFrame as a parquet table."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a DataFrame as a parquet table; with ``replace`` an existing table is replaced."""
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a result as one CSV folder with a header line; a rerun replaces it.
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a result as one CSV folder with a header line.
 
-    Null values are written as empty fields; text is quoted where needed.
+    Null values are written as empty fields and empty text as ``""``; text is quoted
+    where needed. With ``replace`` a rerun replaces the folder.
     """
-    df.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).option("header", True).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
