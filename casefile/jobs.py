@@ -8,6 +8,7 @@ and batch ingestion) write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -556,8 +557,7 @@ def classify_libsvm(spark: SparkSession, lines: DataFrame) -> DataFrame:
     text, written as text folders and read back with Spark's libsvm source."""
     parsed = libsvm_sources.parsed_lines(lines)
     out = job_folder(spark, "libsvm_classification", fresh=True)
-    write_table(parsed.filter(F.col("reject_reason") == "malformed").select(F.col("text").alias("line"), "reject_reason"),
-                f"{out}/quarantine")
+    write_table(libsvm_sources.libsvm_rejects(lines), f"{out}/quarantine")
     valid = parsed.filter(F.col("reject_reason").isNull())
     sided = valid.withColumn("side", classify.side_of(classify.hash_bucket(F.col("text"))))
     write_table(sided.select("text", "side", "indices"), f"{out}/parsed")
@@ -569,8 +569,8 @@ def classify_libsvm(spark: SparkSession, lines: DataFrame) -> DataFrame:
     parsed_back.filter(F.col("side") == "test").select("text").write.text(f"{out}/test")
     train = libsvm_sources.load_vectors(spark, f"{out}/train", width)
     test = libsvm_sources.load_vectors(spark, f"{out}/test", width)
-    lr = classify.LogisticRegression(maxIter=10, tol=1e-6, fitIntercept=True)
-    model = classify.OneVsRest(classifier=lr, parallelism=5).fit(train)
+    lr = LogisticRegression(maxIter=10, tol=1e-6, fitIntercept=True)
+    model = OneVsRest(classifier=lr, parallelism=5).fit(train)
     scored = classify.evaluate(model.transform(test).select("label", "prediction"))
     return scored.select(F.lit(int(stats["n_rows"])).cast("bigint").alias("n_rows"),
                          F.lit(int(stats["n_train"])).cast("bigint").alias("n_train"),
