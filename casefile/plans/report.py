@@ -58,12 +58,16 @@ def analyses(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def run_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write each analysis as ``out/<name>`` CSV (header, one folder each) and return a
-    listing of analysis, row count and folder."""
+    listing of analysis, row count and folder.
+
+    Each result is written by as many tasks as it has partitions; a sorted result keeps
+    its order across the part files.
+    """
     tables = load_inputs(spark, folder, out)
     listing = []
     for name, df in analyses(tables).items():
         path = f"{out}/{name}"
-        write_csv(df.coalesce(1), path)
+        write_csv(df, path)
         listing.append((name, path))
     parts = [spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("analysis"), "rows", F.lit(path).alias("folder")) for name, path in listing]
