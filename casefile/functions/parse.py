@@ -97,3 +97,12 @@ def capped_income_side(c: Column | str) -> Column:
     t = F.trim(_col(c))
     sign = F.regexp_extract(t, CAPPED_INCOME_PATTERN, 3)
     return F.when(t.rlike(CAPPED_INCOME_PATTERN), F.when(sign == "+", "above").otherwise("below"))
+
+
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone.
+
+    ``to_date`` on a timestamp uses the session time zone; shifting the wall clock from
+    the session zone to UTC first makes the day independent of the session.
+    """
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casefile.functions.parse import capped_income_side, clean_text, parse_capped_income
+from casefile.functions.parse import capped_income_side, clean_text, parse_capped_income, utc_day
 from casefile.operators.aggregate import count_by, key_order
 from casefile.operators.joins import join_lookup
 from casefile.plans.counts import training_cohort
@@ -151,7 +151,7 @@ def delivery_lag_by_year(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     accepted = typed_incidents(raw).filter(F.col("reject_reason").isNull())
     first = accepted.groupBy("id").agg(F.min(F.struct("loaded_at", "date")).alias("_r"))
     lags = first.select(F.year("_r.date").cast("int").alias("year"),
-                        F.datediff(F.to_date("_r.loaded_at"), F.col("_r.date")).alias("lag_days"))
+                        F.datediff(utc_day("_r.loaded_at"), F.col("_r.date")).alias("lag_days"))
     quartiles = F.percentile_approx("lag_days", [0.25, 0.5, 0.75], accuracy)
     agg = lags.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"), quartiles.alias("_q"), F.max("lag_days").alias("max_lag_days"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casefile.functions.parse import utc_day
 from casefile.sources.incidents import (
     CLEAN_COLUMNS, LOAD_INCIDENTS_SQL, latest_per_id, rejected_incidents, typed_incidents,
 )
@@ -60,13 +61,13 @@ def curated_table(spark: SparkSession, out: str, bucket_width: int = 100_000) ->
 def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_day: str | None = None,
                   bucket_width: int = 100_000) -> DataFrame:
     """Apply every pending delivery day (up to ``through_day``) and return the curated table."""
-    days = deliveries.withColumn("day", F.to_date("loaded_at"))
+    days = deliveries.withColumn("day", utc_day("loaded_at"))
     ledger = _ledger(spark, out)
     pending = days.join(ledger.select("day"), "day", "left_anti")
     if through_day is not None:
         pending = pending.filter(F.col("day") <= F.lit(through_day).cast("date"))
     pending = pending.persist()
-    typed = typed_incidents(pending.drop("day")).withColumn("day", F.to_date("loaded_at"))
+    typed = typed_incidents(pending.drop("day")).withColumn("day", utc_day("loaded_at"))
     stats = typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"))
     if stats.limit(1).count() == 0:
@@ -74,7 +75,7 @@ def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_
         return curated_table(spark, out, bucket_width)
     previous = current_version(spark, out)
     run = previous + 1 if previous is not None else 1
-    (rejected_incidents(pending.drop("day")).withColumn("day", F.to_date("loaded_at"))
+    (rejected_incidents(pending.drop("day")).withColumn("day", utc_day("loaded_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(f"{out}/quarantine"))
     accepted = typed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casefile.functions.parse import utc_day
 from casefile.sources.incidents import typed_incidents
 from casefile.streaming.state import BucketedState, incident_stream, read_latest, read_previous, write_version
 
@@ -28,7 +29,7 @@ WEEKS = T.StructType([T.StructField("week_start", T.DateType()), T.StructField("
 
 def first_versions(accepted: DataFrame) -> DataFrame:
     """Each id's first accepted row of the batch: id, date and delivery day."""
-    days = accepted.withColumn("day", F.to_date("loaded_at"))
+    days = accepted.withColumn("day", utc_day("loaded_at"))
     return days.groupBy("id").agg(F.min(F.struct("loaded_at", "date", "day")).alias("_r")) \
         .select("id", "_r.date", "_r.day")
 
@@ -37,7 +38,7 @@ def weekly_update(accepted: DataFrame, first: DataFrame, seen: DataFrame, prior_
                   lateness_days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New (seen ids of the touched buckets, max date, week counts) after the days in
     ``accepted``; ``first`` holds each id's first accepted row of these days."""
-    days = accepted.withColumn("day", F.to_date("loaded_at"))
+    days = accepted.withColumn("day", utc_day("loaded_at"))
     per_day = days.groupBy("day").agg(F.max("date").alias("day_max"))
     prior = prior_max.agg(F.max("max_date").alias("prior_max"))
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casefile import jobs
+from casefile.functions.parse import utc_day
 from casefile.plans import counts
 from casefile.sources.raw import read_raw
 from casefile.streaming import ingest, monthly, upsert, weekly
@@ -79,3 +80,20 @@ def test_upsert_restart_replay_and_order(spark, odd, scratch):
     upsert.apply_batches(spark, raw.filter(F.to_date("loaded_at") > F.lit(dt.date(2020, 1, 1))), late_first)
     reversed_order = upsert.apply_batches(spark, raw, late_first)
     assert sorted(tuple(r) for r in reversed_order.collect()) == sorted(tuple(r) for r in final.collect())
+
+
+def test_delivery_days_do_not_depend_on_session_time_zone(spark, odd, scratch):
+    utc_weeks = sorted(tuple(r) for r in weekly.run_weekly_counts(spark, odd, f"{scratch}/utc").collect())
+    utc_lag = sorted(tuple(r) for r in jobs.delivery_lag_by_year(spark, odd).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        la_weeks = sorted(tuple(r) for r in weekly.run_weekly_counts(spark, odd, f"{scratch}/la").collect())
+        la_lag = sorted(tuple(r) for r in jobs.delivery_lag_by_year(spark, odd).collect())
+        early_utc = spark.createDataFrame([(dt.datetime(2020, 1, 2, 3, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+        day, local_day = early_utc.select(utc_day("t"), F.to_date("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert la_weeks == utc_weeks
+    assert la_lag == utc_lag
+    assert day == dt.date(2020, 1, 2) and local_day == dt.date(2020, 1, 1)
