@@ -539,12 +539,18 @@ def impute_missing_race(spark, folder):
 
 
 def read_libsvm(spark, folder):
-    """Parse the ready-made training file into labelled sparse rows, quarantining malformed lines."""
-    r = raw(spark, folder, "libsvm_rows")
+    """Parse the ready-made training file into labelled sparse rows, quarantining malformed lines.
+
+    Lines are parsed once and written; the quarantine, a report of the row count and the
+    largest index, and the returned rows are all read from that written table.
+    """
     out = job_folder(spark, "read_libsvm", fresh=True)
-    write_table(libsvm_sources.libsvm_rejects(r), f"{out}/quarantine")
-    write_table(libsvm_sources.largest_index(libsvm_sources.read_libsvm_rows(r)), f"{out}/report")
-    return libsvm_sources.read_libsvm_rows(r)
+    write_table(libsvm_sources.parsed_lines(raw(spark, folder, "libsvm_rows")), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_table(libsvm_sources.malformed_lines(parsed), f"{out}/quarantine")
+    rows = parsed.filter(F.col("reject_reason").isNull()).select("label", "indices", "values")
+    write_table(libsvm_sources.largest_index(rows), f"{out}/report")
+    return rows
 
 
 def libsvm_classification_job(spark, folder):
@@ -553,20 +559,20 @@ def libsvm_classification_job(spark, folder):
 
 
 def classify_libsvm(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Train and evaluate from LIBSVM lines: valid lines are split by a hash of their
-    text, written as text folders and read back with Spark's libsvm source."""
-    parsed = libsvm_sources.parsed_lines(lines)
+    """Train and evaluate from LIBSVM lines: lines are parsed once and written, malformed
+    ones quarantined, valid ones split by a hash of their text, written as text folders
+    and read back with Spark's libsvm source."""
     out = job_folder(spark, "libsvm_classification", fresh=True)
-    write_table(libsvm_sources.libsvm_rejects(lines), f"{out}/quarantine")
+    write_table(libsvm_sources.parsed_lines(lines), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_table(libsvm_sources.malformed_lines(parsed), f"{out}/quarantine")
     valid = parsed.filter(F.col("reject_reason").isNull())
     sided = valid.withColumn("side", classify.side_of(classify.hash_bucket(F.col("text"))))
-    write_table(sided.select("text", "side", "indices"), f"{out}/parsed")
-    parsed_back = spark.read.parquet(f"{out}/parsed")
-    stats = parsed_back.agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.array_max("indices")).alias("max_index"),
-                            F.count_if(F.col("side") == "train").alias("n_train")).collect()[0]
+    stats = sided.agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.array_max("indices")).alias("max_index"),
+                      F.count_if(F.col("side") == "train").alias("n_train")).collect()[0]
     width = int(stats["max_index"] or 1)
-    parsed_back.filter(F.col("side") == "train").select("text").write.text(f"{out}/train")
-    parsed_back.filter(F.col("side") == "test").select("text").write.text(f"{out}/test")
+    sided.filter(F.col("side") == "train").select("text").write.text(f"{out}/train")
+    sided.filter(F.col("side") == "test").select("text").write.text(f"{out}/test")
     train = libsvm_sources.load_vectors(spark, f"{out}/train", width)
     test = libsvm_sources.load_vectors(spark, f"{out}/test", width)
     lr = LogisticRegression(maxIter=10, tol=1e-6, fitIntercept=True)

@@ -13,46 +13,60 @@ from pyspark.sql import functions as F
 from casefile.functions.parse import DECIMAL_PATTERN
 
 _NUMBER = DECIMAL_PATTERN.strip("^$")
-PAIR_PATTERN = rf"^[0-9]+:{_NUMBER}$"
+# A whole data line: a numeric label, then space-separated index:value pairs.
+LINE_PATTERN = rf"^{_NUMBER}( +[0-9]+:{_NUMBER})*$"
+_INF = float("inf")
 
 
 def parsed_lines(raw: DataFrame) -> DataFrame:
     """Every raw line with its trimmed text, parse result and ``reject_reason``.
 
     Blank lines and '#' comments are marked 'skipped'; malformed data lines 'malformed'.
+    One pattern checks the line's shape; the line is then split once, in stages, so
+    each array is built once per row. Indices must be at least 1 and strictly
+    ascending (the sorted array equals the written one and has no repeats), and values
+    must be finite.
     """
-    text = F.trim("line")
-    tokens = F.split(text, " +")
-    label_token = tokens[0]
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    indices = F.transform(pairs, lambda p: F.split(p, ":")[0].try_cast("int"))
-    values = F.transform(pairs, lambda p: F.get(F.split(p, ":"), 1).try_cast("double"))
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(PAIR_PATTERN))
-    n = F.size(indices)
-    ascending = F.forall(
-        F.zip_with(F.slice(indices, 1, F.greatest(n - 1, F.lit(0))), F.slice(indices, 2, F.greatest(n - 1, F.lit(0))),
-                   lambda a, b: a < b),
-        lambda x: x)
-    positive = F.forall(indices, lambda i: i >= 1)
-    finite = F.forall(values, lambda v: F.abs(v) < F.lit(float("inf")))
-    label = label_token.try_cast("double")
-    label_ok = label_token.rlike(DECIMAL_PATTERN) & (F.abs(label) < F.lit(float("inf")))
-    valid = label_ok & pairs_ok & ascending & positive & finite
-    skipped = (text == "") | text.startswith("#")
+    text = raw.select(F.trim("line").alias("text"))
+    shaped = text.select("text", F.col("text").rlike(LINE_PATTERN).alias("_shape"),
+                         F.split("text", " +").alias("_tokens"))
+    pairs = shaped.select("text", "_shape", F.col("_tokens")[0].alias("_label"),
+                          F.slice("_tokens", 2, F.greatest(F.size("_tokens") - 1, F.lit(0))).alias("_pairs"))
+    split_pairs = pairs.select("text", "_shape", "_label",
+                               F.transform("_pairs", lambda p: F.split(p, ":")).alias("_kv"))
+    arrays = split_pairs.select(
+        "text", "_shape", F.col("_label").try_cast("double").alias("label"),
+        F.transform("_kv", lambda kv: F.get(kv, 0).try_cast("int")).alias("indices"),
+        F.transform("_kv", lambda kv: F.get(kv, 1).try_cast("double")).alias("values"))
+    n = F.size("indices")
+    ascending = (F.array_sort("indices") == F.col("indices")) & (F.size(F.array_distinct("indices")) == n)
+    positive = F.coalesce(F.array_min("indices") >= 1, F.lit(True))
+    no_overflow = F.coalesce(F.forall("indices", lambda i: i.isNotNull()), F.lit(True))
+    finite = F.coalesce((F.array_max("values") < F.lit(_INF)) & (F.array_min("values") > F.lit(-_INF)), F.lit(True))
+    label_ok = F.abs(F.col("label")) < F.lit(_INF)
+    valid = F.col("_shape") & label_ok & ascending & positive & no_overflow & finite
+    skipped = (F.col("text") == "") | F.col("text").startswith("#")
     reason = F.when(skipped, F.lit("skipped")).when(~F.coalesce(valid, F.lit(False)), F.lit("malformed"))
-    return raw.select(text.alias("text"), label.alias("label"), indices.alias("indices"),
-                      values.alias("values"), reason.alias("reject_reason"))
+    return arrays.select("text", "label", "indices", "values", reason.alias("reject_reason"))
 
 
 def read_libsvm_rows(raw: DataFrame) -> DataFrame:
-    """Accepted lines: label, 1-based indices and values in written order."""
+    """Accepted lines: label, 1-based indices and values in written order.
+
+    Filtering pushes the reject test below the parse, which evaluates the array
+    expressions again; jobs over large files parse once into a table and filter that.
+    """
     return parsed_lines(raw).filter(F.col("reject_reason").isNull()).select("label", "indices", "values")
 
 
 def libsvm_rejects(raw: DataFrame) -> DataFrame:
     """Malformed lines with their reason (blank and comment lines are not rejects)."""
-    malformed = parsed_lines(raw).filter(F.col("reject_reason") == "malformed")
-    return malformed.select(F.col("text").alias("line"), "reject_reason")
+    return malformed_lines(parsed_lines(raw))
+
+
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The malformed lines of ``parsed_lines`` output, with their reason."""
+    return parsed.filter(F.col("reject_reason") == "malformed").select(F.col("text").alias("line"), "reject_reason")
 
 
 def largest_index(rows: DataFrame) -> DataFrame:
