@@ -238,3 +238,13 @@ SELECT (SELECT avg(median_income) FROM loaded_income) AS mean_income,
        (SELECT avg(unemployment_rate) FROM loaded_unemployment WHERE code IS NOT NULL AND unemployment_rate IS NOT NULL)
          AS mean_unemployment_rate,
        (SELECT count(*) FROM clean_incidents) AS n_incidents""")
+
+# The order each result promises.
+MEAN_POVERTY_BY_STATE_SQL += " ORDER BY mean_poverty_rate DESC, state ASC NULLS LAST"
+MEAN_INCOME_BY_STATE_SQL += " ORDER BY state"
+MEAN_EDUCATION_BY_STATE_SQL += " ORDER BY state"
+RACE_PROFILE_BY_STATE_SQL += " ORDER BY state"
+POVERTY_WITH_STATE_NAMES_SQL += " ORDER BY mean_poverty_rate DESC, state ASC NULLS LAST"
+RATE_BY_STATE_SQL += " ORDER BY rate DESC, state ASC NULLS LAST"
+RATE_BY_RACE_SQL += " ORDER BY rate DESC, race ASC NULLS LAST"
+TOP_STATES_BY_RATE_SQL += " ORDER BY rank"

@@ -176,3 +176,6 @@ SELECT threat_level, count(*) AS n,
        (count(*) FILTER (WHERE body_camera)) * 100.0::DOUBLE / count(*) AS pct_body_camera,
        (count(*) FILTER (WHERE signs_of_mental_illness)) * 100.0::DOUBLE / count(*) AS pct_mental_illness
 FROM clean_incidents GROUP BY threat_level""")
+
+# The order each result promises.
+TOP_STATES_UNJUST_KILLS_SQL += " ORDER BY rank"

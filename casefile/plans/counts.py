@@ -263,3 +263,22 @@ SELECT groups.race_label, grid.x,
          / any_value(groups.n) AS density
 FROM groups CROSS JOIN grid LEFT JOIN ages a ON a.race_label = groups.race_label AND abs(grid.x - a.age) <= 7
 GROUP BY 1, 2""").replace(") , ages", "), ages")
+
+# The order each result promises.
+COUNT_BY_STATE_SQL += " ORDER BY n DESC, state ASC NULLS LAST"
+COUNT_BY_RACE_SQL += " ORDER BY n DESC, race ASC NULLS LAST"
+COUNT_BY_FIRST_NAME_SQL += " ORDER BY n DESC, first_name ASC NULLS LAST"
+COUNT_BY_MANNER_SQL += " ORDER BY n DESC, manner_of_death ASC NULLS LAST"
+COUNT_BY_WEAPON_SQL += " ORDER BY n DESC, armed ASC NULLS LAST"
+COUNT_BY_CITY_SQL += " ORDER BY n DESC, city ASC NULLS LAST"
+COUNT_BY_BODY_CAMERA_SQL += " ORDER BY n DESC, body_camera ASC NULLS LAST"
+COUNT_BY_GENDER_SQL += " ORDER BY n DESC, gender ASC NULLS LAST"
+COUNT_BY_MONTH_SQL += " ORDER BY month"
+COUNT_BY_YEAR_MONTH_SQL += " ORDER BY year, month"
+MONTHLY_RUNNING_TOTAL_SQL += " ORDER BY year, month"
+BODY_CAMERA_RATE_BY_STATE_SQL += " ORDER BY pct_camera DESC, state ASC NULLS LAST"
+MEAN_AGE_BY_RACE_SQL += " ORDER BY mean_age DESC, race ASC NULLS LAST"
+TOP_CITIES_BY_STATE_SQL += " ORDER BY state, rank"
+TOP_WEAPON_BY_RACE_SQL += " ORDER BY race ASC NULLS LAST"
+AGE_HISTOGRAM_BY_GENDER_SQL += " ORDER BY gender_label, bin_start"
+AGE_DENSITY_BY_RACE_SQL += " ORDER BY race_label, x"
