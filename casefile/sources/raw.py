@@ -8,6 +8,7 @@ inference pass and keeps a drifted file from silently changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INCIDENT_TEXT_FIELDS = [
@@ -50,11 +51,35 @@ CENSUS_VALUE_COLUMNS = {
 }
 
 
-def table_path(folder: str, table: str) -> str:
+# Session setting that chooses the raw input format: "parquet" (default) or "csv".
+INPUT_FORMAT_KEY = "casefile.input.format"
+
+
+def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     """Path of a table inside a folder of raw tables."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+    return f"{folder.rstrip('/')}/{table}.{fmt}"
+
 
+def read_raw(spark: SparkSession, folder: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table from ``folder`` with its explicit schema.
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one raw table from ``folder`` with its explicit schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(folder, table))
+    ``fmt`` is "parquet" or "csv"; by default it comes from the session setting
+    ``casefile.input.format`` (parquet when unset). CSV files are read by position with
+    a header line and real quoting, so a quoted name such as "Roe, Jr." stays one field.
+    A CSV incident file may lack the load time; its rows then take the file's
+    modification time, which orders deliveries made as separate files.
+    """
+    fmt = fmt or spark.conf.get(INPUT_FORMAT_KEY, "parquet")
+    schema = RAW_SCHEMAS[table]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(table_path(folder, table))
+    if fmt != "csv":
+        raise ValueError(f"unknown input format {fmt!r}")
+    if table == "libsvm_rows":
+        return spark.read.text(table_path(folder, table, "txt")).withColumnRenamed("value", "line")
+    reader = (spark.read.schema(schema).option("header", True).option("escape", '"')
+              .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").option("mode", "PERMISSIVE"))
+    df = reader.csv(table_path(folder, table, "csv"))
+    if table == "incidents":
+        df = df.withColumn("loaded_at", F.coalesce(F.col("loaded_at"), F.col("_metadata.file_modification_time")))
+    return df.select(*schema.fieldNames())
