@@ -81,10 +81,14 @@ def poverty_with_state_names(poverty: DataFrame, state_codes: DataFrame) -> Data
                   "mean_poverty_rate", "state")
 
 
-def rate_by_state(clean: DataFrame, population_2016: DataFrame) -> DataFrame:
-    """Incidents of all years per resident of the chosen year, highest first."""
+def rate_by_state(clean: DataFrame, population_2016: DataFrame, how: str = "inner") -> DataFrame:
+    """Incidents of all years per resident of the chosen year, highest first.
+
+    ``how`` is the join type: with the default inner join, states without a population
+    drop out; "left" keeps them with a null rate.
+    """
     counts = count_by(clean.select("state").filter(F.col("state").isNotNull()), "state")
-    joined = counts.join(population_2016.select("state", "population"), "state")
+    joined = counts.join(population_2016.select("state", "population"), "state", how)
     rate = F.try_divide(F.col("n").cast("double"), F.col("population").cast("double"))
     out = joined.select("state", "n", "population", rate.alias("rate"))
     return ranked(out.withColumn("per_million", F.col("rate") * 1_000_000.0), "rate", "state")

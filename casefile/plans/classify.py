@@ -153,14 +153,31 @@ def labelled_rows(enriched: DataFrame) -> DataFrame:
     return with_side(enriched.withColumn("label", race_label("race")))
 
 
-def fit_classifier(enriched: DataFrame, version: int = 4, rows: DataFrame | None = None) -> FittedClassifier:
+def rare_to_null(rows: DataFrame, column: str, min_count: int) -> DataFrame:
+    """Null out values seen fewer than ``min_count`` times on the training side.
+
+    Bounds the one-hot vocabulary (and the model) as the data grows; a nulled value adds
+    no indicator. With ``min_count`` 1 every value is kept.
+    """
+    if min_count <= 1:
+        return rows
+    frequent = (rows.filter(F.col("side") == "train").groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
+                .filter(F.col("_c") >= min_count).select(column, F.lit(True).alias("_keep")))
+    kept = rows.join(frequent, column, "left")
+    return kept.withColumn(column, F.when(F.col("_keep"), F.col(column))).drop("_keep").select(*rows.columns)
+
+
+def fit_classifier(enriched: DataFrame, version: int = 4, rows: DataFrame | None = None,
+                   min_name_count: int = 1) -> FittedClassifier:
     """Fit the pipeline of one feature version on the training side.
 
     ``rows`` are already labelled and sided rows to reuse across fits; by default the
     enriched rows are labelled and persisted (memory, then disk) for the fit's passes.
+    First names seen fewer than ``min_name_count`` times in training add no indicator.
     """
     if rows is None:
-        rows = labelled_rows(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rare_to_null(labelled_rows(enriched), "first_name", min_name_count) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     model = build_pipeline(FEATURE_VERSIONS[version], version in ONE_HOT_VERSIONS).fit(train)

@@ -18,19 +18,20 @@ from casefile.sources.raw import CENSUS_VALUE_COLUMNS, INCIDENT_TEXT_FIELDS
 PLACE = ["city", "state"]
 
 
-def enrich(incidents: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame) -> DataFrame:
+def enrich(incidents: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame,
+           how: str = "inner") -> DataFrame:
     """Join incidents to their place's race shares, high-school rate and poverty rate.
 
-    Exact inner joins on (city, state): an incident without a row in any table drops
-    out, and a place listed twice multiplies its incidents. All three joins share the
+    Exact joins on (city, state), inner by default (``how``): an incident without a row
+    in any table drops out, and a place listed twice multiplies its incidents. All three joins share the
     same keys, so the incidents are partitioned once; adaptive execution broadcasts a
     census side that turns out small and splits a hot city's partition.
     """
     share_cols = ["share_white", "share_black", "share_native_american", "share_asian", "share_hispanic"]
     base = incidents.select("id", "age", "race", "armed", F.substring_index("name", " ", 1).alias("first_name"), *PLACE)
-    joined = (base.join(shares.select(*PLACE, *share_cols), PLACE)
-              .join(education.select(*PLACE, "pct_completed_hs"), PLACE)
-              .join(poverty.select(*PLACE, "poverty_rate"), PLACE))
+    joined = (base.join(shares.select(*PLACE, *share_cols), PLACE, how)
+              .join(education.select(*PLACE, "pct_completed_hs"), PLACE, how)
+              .join(poverty.select(*PLACE, "poverty_rate"), PLACE, how))
     return joined.select("id", "age", "race", "armed", "first_name", *share_cols, "pct_completed_hs", "poverty_rate")
 
 
