@@ -57,7 +57,7 @@ def population_for(spark: SparkSession, folder: str, year: int) -> DataFrame:
 
 
 def population_2016(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state's total population in 2016, the reference year of the per-capita rates."""
+    """Each state's total population in 2016, the base year of the per-capita rates."""
     return population_for(spark, folder, 2016)
 
 
