@@ -18,7 +18,7 @@ from casefile.session import job_folder
 from casefile.sources import census as census_sources
 from casefile.sources import libsvm as libsvm_sources
 from casefile.sources.audit import ingest_audit as audit_of
-from casefile.sources.incidents import clean_incidents, rejected_incidents
+from casefile.sources.incidents import CLEAN_COLUMNS, clean_incidents, rejected_incidents
 from casefile.sources.raw import read_raw
 from casefile.sources.sinks import read_csv, write_csv, write_table
 
@@ -30,8 +30,17 @@ def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_raw(spark, folder, table)
 
 
+# Session setting naming a clean incident table already written by ``load_incidents``
+# (its ``table`` folder). When set, analyses read it instead of deduplicating the raw
+# deliveries again, which saves the per-id shuffle in every query.
+CLEAN_TABLE_KEY = "casefile.clean.incidents"
+
+
 def clean(spark: SparkSession, folder: str) -> DataFrame:
     """The clean incidents: latest accepted version per id."""
+    written = spark.conf.get(CLEAN_TABLE_KEY, None)
+    if written:
+        return spark.read.parquet(written).select(*CLEAN_COLUMNS)
     return clean_incidents(raw(spark, folder, "incidents"))
 
 

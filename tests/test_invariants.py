@@ -63,3 +63,17 @@ def test_histogram_and_density_laws(spark, odd):
     dens = jobs.age_density_by_race(spark, odd)
     assert dens.filter("density < 0").count() == 0
     assert dens.groupBy("race_label").count().filter("count <> 85").count() == 0
+
+
+def test_analyses_can_read_a_written_clean_table(spark, odd):
+    written = jobs.load_incidents(spark, odd)
+    path = written.inputFiles()[0].rsplit("/", 1)[0]
+    expected = [tuple(r) for r in jobs.count_by_state(spark, odd).collect()]
+    spark.conf.set(jobs.CLEAN_TABLE_KEY, path)
+    try:
+        got = [tuple(r) for r in jobs.count_by_state(spark, odd).collect()]
+        plan = jobs.count_by_state(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(jobs.CLEAN_TABLE_KEY)
+    assert got == expected
+    assert "max_by" not in plan
