@@ -183,6 +183,11 @@ def count_by_city(spark, folder):
     return counts.count_by_city(clean(spark, folder))
 
 
+def count_by_flee(spark, folder):
+    """Incidents per flee value, most first, missing included."""
+    return counts.count_by_flee(clean(spark, folder))
+
+
 def count_by_body_camera(spark, folder):
     """Incidents with and without body-camera footage."""
     return counts.count_by_body_camera(clean(spark, folder))

@@ -50,6 +50,11 @@ def count_by_city(clean: DataFrame) -> DataFrame:
     return ranked_count(clean.select("city"), "city")
 
 
+def count_by_flee(clean: DataFrame) -> DataFrame:
+    """Incidents per flee value (lower-cased), most first, missing as its own group."""
+    return ranked_count(clean.select("flee"), "flee")
+
+
 def count_by_body_camera(clean: DataFrame) -> DataFrame:
     """Incidents with and without body-camera footage."""
     return ranked_count(clean.select("body_camera"), "body_camera")
@@ -199,6 +204,7 @@ COUNT_BY_MANNER_SQL = _count_sql("manner_of_death")
 COUNT_BY_WEAPON_SQL = _count_sql("armed")
 COUNT_BY_CITY_SQL = _count_sql("city")
 COUNT_BY_BODY_CAMERA_SQL = _count_sql("body_camera")
+COUNT_BY_FLEE_SQL = _count_sql("flee")
 COUNT_BY_GENDER_SQL = _count_sql("gender")
 COUNT_BY_MONTH_SQL = _count_sql("month", "CAST(month(date) AS INTEGER)")
 COUNT_BY_YEAR_MONTH_SQL = _with_clean("""
@@ -272,6 +278,7 @@ COUNT_BY_MANNER_SQL += " ORDER BY n DESC, manner_of_death ASC NULLS LAST"
 COUNT_BY_WEAPON_SQL += " ORDER BY n DESC, armed ASC NULLS LAST"
 COUNT_BY_CITY_SQL += " ORDER BY n DESC, city ASC NULLS LAST"
 COUNT_BY_BODY_CAMERA_SQL += " ORDER BY n DESC, body_camera ASC NULLS LAST"
+COUNT_BY_FLEE_SQL += " ORDER BY n DESC, flee ASC NULLS LAST"
 COUNT_BY_GENDER_SQL += " ORDER BY n DESC, gender ASC NULLS LAST"
 COUNT_BY_MONTH_SQL += " ORDER BY month"
 COUNT_BY_YEAR_MONTH_SQL += " ORDER BY year, month"

@@ -10,7 +10,7 @@ from casefile.sources.incidents import clean_incidents
 from casefile.sources.raw import read_raw
 
 COUNTS = ["count_by_state", "count_by_race", "count_by_first_name", "count_by_manner", "count_by_weapon",
-          "count_by_city", "count_by_body_camera", "count_by_gender", "count_by_month", "count_by_year_month"]
+          "count_by_city", "count_by_body_camera", "count_by_flee", "count_by_gender", "count_by_month", "count_by_year_month"]
 
 
 @pytest.fixture(scope="module")

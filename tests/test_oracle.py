@@ -29,6 +29,7 @@ CASES = [
     ("count_by_weapon", counts.COUNT_BY_WEAPON_SQL),
     ("count_by_city", counts.COUNT_BY_CITY_SQL),
     ("count_by_body_camera", counts.COUNT_BY_BODY_CAMERA_SQL),
+    ("count_by_flee", counts.COUNT_BY_FLEE_SQL),
     ("count_by_gender", counts.COUNT_BY_GENDER_SQL),
     ("count_by_month", counts.COUNT_BY_MONTH_SQL),
     ("count_by_year_month", counts.COUNT_BY_YEAR_MONTH_SQL),
