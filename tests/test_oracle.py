@@ -100,3 +100,12 @@ def test_matches_sql_on_odd_tables(spark, odd, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:12], ids=[c[0] for c in CASES[:12]])
 def test_matches_sql_on_smallest_scale(spark, small, name, sql):
     assert_same(getattr(jobs, name)(spark, small), sql, small)
+
+
+ORDERED = [(name, sql) for name, sql in CASES
+           if "ORDER BY" in sql.rsplit(")", 1)[-1] and name not in ("export_results", "stream_count_by_month")]
+
+
+@pytest.mark.parametrize("name,sql", ORDERED, ids=[c[0] for c in ORDERED])
+def test_promised_order(spark, odd, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd), sql, odd, ordered=True)
