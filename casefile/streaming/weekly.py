@@ -6,9 +6,10 @@ the allowed lateness. Each id is represented by its first accepted row; a repres
 dated before its day's watermark is late: it is left out of the weekly count and
 reported in ``n_late``.
 
-A micro-batch may hold many whole days. Their watermarks come from a running maximum
-over the per-day maxima (one row per day), seeded with the maximum carried from earlier
-micro-batches, so the result is the same however days are grouped into micro-batches.
+The state keeps each delivery day's greatest date (one row per day), so a day's
+watermark comes from all earlier days whichever micro-batch brought them: the result is
+the same however rows are grouped into micro-batches, as long as they arrive in
+``loaded_at`` order.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from casefile.sources.incidents import typed_incidents
 from casefile.streaming.state import BucketedState, incident_stream, read_latest, read_previous, write_version
 
 SEEN = T.StructType([T.StructField("id", T.LongType())])
-MAX_DATE = T.StructType([T.StructField("max_date", T.DateType())])
+DAY_MAX = T.StructType([T.StructField("day", T.DateType()), T.StructField("day_max", T.DateType())])
 WEEKS = T.StructType([T.StructField("week_start", T.DateType()), T.StructField("n", T.LongType()),
                       T.StructField("n_late", T.LongType())])
 
@@ -34,17 +35,20 @@ def first_versions(accepted: DataFrame) -> DataFrame:
         .select("id", "_r.date", "_r.day")
 
 
-def weekly_update(accepted: DataFrame, first: DataFrame, seen: DataFrame, prior_max: DataFrame, weeks: DataFrame,
+def weekly_update(accepted: DataFrame, first: DataFrame, seen: DataFrame, prior_days: DataFrame, weeks: DataFrame,
                   lateness_days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New (seen ids of the touched buckets, max date, week counts) after the days in
-    ``accepted``; ``first`` holds each id's first accepted row of these days."""
+    """New (seen ids of the touched buckets, per-day maximum dates, week counts) after the
+    rows in ``accepted``; ``first`` holds each id's first accepted row among them.
+
+    A day's watermark is the greatest date of all earlier days, whichever micro-batch
+    brought them, so a day split over micro-batches is handled like a whole one.
+    """
     days = accepted.withColumn("day", utc_day("loaded_at"))
-    per_day = days.groupBy("day").agg(F.max("date").alias("day_max"))
-    prior = prior_max.agg(F.max("max_date").alias("prior_max"))
+    batch_days = days.groupBy("day").agg(F.max("date").alias("day_max"))
+    all_days = prior_days.unionByName(batch_days).groupBy("day").agg(F.max("day_max").alias("day_max"))
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (per_day.withColumn("_one", F.lit(1)).join(F.broadcast(prior.withColumn("_one", F.lit(1))), "_one")
-             .select("day", F.greatest(F.max("day_max").over(earlier), F.col("prior_max")).alias("seen_max")))
-    marks = marks.select("day", F.date_sub("seen_max", lateness_days).alias("watermark"))
+    marks = (all_days.select("day", F.date_sub(F.max("day_max").over(earlier), lateness_days).alias("watermark"))
+             .join(batch_days.select("day"), "day", "left_semi"))
     reps = first.join(seen, "id", "left_anti").join(marks, "day", "left")
     late = F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))
     added = reps.groupBy(F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
@@ -53,24 +57,22 @@ def weekly_update(accepted: DataFrame, first: DataFrame, seen: DataFrame, prior_
                  .select("week_start", (F.coalesce("n", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("n"),
                          (F.coalesce("n_late", F.lit(0)) + F.coalesce("_l", F.lit(0))).cast("bigint").alias("n_late")))
     new_seen = seen.unionByName(reps.select("id"))
-    new_max = prior.select(F.col("prior_max").alias("max_date")).unionByName(
-        per_day.select(F.col("day_max").alias("max_date"))).agg(F.max("max_date").alias("max_date"))
-    return new_seen, new_max, new_weeks
+    return new_seen, all_days, new_weeks
 
 
 def update_weeks(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, lateness_days: int,
                  bucket_width: int = 100_000) -> None:
-    """Process one micro-batch: update seen ids, the running maximum date and the week counts."""
+    """Process one micro-batch: update seen ids, the per-day maximum dates and the week counts."""
     accepted = typed_incidents(batch).filter(F.col("reject_reason").isNull()).select("id", "date", "loaded_at").persist()
     first = first_versions(accepted).persist()
     seen_ids = BucketedState(spark, out, "seen", SEEN, bucket_width)
     manifest = seen_ids.manifest(batch_id - 1)
     touched = seen_ids.touched(first)
     seen = seen_ids.read(manifest, touched)
-    prior_max = read_previous(spark, out, "max_date", batch_id, MAX_DATE)
+    prior_days = read_previous(spark, out, "day_max", batch_id, DAY_MAX)
     weeks = read_previous(spark, out, "weeks", batch_id, WEEKS)
-    new_seen, new_max, new_weeks = weekly_update(accepted, first, seen, prior_max, weeks, lateness_days)
-    write_version(new_max, out, "max_date", batch_id)
+    new_seen, new_days, new_weeks = weekly_update(accepted, first, seen, prior_days, weeks, lateness_days)
+    write_version(new_days.coalesce(1), out, "day_max", batch_id)
     write_version(new_weeks.coalesce(1), out, "weeks", batch_id)
     seen_ids.write(new_seen, manifest, touched, batch_id)
     first.unpersist()
@@ -81,7 +83,7 @@ def run_weekly_counts(spark: SparkSession, source_folder: str, out: str, latenes
                       pattern: str = "incidents.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available file, resuming from the checkpoint, and return the counts.
 
-    Each file must hold whole delivery days, and files must arrive in day order.
+    Files must arrive in ``loaded_at`` order; a day may span several files.
     """
     query = (incident_stream(spark, source_folder, pattern, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, batch_id: update_weeks(spark, out, df, batch_id, lateness_days))

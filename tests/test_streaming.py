@@ -97,3 +97,16 @@ def test_delivery_days_do_not_depend_on_session_time_zone(spark, odd, scratch):
     assert la_weeks == utc_weeks
     assert la_lag == utc_lag
     assert day == dt.date(2020, 1, 2) and local_day == dt.date(2020, 1, 1)
+
+
+def test_weekly_counts_with_days_split_across_files(spark, odd, scratch):
+    """Files cut by row count in load order, so delivery days span files."""
+    from pyspark.sql import Window
+    raw = read_raw(spark, odd, "incidents")
+    n = raw.count()
+    ranked = raw.withColumn("_k", F.floor((F.row_number().over(Window.orderBy("loaded_at", "id")) - 1) * 12 / n))
+    folder = f"{scratch}/chunks"
+    for k in range(12):
+        ranked.filter(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(f"{folder}/part-{k:03d}")
+    result = weekly.run_weekly_counts(spark, folder, f"{scratch}/w", pattern="*.parquet", max_files_per_trigger=1)
+    assert_same(result, weekly.WEEKLY_COUNTS_LATE_SQL, odd)
