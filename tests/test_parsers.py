@@ -97,3 +97,24 @@ def test_flags_and_first_names(spark, texts):
         t = r["t"]
         assert r["f"] == (t is not None and t.strip(" ").lower() == "true")
         assert r["n"] == (None if t is None else t.split(" ")[0])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 5)), min_size=1, max_size=80))
+def test_latest_version_matches_brute_force(spark, keys):
+    """Generated deliveries: rows equal in (id, load time) are identical copies, and some
+    values are null."""
+    from casefile.sources.incidents import latest_per_id
+
+    def row(i, t):
+        value = None if (i + t) % 4 == 0 else f"v{i}-{t}"
+        return (i, value, (i * 7 + t) % 3, dt.datetime(2020, 1, 1) + dt.timedelta(hours=t))
+
+    rows = [row(i, t) for i, t in keys]
+    df = spark.createDataFrame(rows, "id bigint, value string, n int, loaded_at timestamp")
+    got = {r["id"]: tuple(r) for r in latest_per_id(df.repartition(3)).collect()}
+    expected = {}
+    for r in rows:
+        if r[0] not in expected or r[3] > expected[r[0]][3]:
+            expected[r[0]] = r
+    assert got == expected
