@@ -118,3 +118,12 @@ def test_latest_version_matches_brute_force(spark, keys):
         if r[0] not in expected or r[3] > expected[r[0]][3]:
             expected[r[0]] = r
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(max_size=6)), min_size=1, max_size=120))
+def test_positions_follow_code_points(spark, words):
+    from casefile.operators.ordinal import positions
+    df = spark.createDataFrame([(w,) for w in words], "w string").repartition(4)
+    got = {r["w"]: r["position"] for r in positions(df, "w").collect()}
+    assert got == {w: i for i, w in enumerate(sorted({w for w in words if w is not None}))}
