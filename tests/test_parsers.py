@@ -127,3 +127,19 @@ def test_positions_follow_code_points(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string").repartition(4)
     got = {r["w"]: r["position"] for r in positions(df, "w").collect()}
     assert got == {w: i for i, w in enumerate(sorted({w for w in words if w is not None}))}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]),
+                          st.one_of(st.none(), st.integers(-50, 50).map(float))), min_size=1, max_size=150))
+def test_exact_median_matches_python(spark, pairs):
+    import statistics
+
+    from casefile.operators.ordinal import exact_median_by
+    df = spark.createDataFrame(pairs, "g string, v double").repartition(4)
+    got = {r["g"]: r["median"] for r in exact_median_by(df, "g", "v").collect()}
+    groups = {}
+    for g, v in pairs:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}
