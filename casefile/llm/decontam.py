@@ -6,6 +6,7 @@ text finds all of them. Benchmarks too large for one automaton are searched in b
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
@@ -74,17 +75,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     punctuation don't matter. A null text has no words. An item without an id marks words
     but is not listed. An item shorter than ``width`` must occur whole.
     """
-    body = F.coalesce(F.col(item_text_col), F.lit("")).cast("binary")
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), body.alias("body"))
-    size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    n_blocks = 1 + size // BLOCK_BYTES
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = None
-    for block in range(n_blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(n_blocks)) == block) if n_blocks > 1 else items
-        hits = rows.select("id", F.xxhash64("text").alias("version"), _scan(part, width)(F.col("text")).alias("hit")).select("id", "version", "hit.*")
-        found = hits if found is None else found.union(hits)
-    if n_blocks > 1:
+    scans = [_scan(block, width)(F.col("text")).alias("hit") for block in _blocks(benchmark, item_col, item_text_col)]
+    found = reduce(DataFrame.union, (rows.select("id", F.xxhash64("text").alias("version"), hit).select("id", "version", "hit.*") for hit in scans))
+    if len(scans) > 1:
         merged = lambda c: F.flatten(F.collect_set(c)).alias(c)
         found = found.groupBy("id", "version", "n_words").agg(merged("ranges"), merged("spans"), merged("items"))
     places = F.flatten(F.transform("ranges", lambda r: F.sequence(r["start"], r["end"] - 1)))
@@ -92,6 +86,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                         F.array_sort(F.array_distinct("items")).alias("items"), F.array_sort("spans").alias("spans"))
 
 
+def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> list[DataFrame]:
+    """The benchmark as ``item, body``, in parts of about ``BLOCK_BYTES``."""
+    body = F.coalesce(F.col(item_text_col), F.lit("")).cast("binary")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), body.alias("body"))
+    n = 1 + (items.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // BLOCK_BYTES
+    return [items.where(F.pmod(F.xxhash64("item", "body"), F.lit(n)) == i) for i in range(n)] if n > 1 else [items]
+
+
 def _scan(items: DataFrame, width: int):
     """A column function that scans texts for one block of items, whose size is bounded."""
     sent = items.sparkSession.sparkContext.broadcast([(r.item, bytes(r.body)) for r in items.collect()])
@@ -108,6 +110,6 @@ def _scan(items: DataFrame, width: int):
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                                item_text_col: str = "text", width: int = 10) -> DataFrame:
     """``docs`` without the texts that repeat ``width`` words of a benchmark item."""
-    clean = docs.withColumn("_row", F.monotonically_increasing_id())
-    hits = benchmark_hits(clean, benchmark, "_row", text_col, item_col, item_text_col, width)
-    return clean.join(hits.where("n_hit > 0").select("_row"), "_row", "left_anti").drop("_row")
+    for block in _blocks(benchmark, item_col, item_text_col):
+        docs = docs.where(F.size(_scan(block, width)(F.col(text_col))["ranges"]) == 0)
+    return docs
