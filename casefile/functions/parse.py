@@ -22,6 +22,8 @@ DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
 # A capped census income: digits with optional thousands commas, then '+' or '-'.
 CAPPED_INCOME_PATTERN = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)([+-])$"
 
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
 _INF = float("inf")
 
 
@@ -29,28 +31,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without surrounding white space: spaces, tabs and line ends."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
-    """Trim surrounding spaces; empty text becomes null."""
-    t = F.trim(_col(c))
+    """Trim surrounding white space; empty text becomes null."""
+    t = trimmed(c)
     return F.when(t != "", t)
 
 
 def parse_decimal(c: Column | str) -> Column:
     """A finite double from trimmed text, else null."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     v = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(v) < F.lit(_INF)), v)
 
 
 def parse_whole(c: Column | str, type_: str = "int") -> Column:
     """A whole number (optional sign) from trimmed text, else null; overflow is null."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast(type_))
 
 
 def parse_digits(c: Column | str, type_: str = "bigint") -> Column:
     """A number written with digits only (no sign or separators), else null."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(DIGITS_PATTERN), t.try_cast(type_))
 
 
@@ -60,13 +67,13 @@ def parse_day_month_year(c: Column | str) -> Column:
     The pattern check rejects other layouts such as ``yyyy-MM-dd``; the strict date
     parser rejects impossible days such as ``31/02/16``.
     """
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(t, "d/M/yy"))
 
 
 def parse_flag(c: Column | str) -> Column:
     """True only for the text 'true' in any case; everything else, null included, is false."""
-    return F.coalesce(F.lower(F.trim(_col(c))) == F.lit("true"), F.lit(False))
+    return F.coalesce(F.lower(trimmed(c)) == F.lit("true"), F.lit(False))
 
 
 def first_char_upper(c: Column | str) -> Column:
@@ -87,14 +94,14 @@ def first_name(c: Column | str) -> Column:
 
 def parse_capped_income(c: Column | str) -> Column:
     """For a capped value such as '250,000+' or '2,500-', its number; else null."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     digits = F.regexp_replace(F.regexp_extract(t, CAPPED_INCOME_PATTERN, 1), ",", "")
     return F.when(t.rlike(CAPPED_INCOME_PATTERN), digits.try_cast("double"))
 
 
 def capped_income_side(c: Column | str) -> Column:
     """'above' for a '+' cap, 'below' for a '-' cap, else null."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     sign = F.regexp_extract(t, CAPPED_INCOME_PATTERN, 3)
     return F.when(t.rlike(CAPPED_INCOME_PATTERN), F.when(sign == "+", "above").otherwise("below"))
 

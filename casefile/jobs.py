@@ -30,15 +30,15 @@ def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_raw(spark, folder, table)
 
 
-# Session setting naming a clean incident table already written by ``load_incidents``
-# (its ``table`` folder). When set, analyses read it instead of deduplicating the raw
+# Session setting naming, for one raw folder, the clean incident table already written by
+# ``load_incidents`` (its ``table`` folder): ``casefile.clean.incidents:<raw folder>``. When set, analyses read it instead of deduplicating the raw
 # deliveries again, which saves the per-id shuffle in every query.
 CLEAN_TABLE_KEY = "casefile.clean.incidents"
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
     """The clean incidents: latest accepted version per id."""
-    written = spark.conf.get(CLEAN_TABLE_KEY, None)
+    written = spark.conf.get(f"{CLEAN_TABLE_KEY}:{folder}", None)
     if written:
         return spark.read.parquet(written).select(*CLEAN_COLUMNS)
     return clean_incidents(raw(spark, folder, "incidents"))

@@ -48,12 +48,11 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, top: int, name: st
     sentinel = "\u0000null"
 
     def reduce(counts: pd.Series) -> pd.Series:
-        """Keep at most k counters: subtract the (k+1)-th largest count, drop non-positive."""
+        """Keep the k largest counters, less the (k+1)-th largest count; ties may fall to zero."""
         if len(counts) <= k:
             return counts
         cut = counts.nlargest(k + 1).iloc[-1]
-        kept = counts - cut
-        return kept[kept > 0]
+        return counts.nlargest(k) - cut
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = None
@@ -77,7 +76,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, top: int, name: st
     # The (k+1)-th largest merged counter: a bounded read of k + 1 values.
     largest = [r["_c"] for r in merged.orderBy(F.col("_c").desc()).limit(k + 1).select("_c").collect()]
     cut = largest[k] if len(largest) > k else 0
-    estimated = merged.select(*keys, (F.col("_c") - F.lit(cut)).alias(name)).filter(F.col(name) > 0)
+    estimated = merged.select(*keys, F.greatest(F.col("_c") - F.lit(cut), F.lit(0)).cast("bigint").alias(name))
     # The merged summaries hold at most k rows per partition; they stay cached for the
     # final read, which is this DataFrame's only use.
     return estimated.orderBy(F.col(name).desc(), *[F.col(c).asc_nulls_last() for c in keys]).limit(top)

@@ -111,7 +111,7 @@ def rate_by_state_year(clean: DataFrame, totals: DataFrame) -> DataFrame:
     counts = count_by(years, ["state", "year"])
     joined = counts.join(totals, ["state", "year"])
     return joined.select("state", F.col("year").cast("int"), "n", "population",
-                         (F.col("n") * 1_000_000.0 / F.col("population")).alias("per_million")).orderBy("state", "year")
+                         F.try_divide(F.col("n") * 1_000_000.0, F.col("population")).alias("per_million")).orderBy("state", "year")
 
 
 def state_summary(income: DataFrame, clean: DataFrame, population_2016: DataFrame) -> DataFrame:

@@ -23,18 +23,27 @@ def enrich(incidents: DataFrame, shares: DataFrame, education: DataFrame, povert
     """Join incidents to their place's race shares, high-school rate and poverty rate.
 
     Exact joins on (city, state), inner by default (``how``): an incident without a row
-    in any table drops out, and a place listed twice multiplies its incidents. All three joins share the
-    same keys, so the incidents are partitioned once; adaptive execution broadcasts a
-    census side that turns out small and splits a hot city's partition.
+    in any table drops out, and a place listed twice multiplies its incidents. For inner
+    joins the census tables are joined first and dealt by place, so the incidents meet them
+    in one join, whose hot city adaptive execution can split.
     """
     share_cols = ["share_white", "share_black", "share_native_american", "share_asian", "share_hispanic"]
     base = incidents.select("id", "age", "race", "armed", F.substring_index("name", " ", 1).alias("first_name"), *PLACE)
-    joined = (base.join(shares.select(*PLACE, *share_cols), PLACE, how)
-              .join(education.select(*PLACE, "pct_completed_hs"), PLACE, how)
-              .join(poverty.select(*PLACE, "poverty_rate"), PLACE, how))
+    if how == "inner":
+        figures = (shares.select(*PLACE, *share_cols).join(education.select(*PLACE, "pct_completed_hs"), PLACE)
+                   .join(poverty.select(*PLACE, "poverty_rate"), PLACE).repartition(*PLACE))
+        joined = base.join(figures, PLACE)
+    else:
+        joined = _joined_in_turn(base, shares.select(*PLACE, *share_cols), education, poverty, how)
     return joined.select("id", "age", "race", "armed", "first_name", *share_cols, "pct_completed_hs", "poverty_rate")
 
 
+def _joined_in_turn(base: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame, how: str) -> DataFrame:
+    """Outer joins keep each table's unmatched rows, so the tables join one after another."""
+    return (base.join(shares, PLACE, how).join(education.select(*PLACE, "pct_completed_hs"), PLACE, how)
+            .join(poverty.select(*PLACE, "poverty_rate"), PLACE, how))
+
+
 def enrich_incidents(clean: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame) -> DataFrame:
     """The classifier's incidents (training cohort) with their city census figures."""
     return enrich(training_cohort(clean), shares, education, poverty)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from casefile.functions.parse import DECIMAL_PATTERN
 
 _NUMBER = DECIMAL_PATTERN.strip("^$")
-# A whole data line: a numeric label, then space-separated index:value pairs.
-LINE_PATTERN = rf"^{_NUMBER}( +[0-9]+:{_NUMBER})*$"
+# A whole data line: a numeric label, then space-separated index:value pairs. The group is
+# possessive, so a line may hold any number of pairs without deep recursion.
+LINE_PATTERN = rf"^{_NUMBER}( +[0-9]+:{_NUMBER})*+$"
 _INF = float("inf")
 
 

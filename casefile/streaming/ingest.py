@@ -44,7 +44,7 @@ def merge_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     batch.unpersist()
 
 
-def run_ingest(spark: SparkSession, source_folder: str, out: str, pattern: str = "incidents.parquet",
+def run_ingest(spark: SparkSession, source_folder: str, out: str, pattern: str | None = None,
                max_files_per_trigger: int | None = None, bucket_width: int = 100_000) -> DataFrame:
     """Process every available file, resuming from ``out``'s checkpoint, and return the
     curated table as of the last processed batch."""

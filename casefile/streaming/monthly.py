@@ -48,7 +48,7 @@ def update_months(spark: SparkSession, out: str, batch: DataFrame, batch_id: int
     latest.unpersist()
 
 
-def run_month_counts(spark: SparkSession, source_folder: str, out: str, pattern: str = "incidents.parquet",
+def run_month_counts(spark: SparkSession, source_folder: str, out: str, pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available file, resuming from the checkpoint, and return the counts."""
     query = (incident_stream(spark, source_folder, pattern, max_files_per_trigger).writeStream

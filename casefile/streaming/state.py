@@ -33,13 +33,18 @@ def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
 
 
-def incident_stream(spark: SparkSession, folder: str, pattern: str = "incidents.parquet",
+def incident_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw incident files under ``folder`` (sub-folders included) whose names match
-    ``pattern``, as a stream read with the explicit raw schema. Files are taken oldest
+    """The raw incidents of ``folder`` as a stream read with the explicit raw schema.
+
+    By default the stream reads the incident table, a file or a folder of part files. With
+    ``pattern`` it reads all files below ``folder`` whose names match. Files are taken oldest
     first, at most ``max_files_per_trigger`` per micro-batch."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS["incidents"]).option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(RAW_SCHEMAS["incidents"]).option("recursiveFileLookup", "true")
+    if pattern is None:
+        folder = f"{folder}/incident[s].parquet"  # as a glob, the path may name a single file
+    else:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -80,7 +80,7 @@ def update_weeks(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
 
 
 def run_weekly_counts(spark: SparkSession, source_folder: str, out: str, lateness_days: int = 30,
-                      pattern: str = "incidents.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                      pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available file, resuming from the checkpoint, and return the counts.
 
     Files must arrive in ``loaded_at`` order; a day may span several files.

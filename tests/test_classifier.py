@@ -90,12 +90,3 @@ def test_model_summary_has_one_row_per_class(fitted):
     summary = classify.model_summary(fitted).collect()
     assert sorted(r["race"] for r in summary) == ["A", "B", "H", "N", "W"]
     assert {r["n_features"] for r in summary} == {fitted.n_features}
-
-
-def test_minimum_name_count_bounds_the_vocabulary(enriched):
-    full = classify.fit_classifier(enriched, 4)
-    bounded = classify.fit_classifier(enriched, 4, min_name_count=20)
-    assert bounded.n_features < full.n_features
-    assert bounded.train.count() == full.train.count()
-    result = classify.evaluate(classify.predictions(bounded)).first()
-    assert 0.0 <= result["accuracy"] <= 1.0

@@ -69,11 +69,11 @@ def test_analyses_can_read_a_written_clean_table(spark, odd):
     written = jobs.load_incidents(spark, odd)
     path = written.inputFiles()[0].rsplit("/", 1)[0]
     expected = [tuple(r) for r in jobs.count_by_state(spark, odd).collect()]
-    spark.conf.set(jobs.CLEAN_TABLE_KEY, path)
+    spark.conf.set(f"{jobs.CLEAN_TABLE_KEY}:{odd}", path)
     try:
         got = [tuple(r) for r in jobs.count_by_state(spark, odd).collect()]
         plan = jobs.count_by_state(spark, odd)._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset(jobs.CLEAN_TABLE_KEY)
+        spark.conf.unset(f"{jobs.CLEAN_TABLE_KEY}:{odd}")
     assert got == expected
     assert "max_by" not in plan
