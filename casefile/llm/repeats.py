@@ -52,7 +52,7 @@ def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20) -> DataFrame:
     """Spans of words covered by windows that also start earlier in the corpus.
 
-    Returns ``id, start, end, source_id, source_start``: word positions, end exclusive, and the first
+    Returns ``id, start, end, source_id, source_start``: word positions, end exclusive, and an earlier
     place of the same words, in a text with a smaller id or earlier in the same text.
     Ids are whole numbers; rows without one are left out. Null texts have no words.
     """
@@ -70,26 +70,43 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for id_, body, marks in zip(*(c.to_pylist() for c in batch.columns)):
                 words = word_hashes(body)
-                at = np.flatnonzero(np.isin(anchors(words, width)[1], marks))
-                x, y = (sequence_hashes(words, width, f)[at].view(np.int64) for f in FACTORS)
-                yield _columns(x=x, y=y, id=np.full(len(at), id_), at=at.astype(np.int32))
-
-    found = rows.mapInArrow(anchored, "anchor bigint, id bigint, at int")
+                short, places = anchors(words, width)
+                hashes = sequence_hashes(words, width, FACTORS[1]).view(np.int64)
+                cuts = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1, [len(places)]])
+                marked = np.isin(places[cuts[:-1]], marks)
+                runs = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(hashes)).filter(pa.array(marked))
+                at = cuts[:-1][marked]
+                yield _columns(anchor=short[places[at]].view(np.int64), id=np.full(len(at), id_), at=at.astype(np.int32), edges=runs)
+
+    found = stored(rows.mapInArrow(anchored, "anchor bigint, id bigint, at int"), "anchors")
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     marks = found.join(twice, "anchor").groupBy("id").agg(F.collect_list("at").alias("marks"))
-    windows = stored(rows.join(marks, "id").select("id", "body", "marks").mapInArrow(edges, "x bigint, y bigint, id bigint, at int"), "repeated-windows")
-    first = windows.groupBy("x", "y").agg(F.min(F.struct("id", "at")).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(first, ["x", "y"]).where("source.id != id or source.at != at")
+    runs = rows.join(marks, "id").select("id", "body", "marks").mapInArrow(edges, "anchor bigint, id bigint, at int, edges array<bigint>")
+    runs = stored(runs.withColumn("run", F.xxhash64("edges")), "repeated-windows")
+
+    # Equal runs of edges repeat the first of them whole. Different runs with one anchor can
+    # still share edges, which their first places show.
+    first = runs.groupBy("anchor", "run").agg(F.min(F.struct("id", "at", "edges")).alias("source"), F.count("*").alias("n"))
+    whole = (runs.select("anchor", "run", "id", "at", F.size("edges").alias("n"))
+             .join(first.where("n > 1").select("anchor", "run", F.col("source.id").alias("source_id"), F.col("source.at").alias("source_at")), ["anchor", "run"]))
+    branching = first.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").drop("runs")
+    single = (first.join(branching, "anchor").select("anchor", "source.id", "source.at", F.posexplode("source.edges").alias("i", "edge"))
+              .select("anchor", "edge", "id", (F.col("at") + F.col("i")).alias("at"), F.lit(1).alias("n")))
+    places = single.groupBy("anchor", "edge").agg(F.min(F.struct("id", "at")).alias("source"), F.count("*").alias("times")).where("times > 1")
+    parts = single.join(places.select("anchor", "edge", F.col("source.id").alias("source_id"), F.col("source.at").alias("source_at")), ["anchor", "edge"])
+    later = whole.drop("anchor", "run").union(parts.drop("anchor", "edge")).where("source_id != id or source_at != at")
+
     # Along a path, position and first place ascend together; a gap starts a new path.
-    path = Window.partitionBy("id", "source.id", F.col("at") - F.col("source.at")).orderBy("at")
-    paths = later.withColumn("run", F.col("at") - F.row_number().over(path))
-    return (paths.groupBy("id", F.col("source.id").alias("source_id"), (F.col("at") - F.col("source.at")).alias("shift"), "run")
-            .agg(F.min("at").alias("start"), (F.max("at") + width).alias("end"))
+    path = Window.partitionBy("id", "source_id", "shift").orderBy("at")
+    later = later.withColumn("shift", F.col("at") - F.col("source_at"))
+    later = later.withColumn("new", F.coalesce(F.col("at") > F.lag(F.col("at") + F.col("n")).over(path), F.lit(True)).cast("int"))
+    paths = later.withColumn("path", F.sum("new").over(path)).groupBy("id", "source_id", "shift", "path")
+    return (paths.agg(F.min("at").alias("start"), (F.max(F.col("at") + F.col("n")) + width - 1).alias("end"))
             .select("id", "start", "end", "source_id", (F.col("start") - F.col("shift")).alias("source_start")))
 
 
 def _columns(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20) -> DataFrame:
