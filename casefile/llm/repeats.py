@@ -79,7 +79,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield _columns(anchor=short[places[at]].view(np.int64), id=np.full(len(at), id_), at=at.astype(np.int32), edges=runs)
 
     found = stored(rows.mapInArrow(anchored, "anchor bigint, id bigint, at int"), "anchors")
-    twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written, so that the join with a very common anchor can be split.
+    twice = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     marks = found.join(twice, "anchor").groupBy("id").agg(F.collect_list("at").alias("marks"))
     runs = rows.join(marks, "id").select("id", "body", "marks").mapInArrow(edges, "anchor bigint, id bigint, at int, edges array<bigint>")
     runs = stored(runs.withColumn("run", F.xxhash64("edges")), "repeated-windows")
