@@ -1,19 +1,19 @@
 """Day-by-day upserts of delivered incident batches into a curated table keyed by id.
 
-Deliveries form one batch per UTC day of ``loaded_at``. A run applies every pending day
-(those not yet in the ledger, up to an optional last day) in one Spark job:
+Deliveries form one batch per UTC day of ``loaded_at``. The ledger holds the row count and a
+checksum of every applied batch. A batch that it doesn't hold is pending: a new day, or an
+applied day that has more rows now. Pending days are applied in order, some at a time:
 
-1. rows of the pending days are validated as the batch loader does;
-2. rejected rows go to a quarantine table partitioned by day (a replay overwrites the
-   same partitions);
+1. their rows are validated as the batch loader does;
+2. rejected rows that no earlier run has quarantined go to the quarantine of this run;
 3. accepted rows are merged by id with the curated rows of the id-range buckets they
    fall in, keeping the row with the latest ``loaded_at``; only those buckets are
    rewritten, under the run's number, and a manifest names each bucket's current run;
-4. the applied days are appended to the ledger, which is the commit point.
+4. the applied batches are appended to the ledger, which is the commit point.
 
 The merge keeps the latest ``loaded_at`` per id: associative, commutative and idempotent.
 Applying the days one at a time, all at once, twice, or out of order gives the same
-table, and a run stopped before step 4 is redone in full by the next run.
+table. A run stopped halfway resumes after its last commit.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from casefile.streaming.ingest import curated_schema
 from casefile.streaming.state import BucketedState
 
 LEDGER = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_rows", T.LongType()),
-                       T.StructField("n_accepted", T.LongType()), T.StructField("version", T.LongType())])
+                       T.StructField("n_accepted", T.LongType()), T.StructField("checksum", T.StringType()),
+                       T.StructField("version", T.LongType())])
 
 
 def _ledger(spark: SparkSession, out: str) -> DataFrame:
@@ -58,35 +59,58 @@ def curated_table(spark: SparkSession, out: str, bucket_width: int = 100_000) ->
     return state.read(state.manifest(version if version is not None else -1))
 
 
+def _pending_days(deliveries: DataFrame, ledger: DataFrame) -> list[dict]:
+    """Row count and checksum of each delivered day that the ledger lacks (at most one row per day)."""
+    columns = [c for c in deliveries.columns if c != "day"]
+    delivered = deliveries.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.xxhash64(*columns).cast("decimal(20)")).cast("string").alias("checksum"))
+    known = ledger.select(F.col("day").alias("_day"), F.col("n_rows").alias("_n"), F.col("checksum").alias("_sum"))
+    same = F.col("day").eqNullSafe(F.col("_day")) & (F.col("n_rows") == F.col("_n")) & (F.col("checksum") == F.col("_sum"))
+    return [r.asDict() for r in delivered.join(known, same, "left_anti").orderBy("day").collect()]
+
+
+def _quarantine(spark: SparkSession, rejected: DataFrame, out: str, previous: int | None, run: int) -> None:
+    """Write the rejected rows, with their day, that committed runs haven't written; a repeated run replaces its own."""
+    if previous is not None:
+        schema = T.StructType([*rejected.schema.fields, T.StructField("run", T.LongType())])
+        written = spark.read.schema(schema).parquet(f"{out}/quarantine").filter(F.col("run") <= previous)
+        rejected = rejected.exceptAll(written.select(*rejected.columns))
+    rejected.sortWithinPartitions("day").write.mode("overwrite").parquet(f"{out}/quarantine/run={run}")
+
+
 def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_day: str | None = None,
-                  bucket_width: int = 100_000) -> DataFrame:
-    """Apply every pending delivery day (up to ``through_day``) and return the curated table."""
+                  bucket_width: int = 100_000, days_per_commit: int = 1000) -> DataFrame:
+    """Apply every pending delivery day (up to ``through_day``) and return the curated table.
+
+    The ledger is written after each ``days_per_commit`` days."""
     days = deliveries.withColumn("day", utc_day("loaded_at"))
-    ledger = _ledger(spark, out)
-    pending = days.join(ledger.select("day"), "day", "left_anti")
     if through_day is not None:
-        pending = pending.filter(F.col("day") <= F.lit(through_day).cast("date"))
-    pending = pending.persist()
-    typed = typed_incidents(pending.drop("day")).withColumn("day", utc_day("loaded_at"))
-    stats = typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
-                                     F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"))
-    if stats.limit(1).count() == 0:
-        pending.unpersist()
-        return curated_table(spark, out, bucket_width)
+        days = days.filter(F.col("day") <= F.lit(through_day).cast("date"))
+    pending = _pending_days(days, _ledger(spark, out))
+    for at in range(0, len(pending), days_per_commit):
+        _apply_days(spark, days, pending[at:at + days_per_commit], out, bucket_width)
+    return curated_table(spark, out, bucket_width)
+
+
+def _apply_days(spark: SparkSession, deliveries: DataFrame, days: list[dict], out: str, bucket_width: int) -> None:
+    """Merge the rows of ``days`` into the curated table and commit them."""
     previous = current_version(spark, out)
     run = previous + 1 if previous is not None else 1
-    (rejected_incidents(pending.drop("day")).withColumn("day", utc_day("loaded_at"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .parquet(f"{out}/quarantine"))
+    wanted = spark.createDataFrame([(d["day"], d["checksum"]) for d in days], "_day date, checksum string")
+    rows = deliveries.join(wanted, F.col("day").eqNullSafe(F.col("_day")), "left_semi").drop("day").persist()
+    typed = typed_incidents(rows).withColumn("day", utc_day("loaded_at"))
+    _quarantine(spark, rejected_incidents(rows).withColumn("day", utc_day("loaded_at")), out, previous, run)
     accepted = typed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
     state = _state(spark, out, bucket_width)
     manifest = state.manifest(previous if previous is not None else -1)
     touched = state.touched(accepted)
     state.write(latest_per_id(state.read(manifest, touched).unionByName(accepted)), manifest, touched, run)
-    stats.select("day", F.col("n_rows").cast("bigint"), F.col("n_accepted").cast("bigint"),
-                 F.lit(run).cast("bigint").alias("version")).write.mode("append").parquet(f"{out}/ledger")
-    pending.unpersist()
-    return curated_table(spark, out, bucket_width)
+    stats = typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
+                                     F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"))
+    (stats.join(wanted, F.col("day").eqNullSafe(F.col("_day")))
+     .select("day", "n_rows", "n_accepted", "checksum", F.lit(run).cast("bigint").alias("version"))
+     .write.mode("append").parquet(f"{out}/ledger"))
+    rows.unpersist()
 
 
 # After the last batch the curated table equals the clean incidents; this DuckDB SQL

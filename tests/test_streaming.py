@@ -82,6 +82,37 @@ def test_upsert_restart_replay_and_order(spark, odd, scratch):
     assert sorted(tuple(r) for r in reversed_order.collect()) == sorted(tuple(r) for r in final.collect())
 
 
+def test_upsert_takes_later_rows_of_an_applied_day(spark, odd, scratch):
+    raw = read_raw(spark, odd, "incidents")
+    half = raw.filter(F.crc32(F.col("id").cast("string")) % 2 == 0)
+    rejects = lambda out: spark.read.parquet(f"{out}/quarantine").count()
+    at_once, in_parts = f"{scratch}/upsert_at_once", f"{scratch}/upsert_in_parts"
+    upsert.apply_batches(spark, raw, at_once)
+    upsert.apply_batches(spark, half, in_parts)
+    assert 0 < rejects(in_parts) < rejects(at_once)
+    for _ in range(2):  # the second time is a replay
+        assert_same(upsert.apply_batches(spark, raw, in_parts), upsert.UPSERTED_INCIDENTS_SQL, odd)
+        assert rejects(in_parts) == rejects(at_once)
+
+
+def test_upsert_resumes_after_its_last_commit(spark, odd, scratch, monkeypatch):
+    raw, out = read_raw(spark, odd, "incidents"), f"{scratch}/upsert_stopped"
+    n_days = raw.select(F.to_date("loaded_at")).distinct().count()
+    apply, groups = upsert._apply_days, []
+
+    def stop_in_second_group(spark, deliveries, days, *rest):
+        groups.append(len(days))
+        if len(groups) == 2:
+            raise RuntimeError("stopped")
+        apply(spark, deliveries, days, *rest)
+
+    monkeypatch.setattr(upsert, "_apply_days", stop_in_second_group)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert.apply_batches(spark, raw, out, days_per_commit=n_days // 2 + 1)
+    assert_same(upsert.apply_batches(spark, raw, out), upsert.UPSERTED_INCIDENTS_SQL, odd)
+    assert groups[0] + sum(groups[2:]) == n_days
+
+
 def test_delivery_days_do_not_depend_on_session_time_zone(spark, odd, scratch):
     utc_weeks = sorted(tuple(r) for r in weekly.run_weekly_counts(spark, odd, f"{scratch}/utc").collect())
     utc_lag = sorted(tuple(r) for r in jobs.delivery_lag_by_year(spark, odd).collect())
