@@ -92,6 +92,13 @@ def _load_and_write(spark: SparkSession, job: str, accepted: DataFrame, rejected
     return spark.read.parquet(f"{out}/table")
 
 
+def written_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched incidents, written once for jobs that pass over them several times."""
+    out = job_folder(spark, "enriched_incidents", fresh=True)
+    write_table(enriched(spark, folder), f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
 def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Validate raw incidents, write the clean table (latest valid version per id) and a
     quarantine of rejected rows; return the written table."""
@@ -491,7 +498,7 @@ def name_vocabulary(spark, folder):
 
 def assemble_features(spark, folder):
     """Each enriched incident's eight numbers and its weapon and first-name slots in the feature vector."""
-    return classify.assemble_features(enriched(spark, folder))
+    return classify.assemble_features(written_enriched(spark, folder))
 
 
 def train_test_split(spark, folder):
@@ -501,7 +508,7 @@ def train_test_split(spark, folder):
 
 def write_libsvm(spark, folder):
     """Encode the enriched rows as LIBSVM lines and write them as a text folder."""
-    labelled = enriched(spark, folder).withColumn("label", classify.race_label("race"))
+    labelled = written_enriched(spark, folder).withColumn("label", classify.race_label("race"))
     lines = classify.libsvm_lines(labelled)
     out = job_folder(spark, "write_libsvm", fresh=True)
     write_table(lines, f"{out}/lines")
@@ -511,22 +518,22 @@ def write_libsvm(spark, folder):
 
 def train_classifier(spark, folder):
     """Fit the one-vs-rest race classifier on the training side; one summary row per class."""
-    return classify.model_summary(classify.fit_classifier(enriched(spark, folder), 4))
+    return classify.model_summary(classify.fit_classifier(written_enriched(spark, folder), 4))
 
 
 def predict(spark, folder):
     """Predicted and true labels of the test-side incidents."""
-    return classify.predictions(classify.fit_classifier(enriched(spark, folder), 4))
+    return classify.predictions(classify.fit_classifier(written_enriched(spark, folder), 4))
 
 
 def evaluate_classifier(spark, folder):
     """Test-side accuracy and error of the classifier."""
-    return classify.evaluate(classify.predictions(classify.fit_classifier(enriched(spark, folder), 4)))
+    return classify.evaluate(classify.predictions(classify.fit_classifier(written_enriched(spark, folder), 4)))
 
 
 def confusion_matrix(spark, folder):
     """Test incidents counted by true and predicted label."""
-    return classify.confusion_matrix(classify.predictions(classify.fit_classifier(enriched(spark, folder), 4)))
+    return classify.confusion_matrix(classify.predictions(classify.fit_classifier(written_enriched(spark, folder), 4)))
 
 
 def compare_feature_sets(spark, folder):
@@ -536,14 +543,14 @@ def compare_feature_sets(spark, folder):
 
 def race_classification_job(spark, folder):
     """Load the four inputs, enrich, fit on the training side, report hold-out accuracy."""
-    return classify.run_summary(classify.fit_classifier(enriched(spark, folder), 4))
+    return classify.run_summary(classify.fit_classifier(written_enriched(spark, folder), 4))
 
 
 def impute_missing_race(spark, folder):
     """Predict race for clean incidents lacking it and write the predictions to their
     own table; the clean incidents are left as they are."""
     c = clean(spark, folder)
-    fitted = classify.fit_classifier(enriched(spark, folder), 4)
+    fitted = classify.fit_classifier(written_enriched(spark, folder), 4)
     unknown_cohort = c.filter(F.col("race").isNull() & (F.col("age") > 0) & F.col("armed").isNotNull())
     unknown = quality.enrich(unknown_cohort, census(spark, folder, "city_race_share"),
                              census(spark, folder, "city_education"), census(spark, folder, "city_poverty"))

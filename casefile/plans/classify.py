@@ -156,11 +156,12 @@ def labelled_rows(enriched: DataFrame) -> DataFrame:
 def fit_classifier(enriched: DataFrame, version: int = 4, rows: DataFrame | None = None) -> FittedClassifier:
     """Fit the pipeline of one feature version on the training side.
 
-    ``rows`` are already labelled and sided rows to reuse across fits; by default the
-    enriched rows are labelled and persisted (memory, then disk) for the fit's passes.
+    ``rows`` are already labelled and sided rows to reuse across fits. Pass a written or
+    cached ``enriched``: the fit, the vocabularies and the test side each read it. Spark ML
+    caches the features for the passes of a fit and releases them after it.
     """
     if rows is None:
-        rows = labelled_rows(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = labelled_rows(enriched)
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     model = build_pipeline(FEATURE_VERSIONS[version], version in ONE_HOT_VERSIONS).fit(train)
