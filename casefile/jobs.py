@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefile.plans import census as census_plans
-from casefile.plans import classify, cohorts, counts, quality
+from casefile.plans import classify, cohorts, counts, quality, race_rates
 from casefile.session import job_folder
 from casefile.sources import census as census_sources
 from casefile.sources import libsvm as libsvm_sources
 from casefile.sources.audit import ingest_audit as audit_of
 from casefile.sources.incidents import CLEAN_COLUMNS, clean_incidents, rejected_incidents
+from casefile.sources.incidents import incident_history as history_of
 from casefile.sources.raw import read_raw
 from casefile.sources.sinks import read_csv, write_csv, write_table
 
@@ -70,6 +71,11 @@ def population_2016(spark: SparkSession, folder: str) -> DataFrame:
     return population_for(spark, folder, 2016)
 
 
+def race_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly state populations by race after validation."""
+    return census_sources.load_state_race_population(raw(spark, folder, "state_race_population"))
+
+
 def unemployment(spark: SparkSession, folder: str) -> DataFrame:
     """State unemployment rates with their state codes."""
     return census_sources.load_state_unemployment(raw(spark, folder, "state_unemployment"), state_codes(spark, folder))
@@ -140,6 +146,20 @@ def load_state_population(spark: SparkSession, folder: str) -> DataFrame:
                            census_sources.population_rejects(r))
 
 
+def load_state_race_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the populations by race, write one count per year, state and race, and a quarantine."""
+    r = raw(spark, folder, "state_race_population")
+    return _load_and_write(spark, "load_state_race_population", census_sources.load_state_race_population(r),
+                           census_sources.race_population_rejects(r))
+
+
+def incident_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every accepted version of each incident with the time it was current, and return that table."""
+    out = job_folder(spark, "incident_history", fresh=True)
+    write_table(history_of(raw(spark, folder, "incidents")), f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
 def load_state_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The state name lookup without its header line and rows lacking a code."""
     return state_codes(spark, folder)
@@ -318,6 +338,11 @@ def unjust_kills_by_race(spark, folder):
     return cohorts.unjust_kills_by_race(clean(spark, folder))
 
 
+def unjust_kills_by_state_and_race(spark, folder):
+    """The races that each state's unjust killings hit, states with most of them first."""
+    return cohorts.unjust_kills_by_state_and_race(clean(spark, folder))
+
+
 def top_states_unjust_kills(spark, folder):
     """The ten states with most incidents of unarmed, non-attacking, non-fleeing people."""
     return cohorts.top_states_unjust_kills(clean(spark, folder))
@@ -396,6 +421,30 @@ def rate_by_race(spark, folder):
     return census_plans.rate_by_race(clean(spark, folder))
 
 
+def rate_by_race_year(spark, folder):
+    """Incidents per million of each major race and year."""
+    return race_rates.rate_by_race_year(clean(spark, folder), race_population(spark, folder))
+
+
+def rate_by_state_race(spark, folder):
+    """Incidents per million of each state's major races, by their population of 2016."""
+    return race_rates.rate_by_state_race(clean(spark, folder), race_population(spark, folder))
+
+
+def race_disparity_job(spark, folder):
+    """Incidents per race, all and unjust ones, against those its share of the population suggests."""
+    return race_rates.race_disparity(clean(spark, folder), race_population(spark, folder))
+
+
+def state_indicator_correlations(spark, folder):
+    """How strongly income, schooling, poverty, unemployment, mental illness and killings go together across states."""
+    illness = unemployment_vs_mental_illness(spark, folder)
+    return census_plans.state_indicator_correlations({
+        "mean_income": mean_income_by_state(spark, folder), "mean_pct_completed_hs": mean_education_by_state(spark, folder),
+        "mean_poverty_rate": mean_poverty_by_state(spark, folder), "pct_mental": illness, "unemployment_rate": illness,
+        "per_million": rate_by_state(spark, folder)})
+
+
 def rate_by_state_year(spark, folder):
     """Incidents per million residents for each state and year."""
     return census_plans.rate_by_state_year(clean(spark, folder), census_sources.state_totals(population(spark, folder)))
@@ -439,6 +488,12 @@ def enrich_incidents(spark, folder):
     return enriched(spark, folder)
 
 
+def match_incident_places(spark, folder):
+    """Every incident with its place's census figures, by exact or else by plain place name."""
+    tables = ["city_income", "city_poverty", "city_education", "city_race_share"]
+    return quality.match_incident_places(clean(spark, folder), {t: census(spark, folder, t) for t in tables})
+
+
 def unmatched_incident_cities(spark, folder):
     """Incident places missing from the enrichment tables, and the incidents each loses."""
     return quality.unmatched_incident_cities(clean(spark, folder), census(spark, folder, "city_race_share"),
@@ -546,6 +601,15 @@ def race_classification_job(spark, folder):
     return classify.run_summary(classify.fit_classifier(written_enriched(spark, folder), 4))
 
 
+def income_feature_gain(spark, folder):
+    """What the place's median household income adds to the race classifier."""
+    tables = [census(spark, folder, t) for t in ("city_race_share", "city_education", "city_poverty")]
+    rows = quality.enrich(counts.training_cohort(clean(spark, folder)), *tables, income=census(spark, folder, "city_income"))
+    out = job_folder(spark, "income_feature_gain", fresh=True)
+    write_table(rows, f"{out}/table")
+    return classify.income_feature_gain(spark.read.parquet(f"{out}/table"))
+
+
 def impute_missing_race(spark, folder):
     """Predict race for clean incidents lacking it and write the predictions to their
     own table; the clean incidents are left as they are."""

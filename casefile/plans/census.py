@@ -7,6 +7,9 @@ over aggregated rows, one per state on each side.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,6 +148,25 @@ def unemployment_vs_mental_illness(unemployment: DataFrame, clean: DataFrame) ->
                          (F.col("n_mental") * 100.0 / F.col("n")).alias("pct_mental")).orderBy("state")
 
 
+def state_indicator_correlations(indicators: dict[str, DataFrame]) -> DataFrame:
+    """Pearson's correlation of each pair of state indicators, over the states that have both.
+
+    ``indicators`` maps each indicator's column name to a result with one row per state.
+    """
+    names = sorted(indicators)
+    first, *others = (df.select("state", F.col(name).cast("double").alias(name)) for name, df in indicators.items())
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
+    states = rows.filter(F.col("state").isNotNull()).groupBy("state").agg(*[F.avg(n).alias(n) for n in names])
+    pairs = []
+    for a, b in combinations(names, 2):
+        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
+        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y)))
+        pairs.append(F.struct(F.lit(a).alias("indicator_a"), F.lit(b).alias("indicator_b"), F.count(x).alias("n_states"),
+                              F.when(varied, r).alias("correlation")))
+    return states.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+
 def national_facts(income: DataFrame, poverty: DataFrame, education: DataFrame, shares: DataFrame,
                    unemployment: DataFrame, clean: DataFrame) -> DataFrame:
     """One row of national figures; each part is a global aggregate over one table."""
@@ -230,6 +252,18 @@ UNEMPLOYMENT_VS_MENTAL_ILLNESS_SQL = _with_both("""
                 FROM clean_incidents WHERE state IS NOT NULL GROUP BY state)
 SELECT p.state, u.unemployment_rate, n, n_mental, n_mental * 100.0::DOUBLE / n AS pct_mental
 FROM per_state p JOIN loaded_unemployment u ON u.code = p.state WHERE u.unemployment_rate IS NOT NULL""")
+_INDICATORS = ["mean_income", "mean_pct_completed_hs", "mean_poverty_rate", "pct_mental", "per_million", "unemployment_rate"]
+STATE_INDICATOR_CORRELATIONS_SQL = _with_both(f""", {_STATE_MEANS}, {_RATES},
+inc AS (SELECT state, avg(median_income) AS mean_income FROM loaded_income GROUP BY state),
+mental AS (SELECT c.state, avg(signs_of_mental_illness::INTEGER) * 100 AS pct_mental, any_value(u.unemployment_rate) AS unemployment_rate
+           FROM clean_incidents c JOIN loaded_unemployment u ON u.code = c.state WHERE u.unemployment_rate IS NOT NULL GROUP BY c.state),
+figures AS (SELECT * FROM inc FULL JOIN edu USING (state) FULL JOIN pov USING (state) FULL JOIN rates USING (state) FULL JOIN mental USING (state)),
+long AS (UNPIVOT (SELECT state, {", ".join(_INDICATORS)} FROM figures WHERE state IS NOT NULL) ON {", ".join(_INDICATORS)} INTO NAME indicator VALUE v),
+names AS (SELECT unnest({_INDICATORS}) AS indicator)
+SELECT a.indicator AS indicator_a, b.indicator AS indicator_b, count(y.v) AS n_states,
+       CASE WHEN min(x.v) FILTER (y.v IS NOT NULL) < max(x.v) FILTER (y.v IS NOT NULL) AND min(y.v) < max(y.v) THEN corr(y.v, x.v) END AS correlation
+FROM names a JOIN names b ON a.indicator < b.indicator LEFT JOIN long x ON x.indicator = a.indicator
+LEFT JOIN long y ON y.indicator = b.indicator AND y.state = x.state GROUP BY a.indicator, b.indicator""")
 NATIONAL_FACTS_SQL = _with_both("""
 SELECT (SELECT avg(median_income) FROM loaded_income) AS mean_income,
        (SELECT avg(poverty_rate) FROM loaded_poverty) AS mean_poverty_rate,

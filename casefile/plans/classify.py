@@ -223,6 +223,24 @@ def compare_feature_sets(enriched: DataFrame) -> DataFrame:
     return spark.createDataFrame(results, "version int, n_features int, n_train bigint, n_test bigint, accuracy double")
 
 
+def income_feature_gain(enriched: DataFrame) -> DataFrame:
+    """Accuracy without and with the place's median income, on the same rows and split.
+
+    Pass written rows that have ``median_income``: each fit reads them several times.
+    """
+    rows = labelled_rows(enriched)
+    train, test = rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "test")
+    n_train, n_test = train.count(), test.count()
+    results = []
+    for more in ([], ["median_income"]):
+        accuracy = None
+        if n_train and n_test:
+            model = build_pipeline(NUMERIC_FEATURES + more, one_hot=True).fit(train)
+            accuracy = evaluate(model.transform(test)).first()["accuracy"]
+        results.append((bool(more), n_train, n_test, accuracy))
+    return enriched.sparkSession.createDataFrame(results, "with_income boolean, n_train bigint, n_test bigint, accuracy double")
+
+
 def impute_race(fitted: FittedClassifier, unknown: DataFrame) -> DataFrame:
     """Predicted race codes for enriched rows whose race is missing."""
     scored = fitted.model.transform(unknown.withColumn("label", F.lit(None).cast("double")))

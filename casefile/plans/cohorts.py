@@ -6,7 +6,7 @@ value first and divide by a window sum over the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casefile.operators.aggregate import count_by, key_order, pct, ranked, share_within, top_k
@@ -90,6 +90,15 @@ def unjust_kills_by_race(clean: DataFrame) -> DataFrame:
                               "pct_of_cohort").orderBy(*key_order("race"))
 
 
+def unjust_kills_by_state_and_race(clean: DataFrame) -> DataFrame:
+    """Which races the unjust killings of each state hit, states with most of them first."""
+    groups = clean.groupBy("state", "race").agg(F.count_if(unjust()).alias("n_cohort"), F.count(F.lit(1)).alias("n_total"))
+    in_state = groups.withColumn("n_state_cohort", F.sum("n_cohort").over(Window.partitionBy("state")))
+    rows = in_state.filter(F.col("n_cohort") > 0)
+    return rows.withColumn("pct_of_state_cohort", pct(F.col("n_cohort"), F.col("n_state_cohort"))).orderBy(
+        F.col("n_state_cohort").desc(), *key_order("state"), F.col("n_cohort").desc(), *key_order("race"))
+
+
 def top_states_unjust_kills(clean: DataFrame, k: int = 10) -> DataFrame:
     """The k states with most unarmed, non-attacking, non-fleeing incidents."""
     per_state = clean.filter(F.col("state").isNotNull()).groupBy("state").agg(
@@ -130,7 +139,7 @@ def threat_level_cohorts(clean: DataFrame) -> DataFrame:
 
 # DuckDB SQL stating each result above from the raw tables.
 _UNARMED = "coalesce(armed = 'unarmed' AND flee = 'not fleeing', false)"
-_UNJUST = f"({_UNARMED} AND coalesce(threat_level <> 'attack', true))"
+UNJUST_SQL = f"({_UNARMED} AND coalesce(threat_level <> 'attack', true))"
 _SUSPICIOUS = "(NOT body_camera AND coalesce(armed = 'unarmed', false) AND coalesce(threat_level <> 'attack', true))"
 
 GENDER_COHORT_SHARE_SQL = with_clean_incidents("""
@@ -156,12 +165,18 @@ SELECT dimension, value, n, n * 100.0::DOUBLE / sum(n) OVER (PARTITION BY dimens
 UNJUST_KILLS_BY_RACE_SQL = with_clean_incidents(f"""
 SELECT race, n_total, n_cohort, n_cohort * 100.0::DOUBLE / n_total AS pct_of_race,
        CASE WHEN sum(n_cohort) OVER () > 0 THEN n_cohort * 100.0::DOUBLE / sum(n_cohort) OVER () END AS pct_of_cohort
-FROM (SELECT race, count(*) AS n_total, count(*) FILTER (WHERE {_UNJUST}) AS n_cohort FROM clean_incidents GROUP BY race)""")
+FROM (SELECT race, count(*) AS n_total, count(*) FILTER (WHERE {UNJUST_SQL}) AS n_cohort FROM clean_incidents GROUP BY race)""")
 TOP_STATES_UNJUST_KILLS_SQL = with_clean_incidents(f"""
 SELECT CAST(row_number() OVER (ORDER BY n_cohort DESC, state) AS INTEGER) AS rank, state, n_cohort, n_total FROM (
-  SELECT state, count(*) FILTER (WHERE {_UNJUST}) AS n_cohort, count(*) AS n_total FROM clean_incidents
+  SELECT state, count(*) FILTER (WHERE {UNJUST_SQL}) AS n_cohort, count(*) AS n_total FROM clean_incidents
   WHERE state IS NOT NULL GROUP BY state)
 WHERE n_cohort > 0 QUALIFY rank <= 10""")
+UNJUST_KILLS_BY_STATE_AND_RACE_SQL = with_clean_incidents(f"""
+SELECT *, n_cohort * 100.0::DOUBLE / n_state_cohort AS pct_of_state_cohort FROM (
+  SELECT state, race, count(*) FILTER (WHERE {UNJUST_SQL}) AS n_cohort, count(*) AS n_total,
+         CAST(sum(count(*) FILTER (WHERE {UNJUST_SQL})) OVER (PARTITION BY state) AS BIGINT) AS n_state_cohort
+  FROM clean_incidents GROUP BY state, race)
+WHERE n_cohort > 0""")
 SUSPICIOUS_CASES_BY_RACE_SQL = with_clean_incidents(f"""
 SELECT race, count(*) AS n, count(*) * 100.0::DOUBLE / sum(count(*)) OVER () AS pct FROM clean_incidents
 WHERE {_SUSPICIOUS} GROUP BY race""")
@@ -179,3 +194,4 @@ FROM clean_incidents GROUP BY threat_level""")
 
 # The order each result promises.
 TOP_STATES_UNJUST_KILLS_SQL += " ORDER BY rank"
+UNJUST_KILLS_BY_STATE_AND_RACE_SQL += " ORDER BY n_state_cohort DESC, state ASC NULLS LAST, n_cohort DESC, race ASC NULLS LAST"

@@ -4,7 +4,9 @@ census keys and corrected deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casefile.functions.parse import capped_income_side, clean_text, parse_capped_income, utc_day
@@ -19,23 +21,27 @@ PLACE = ["city", "state"]
 
 
 def enrich(incidents: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame,
-           how: str = "inner") -> DataFrame:
+           how: str = "inner", income: DataFrame | None = None) -> DataFrame:
     """Join incidents to their place's race shares, high-school rate and poverty rate.
 
     Exact joins on (city, state), inner by default (``how``): an incident without a row
     in any table drops out, and a place listed twice multiplies its incidents. For inner
     joins the census tables are joined first and dealt by place, so the incidents meet them
-    in one join, whose hot city adaptive execution can split.
+    in one join, whose hot city adaptive execution can split. ``income`` adds the place's
+    median household income to inner joins.
     """
     share_cols = ["share_white", "share_black", "share_native_american", "share_asian", "share_hispanic"]
     base = incidents.select("id", "age", "race", "armed", F.substring_index("name", " ", 1).alias("first_name"), *PLACE)
     if how == "inner":
         figures = (shares.select(*PLACE, *share_cols).join(education.select(*PLACE, "pct_completed_hs"), PLACE)
-                   .join(poverty.select(*PLACE, "poverty_rate"), PLACE).repartition(*PLACE))
-        joined = base.join(figures, PLACE)
+                   .join(poverty.select(*PLACE, "poverty_rate"), PLACE))
+        if income is not None:
+            figures = figures.join(income.select(*PLACE, "median_income"), PLACE)
+        joined = base.join(figures.repartition(*PLACE), PLACE)
     else:
         joined = _joined_in_turn(base, shares.select(*PLACE, *share_cols), education, poverty, how)
-    return joined.select("id", "age", "race", "armed", "first_name", *share_cols, "pct_completed_hs", "poverty_rate")
+    return joined.select("id", "age", "race", "armed", "first_name", *share_cols, "pct_completed_hs", "poverty_rate",
+                         *(["median_income"] if income is not None else []))
 
 
 def _joined_in_turn(base: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame, how: str) -> DataFrame:
@@ -49,6 +55,36 @@ def enrich_incidents(clean: DataFrame, shares: DataFrame, education: DataFrame,
     return enrich(training_cohort(clean), shares, education, poverty)
 
 
+def plain_place_name(city: str) -> Column:
+    """A census place's name up to its first comma and without one final kind of place."""
+    return F.regexp_replace(F.substring_index(city, ",", 1), r" (city|town|village|CDP)\z", "")
+
+
+def match_incident_places(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each incident with the census figures of its place, matched by exact or else by plain name.
+
+    ``tables`` maps census table names to their accepted rows. Several matching rows give
+    their mean, so no incident is lost or doubled. The distinct places of the incidents are
+    matched first; the incidents then join them once, which lets a hot city be split.
+    """
+    figures = [c for t in tables for c in CENSUS_VALUE_COLUMNS[t]]
+    first, *others = tables.values()
+    census = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
+    means = lambda prefix: [F.avg(c).alias(f"{prefix}_{c}") for c in figures]
+    exact = census.groupBy("state", "city").agg(*means("exact"))
+    plain = census.groupBy("state", F.lower(plain_place_name("city")).alias("plain")).agg(*means("plain"))
+    places = (clean.select(*PLACE).dropna().distinct().join(exact, PLACE, "left").withColumn("plain", F.lower("city"))
+              .join(plain, ["state", "plain"], "left"))
+    # A table's figures are all present or all absent, so its first one tells whether it matched.
+    keys = [CENSUS_VALUE_COLUMNS[t][0] for t in tables]
+    n_exact = sum(F.col(f"exact_{c}").isNotNull().cast("int") for c in keys)
+    n_plain = sum((F.col(f"exact_{c}").isNull() & F.col(f"plain_{c}").isNotNull()).cast("int") for c in keys)
+    matched = places.select(*PLACE, *[F.coalesce(f"exact_{c}", f"plain_{c}").alias(c) for c in figures],
+                            n_exact.alias("n_exact"), n_plain.alias("n_plain")).repartition(*PLACE)
+    return clean.select("id", *PLACE).join(matched, PLACE, "left").select(
+        "id", *figures, *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_exact", "n_plain")])
+
+
 def unmatched_incident_cities(clean: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame) -> DataFrame:
     """Incident places missing from at least one enrichment table, with incidents lost.
 
@@ -243,3 +279,23 @@ SELECT upper(nullif(trim(state), '')) AS state, nullif(trim(city), '') AS city,
        {capped_sql('median_income')} AS median_income,
        CASE WHEN right(trim(median_income), 1) = '+' THEN 'above' ELSE 'below' END AS cap
 FROM city_income WHERE {capped_sql('median_income')} IS NOT NULL"""
+_FIGURE_TABLES = {"income": ["median_income"], "poverty": ["poverty_rate"], "education": ["pct_completed_hs"],
+                  "race_share": CENSUS_VALUE_COLUMNS["city_race_share"]}
+_PLAIN_SQL = "lower(regexp_replace(split_part(t.city, ',', 1), ' (city|town|village|CDP)$', ''))"
+
+
+def _match_sql(table: str, figures: list[str]) -> str:
+    """Two tables: the means of one census table's rows by exact and by plain name, per incident."""
+    means = ", ".join(f"avg(t.{c}) AS {c}" for c in figures)
+    return f""", exact_{table} AS (SELECT c.id, {means} FROM clean_incidents c JOIN loaded_{table} t
+                    ON t.state = c.state AND t.city = c.city GROUP BY c.id),
+plain_{table} AS (SELECT c.id, {means} FROM clean_incidents c JOIN loaded_{table} t
+                  ON t.state = c.state AND {_PLAIN_SQL} = lower(c.city) GROUP BY c.id)"""
+
+
+MATCH_INCIDENT_PLACES_SQL = with_loaded(
+    f", clean_incidents AS ({CLEAN_INCIDENTS_SQL})" + "".join(_match_sql(t, f) for t, f in _FIGURE_TABLES.items())
+    + " SELECT c.id, " + ", ".join(f"coalesce(exact_{t}.{c}, plain_{t}.{c}) AS {c}" for t, f in _FIGURE_TABLES.items() for c in f)
+    + ", " + " + ".join(f"(exact_{t}.id IS NOT NULL)::INTEGER" for t in _FIGURE_TABLES) + " AS n_exact, "
+    + " + ".join(f"(exact_{t}.id IS NULL AND plain_{t}.id IS NOT NULL)::INTEGER" for t in _FIGURE_TABLES) + " AS n_plain FROM clean_incidents c "
+    + " ".join(f"LEFT JOIN {k}_{t} ON {k}_{t}.id = c.id" for t in _FIGURE_TABLES for k in ("exact", "plain")))

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casefile.functions.codes import RACE_NAMES, lookup
 from casefile.functions.parse import (
-    clean_text, parse_capped_income, parse_decimal, parse_digits,
+    clean_text, parse_capped_income, parse_decimal, parse_digits, trimmed,
 )
 from casefile.operators.joins import join_lookup
 from casefile.sources.raw import CENSUS_VALUE_COLUMNS
 
 BAD_VALUE = "bad_value"
 BAD_NUMBER = "bad_number"
+BAD_RACE = "bad_race"
 HEADER = "header"
 NO_CODE = "no_code"
 
@@ -90,6 +92,34 @@ def population_rejects(raw: DataFrame) -> DataFrame:
     return raw.filter(bad).withColumn("reject_reason", F.lit(BAD_NUMBER))
 
 
+def _race_code() -> Column:
+    codes = {name.lower(): code for code, name in RACE_NAMES.items()}
+    return lookup(codes, F.lower(trimmed("race")))
+
+
+def _race_population_fault() -> Column:
+    bad_number = parse_digits("year", "int").isNull() | parse_digits("population").isNull()
+    return F.when(bad_number, F.lit(BAD_NUMBER)).when(_race_code().isNull(), F.lit(BAD_RACE))
+
+
+def typed_race_population(raw: DataFrame) -> DataFrame:
+    """Typed state populations by race, with race codes, plus ``reject_reason``."""
+    return raw.select(parse_digits("year", "int").alias("year"), F.upper(clean_text("state")).alias("state"),
+                      _race_code().alias("race"), parse_digits("population").alias("population"),
+                      _race_population_fault().alias("reject_reason"))
+
+
+def race_population_rejects(raw: DataFrame) -> DataFrame:
+    """Raw population rows whose year or population is no whole number, or whose race is unknown."""
+    return raw.withColumn("reject_reason", _race_population_fault()).filter(F.col("reject_reason").isNotNull())
+
+
+def load_state_race_population(raw: DataFrame) -> DataFrame:
+    """One population per year, state and race: the largest accepted, so that repeated and revised rows don't add up."""
+    accepted = typed_race_population(raw).filter(F.col("reject_reason").isNull())
+    return accepted.groupBy("year", "state", "race").agg(F.max("population").alias("population"))
+
+
 def typed_state_codes(raw: DataFrame) -> DataFrame:
     """Trimmed lookup rows plus ``reject_reason`` ('header', then 'no_code')."""
     name = F.trim("name")
@@ -205,6 +235,16 @@ SELECT * FROM (
   FROM state_population)
 WHERE year IS NOT NULL AND population IS NOT NULL
 """
+LOAD_STATE_RACE_POPULATION_SQL = r"""
+SELECT year, state, race, max(population) AS population FROM (
+  SELECT CASE WHEN regexp_full_match(trim(year), '[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year,
+         upper(nullif(trim(state), '')) AS state,
+         CASE lower(trim(race)) WHEN 'white' THEN 'W' WHEN 'black' THEN 'B' WHEN 'hispanic' THEN 'H' WHEN 'asian' THEN 'A'
+              WHEN 'native american' THEN 'N' WHEN 'other' THEN 'O' END AS race,
+         CASE WHEN regexp_full_match(trim(population), '[0-9]+') THEN TRY_CAST(trim(population) AS BIGINT) END AS population
+  FROM state_race_population)
+WHERE year IS NOT NULL AND race IS NOT NULL AND population IS NOT NULL GROUP BY year, state, race
+"""
 LOAD_STATE_CODES_SQL = r"""
 SELECT name, abbreviation, code FROM (
   SELECT trim(name) AS name, nullif(trim(abbreviation), '') AS abbreviation, upper(nullif(trim(code), '')) AS code

@@ -7,7 +7,7 @@ later. The clean table holds, per id, the accepted row with the latest ``loaded_
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casefile.functions.parse import (
@@ -89,6 +89,17 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     return latest_per_id(accepted_incidents(raw)).select(*CLEAN_COLUMNS)
 
 
+def incident_history(raw: DataFrame) -> DataFrame:
+    """Every accepted version of each incident with the time it was current.
+
+    ``valid_to`` is the load time of the next accepted version, null for the latest. Copies
+    of a version are removed first, so an id delivered again and again stays a short group.
+    """
+    versions = accepted_incidents(raw).dropDuplicates(["id", "loaded_at"])
+    following = F.lead("loaded_at").over(Window.partitionBy("id").orderBy("loaded_at"))
+    return versions.select(*CLEAN_COLUMNS[:-1], F.col("loaded_at").alias("valid_from"), following.alias("valid_to"))
+
+
 def incident_outcomes(raw: DataFrame) -> DataFrame:
     """Per outcome ('kept', 'bad_date', 'no_body_camera', 'superseded'), the row count.
 
@@ -156,6 +167,12 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1
 """
 
 
+INCIDENT_HISTORY_SQL = f"""
+SELECT * EXCLUDE (loaded_at), loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY id ORDER BY loaded_at) AS valid_to
+FROM (SELECT DISTINCT * FROM ({ACCEPTED_INCIDENTS_SQL}))
+"""
+
+
 def with_clean_incidents(body: str) -> str:
     """DuckDB SQL with the clean incidents available as ``clean_incidents``."""
     return f"WITH clean_incidents AS ({CLEAN_INCIDENTS_SQL}) {body}"

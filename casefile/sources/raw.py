@@ -36,6 +36,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "state_population": T.StructType(_strings(
         "year", "state", "sumlev", "census_region", "census_division", "fips",
         "state_name", "population", "gender", "age_group")),
+    "state_race_population": T.StructType(_strings("year", "state", "race", "population")),
     "state_codes": T.StructType(_strings("name", "abbreviation", "code")),
     "state_unemployment": T.StructType(_strings("name", "unemployment_rate")),
     "libsvm_rows": T.StructType(_strings("line")),

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["incidents", "city_income", "city_poverty", "city_education", "city_race_share", "state_population",
-          "state_codes", "state_unemployment", "libsvm_rows"]
+          "state_race_population", "state_codes", "state_unemployment", "libsvm_rows"]
 
 
 def data_dir(scale: str) -> str:

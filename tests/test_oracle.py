@@ -5,7 +5,7 @@ import pytest
 
 from casefile import jobs
 from casefile.plans import census as census_plans
-from casefile.plans import classify, cohorts, counts, quality
+from casefile.plans import classify, cohorts, counts, quality, race_rates
 from casefile.sources import audit, incidents, libsvm
 from casefile.sources import census as census_sources
 from casefile.streaming import ingest, monthly, upsert, weekly
@@ -88,6 +88,14 @@ CASES = [
     ("stream_ingest_incidents", ingest.CURATED_INCIDENTS_SQL),
     ("stream_count_by_month", monthly.STREAM_MONTH_COUNTS_SQL),
     ("stream_weekly_counts_late", weekly.WEEKLY_COUNTS_LATE_SQL),
+    ("load_state_race_population", census_sources.LOAD_STATE_RACE_POPULATION_SQL),
+    ("incident_history", incidents.INCIDENT_HISTORY_SQL),
+    ("unjust_kills_by_state_and_race", cohorts.UNJUST_KILLS_BY_STATE_AND_RACE_SQL),
+    ("rate_by_race_year", race_rates.RATE_BY_RACE_YEAR_SQL),
+    ("rate_by_state_race", race_rates.RATE_BY_STATE_RACE_SQL),
+    ("race_disparity_job", race_rates.RACE_DISPARITY_SQL),
+    ("state_indicator_correlations", census_plans.STATE_INDICATOR_CORRELATIONS_SQL),
+    ("match_incident_places", quality.MATCH_INCIDENT_PLACES_SQL),
     ("upsert_incidents", upsert.UPSERTED_INCIDENTS_SQL),
 ]
 
