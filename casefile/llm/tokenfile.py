@@ -6,7 +6,6 @@ each block decodes on its own, and a checksum guards it. Files are Parquet: ``bl
 the coded ids, ``places`` with the number of ids before each block, and ``frequencies``.
 """
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +26,6 @@ LANES = 2048
 BLOCK_IDS = 1 << 19
 PORTION_CHARS = 4 << 20
 CACHED_WORDS = 500_000
-WORD = re.compile(r"[^ \n]+")
 BLOCK = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, states binary, words binary, crc32 bigint"
 
@@ -86,16 +84,16 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer need more than 16 bits")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for part in portions(texts, PORTION_CHARS):
-            words = [WORD.findall(text) for text in part]
+            words = [text.replace("\n", " ").split(" ") for text in part]
             if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+                self.known = {"": b""}
             new = list(set().union(*words) - self.known.keys())
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u2").tobytes()
