@@ -18,8 +18,10 @@ from casefile.session import job_folder
 from casefile.sources import census as census_sources
 from casefile.sources import libsvm as libsvm_sources
 from casefile.sources.audit import ingest_audit as audit_of
-from casefile.sources.incidents import CLEAN_COLUMNS, clean_incidents, rejected_incidents
+from casefile.sources.incidents import CLEAN_COLUMNS, clean_incidents
 from casefile.sources.incidents import incident_history as history_of
+from casefile.sources.loads import Load
+from casefile.sources.loads import load as load_table
 from casefile.sources.raw import read_raw
 from casefile.sources.sinks import read_csv, write_csv, write_table
 
@@ -89,15 +91,6 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads that write
 
-def _load_and_write(spark: SparkSession, job: str, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Write accepted rows as a table and rejected rows to a quarantine table, then
-    return the written table."""
-    out = job_folder(spark, job, fresh=True)
-    write_table(accepted, f"{out}/table")
-    write_table(rejected, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/table")
-
-
 def written_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched incidents, written once for jobs that pass over them several times."""
     out = job_folder(spark, "enriched_incidents", fresh=True)
@@ -105,52 +98,44 @@ def written_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
-def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate raw incidents, write the clean table (latest valid version per id) and a
-    quarantine of rejected rows; return the written table."""
-    incidents = raw(spark, folder, "incidents")
-    return _load_and_write(spark, "load_incidents", clean_incidents(incidents), rejected_incidents(incidents))
+def load(spark: SparkSession, folder: str, table: str) -> Load:
+    """Validate a raw table and write its accepted rows and a quarantine into a new folder."""
+    return load_table(raw(spark, folder, table), table, job_folder(spark, f"load_{table}", fresh=True))
 
 
-def _load_census(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    r = raw(spark, folder, table)
-    return _load_and_write(spark, f"load_{table}", census_sources.load_census(r, table),
-                           census_sources.census_rejects(r, table))
+def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean incidents (latest valid version per id) and a quarantine; return the written table."""
+    return load(spark, folder, "incidents").table
 
 
 def load_city_income(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the income census table (capped values become numbers), write accepted
-    rows and a quarantine; return the accepted rows."""
-    return _load_census(spark, folder, "city_income")
+    """Write the valid rows of the income census table (capped values become numbers) and a quarantine."""
+    return load(spark, folder, "city_income").table
 
 
 def load_city_poverty(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the poverty census table, write accepted rows and a quarantine; return the accepted rows."""
-    return _load_census(spark, folder, "city_poverty")
+    """Write the valid rows of the poverty census table and a quarantine."""
+    return load(spark, folder, "city_poverty").table
 
 
 def load_city_education(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the high-school census table, write accepted rows and a quarantine; return the accepted rows."""
-    return _load_census(spark, folder, "city_education")
+    """Write the valid rows of the high-school census table and a quarantine."""
+    return load(spark, folder, "city_education").table
 
 
 def load_city_race_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the race-share census table (one bad share rejects the row), write accepted rows and a quarantine."""
-    return _load_census(spark, folder, "city_race_share")
+    """Write the valid rows of the race-share census table (one bad share rejects a row) and a quarantine."""
+    return load(spark, folder, "city_race_share").table
 
 
 def load_state_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the population table (whole numbers only), write accepted rows and a quarantine."""
-    r = raw(spark, folder, "state_population")
-    return _load_and_write(spark, "load_state_population", census_sources.load_state_population(r),
-                           census_sources.population_rejects(r))
+    """Write the valid rows of the population table (whole numbers only) and a quarantine."""
+    return load(spark, folder, "state_population").table
 
 
 def load_state_race_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the populations by race, write one count per year, state and race, and a quarantine."""
-    r = raw(spark, folder, "state_race_population")
-    return _load_and_write(spark, "load_state_race_population", census_sources.load_state_race_population(r),
-                           census_sources.race_population_rejects(r))
+    """Write one valid population per year, state and race, and a quarantine."""
+    return load(spark, folder, "state_race_population").table
 
 
 def incident_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,10 +156,10 @@ def load_state_unemployment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, kept and rejected per raw input, by reason, so every load can be reconciled."""
+    """Load every raw input and count its rows read, kept and rejected, by reason."""
     tables = ["incidents", "city_income", "city_poverty", "city_education", "city_race_share",
               "state_population", "state_codes"]
-    return audit_of({t: raw(spark, folder, t) for t in tables})
+    return audit_of({t: load(spark, folder, t) for t in tables})
 
 
 # ---------------------------------------------------------------- incident counts

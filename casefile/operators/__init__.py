@@ -1,2 +1,2 @@
 """Generic, reusable DataFrame operators: grouped counts and means, shares, ranking,
-checked joins, distributions, sketches and ordinal positions."""
+distributions, sketches and ordinal positions."""

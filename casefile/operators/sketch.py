@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casefile.session import checkpoint_root
+
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
     """Per group: n (rows with a value, exact) and an estimate of distinct values.
@@ -71,12 +73,11 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, top: int, name: st
                 out[c] = out[c].where(out[c] != sentinel, None)
             yield out
 
+    checkpoint_root(df.sparkSession)
     partial = df.select(*keys).mapInPandas(summarise, schema)
-    merged = partial.groupBy(*keys).agg(F.sum("_c").alias("_c")).persist()
+    merged = partial.groupBy(*keys).agg(F.sum("_c").alias("_c")).checkpoint()
     # The (k+1)-th largest merged counter: a bounded read of k + 1 values.
     largest = [r["_c"] for r in merged.orderBy(F.col("_c").desc()).limit(k + 1).select("_c").collect()]
     cut = largest[k] if len(largest) > k else 0
     estimated = merged.select(*keys, F.greatest(F.col("_c") - F.lit(cut), F.lit(0)).cast("bigint").alias(name))
-    # The merged summaries hold at most k rows per partition; they stay cached for the
-    # final read, which is this DataFrame's only use.
     return estimated.orderBy(F.col(name).desc(), *[F.col(c).asc_nulls_last() for c in keys]).limit(top)

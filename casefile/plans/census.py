@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from casefile.functions.codes import RACE_POPULATIONS
 from casefile.operators.aggregate import count_by, mean_by, ranked, top_k
-from casefile.operators.joins import join_lookup
 from casefile.operators.ordinal import exact_median_by
 from casefile.sources.census import with_loaded
 from casefile.sources.incidents import CLEAN_INCIDENTS_SQL, with_clean_incidents
@@ -80,7 +79,7 @@ def poverty_with_state_names(poverty: DataFrame, state_codes: DataFrame) -> Data
     """Mean poverty per state with its full name, poorest first; unnamed states drop out."""
     names = state_codes.select(F.col("code").alias("state"), "name")
     ranked_states = mean_by(poverty, "state", "poverty_rate", "mean_poverty_rate", None)
-    return ranked(join_lookup(ranked_states, names, "state").select("state", "name", "mean_poverty_rate"),
+    return ranked(ranked_states.join(names, "state").select("state", "name", "mean_poverty_rate"),
                   "mean_poverty_rate", "state")
 
 
@@ -143,7 +142,7 @@ def unemployment_vs_mental_illness(unemployment: DataFrame, clean: DataFrame) ->
         .select(F.col("code").alias("state"), "unemployment_rate")
     per_state = clean.filter(F.col("state").isNotNull()).groupBy("state").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("signs_of_mental_illness")).alias("n_mental"))
-    joined = join_lookup(per_state, rates, "state")
+    joined = per_state.join(rates, "state")
     return joined.select("state", "unemployment_rate", "n", "n_mental",
                          (F.col("n_mental") * 100.0 / F.col("n")).alias("pct_mental")).orderBy("state")
 

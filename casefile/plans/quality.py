@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from casefile.functions.parse import capped_income_side, clean_text, parse_capped_income, utc_day
 from casefile.operators.aggregate import count_by, key_order
-from casefile.operators.joins import join_lookup
 from casefile.plans.counts import training_cohort
 from casefile.sources.census import capped_sql, with_loaded
 from casefile.sources.incidents import CLEAN_INCIDENTS_SQL, typed_incidents
@@ -116,7 +115,7 @@ def orphan_states(clean: DataFrame, state_codes: DataFrame, population_2016: Dat
     states = count_by(clean.select("state").filter(F.col("state").isNotNull()), "state", "n_incidents")
     codes = state_codes.select(F.col("code").alias("state")).distinct().withColumn("has_code", F.lit(True))
     pops = population_2016.select("state").distinct().withColumn("has_population", F.lit(True))
-    joined = join_lookup(join_lookup(states, codes, "state", "left"), pops, "state", "left")
+    joined = states.join(codes, "state", "left").join(pops, "state", "left")
     out = joined.select("state", "n_incidents",
                         F.coalesce("has_code", F.lit(False)).alias("has_code"),
                         F.coalesce("has_population", F.lit(False)).alias("has_population"))

@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casefile.sources.census import typed_census, typed_population, typed_state_codes
-from casefile.sources.incidents import incident_outcomes
+from casefile.sources.loads import Load
 
 CENSUS_TABLES = ["city_income", "city_poverty", "city_education", "city_race_share"]
 
 
-def _outcomes(typed: DataFrame, source: str) -> DataFrame:
-    outcome = F.coalesce(F.col("reject_reason"), F.lit("kept"))
-    return typed.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n")) \
-        .select(F.lit(source).alias("source"), "outcome", "n")
-
-
-def ingest_audit(raw: dict[str, DataFrame]) -> DataFrame:
+def ingest_audit(loads: dict[str, Load]) -> DataFrame:
     """One row per (source, outcome) with n > 0; per source the n sum to the rows read.
 
-    Each input is read once: a single aggregation over its typed rows counts every
-    outcome. For incidents the kept rows are the latest accepted version per id and the
-    other accepted versions are 'superseded'.
+    Counts come from what each load read and wrote. Accepted rows that are not in the
+    written table, such as older versions of an incident, are 'superseded'.
     """
-    parts = [incident_outcomes(raw["incidents"]).select(F.lit("incidents").alias("source"), "outcome", "n")]
-    for table in CENSUS_TABLES:
-        parts.append(_outcomes(typed_census(raw[table], table), table))
-    parts.append(_outcomes(typed_population(raw["state_population"]), "state_population"))
-    parts.append(_outcomes(typed_state_codes(raw["state_codes"]), "state_codes"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col("n") > 0).select("source", "outcome", F.col("n").cast("bigint")).orderBy("source", "outcome")
+    parts = []
+    for source, load in loads.items():
+        outcome = F.coalesce("reject_reason", F.lit("superseded")).alias("outcome")
+        read = load.read.groupBy(outcome).agg(F.count("*").alias("n"))
+        kept = load.table.agg(F.count("*").alias("n")).select(F.expr("stack(2, 'kept', n, 'superseded', -n) as (outcome, n)"))
+        parts.append(read.unionByName(kept).withColumn("source", F.lit(source)))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("source", "outcome").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") > 0).orderBy("source", "outcome")
 
 
 # DuckDB SQL stating the audit from the raw tables.

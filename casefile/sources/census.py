@@ -7,6 +7,8 @@ as the downstream means weigh every row once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from casefile.functions.codes import RACE_NAMES, lookup
 from casefile.functions.parse import (
     clean_text, parse_capped_income, parse_decimal, parse_digits, trimmed,
 )
-from casefile.operators.joins import join_lookup
 from casefile.sources.raw import CENSUS_VALUE_COLUMNS
 
 BAD_VALUE = "bad_value"
@@ -39,10 +40,10 @@ def _census_values(table: str) -> list[Column]:
     return [parse_decimal(c).alias(c) for c in CENSUS_VALUE_COLUMNS[table]]
 
 
-def typed_census(raw: DataFrame, table: str) -> DataFrame:
+def typed_census(raw: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of a city census table plus ``reject_reason``."""
     values = _census_values(table)
-    typed = raw.select(*_place_columns(), *values)
+    typed = raw.select(*_place_columns(), *values, *keep)
     any_bad = None
     for c in CENSUS_VALUE_COLUMNS[table]:
         cond = F.col(c).isNull()
@@ -56,17 +57,7 @@ def load_census(raw: DataFrame, table: str) -> DataFrame:
     return typed_census(raw, table).filter(F.col("reject_reason").isNull()).select(*cols)
 
 
-def census_rejects(raw: DataFrame, table: str) -> DataFrame:
-    """Raw rows of a city census table that fail, with their reason."""
-    bad = None
-    for c in CENSUS_VALUE_COLUMNS[table]:
-        v = income_value(c) if table == "city_income" else parse_decimal(c)
-        cond = v.isNull()
-        bad = cond if bad is None else (bad | cond)
-    return raw.filter(bad).withColumn("reject_reason", F.lit(BAD_VALUE))
-
-
-def typed_population(raw: DataFrame) -> DataFrame:
+def typed_population(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed state population rows plus ``reject_reason``."""
     year = parse_digits("year", "int")
     population = parse_digits("population", "bigint")
@@ -77,6 +68,7 @@ def typed_population(raw: DataFrame) -> DataFrame:
         F.trim("gender").alias("gender"),
         F.trim("age_group").alias("age_group"),
         F.when(year.isNull() | population.isNull(), F.lit(BAD_NUMBER)).alias("reject_reason"),
+        *keep,
     )
 
 
@@ -86,41 +78,27 @@ def load_state_population(raw: DataFrame) -> DataFrame:
             .select("year", "state", "population", "gender", "age_group"))
 
 
-def population_rejects(raw: DataFrame) -> DataFrame:
-    """Raw population rows whose year or population is not a whole number."""
-    bad = parse_digits("year", "int").isNull() | parse_digits("population").isNull()
-    return raw.filter(bad).withColumn("reject_reason", F.lit(BAD_NUMBER))
-
-
-def _race_code() -> Column:
-    codes = {name.lower(): code for code, name in RACE_NAMES.items()}
-    return lookup(codes, F.lower(trimmed("race")))
-
-
-def _race_population_fault() -> Column:
-    bad_number = parse_digits("year", "int").isNull() | parse_digits("population").isNull()
-    return F.when(bad_number, F.lit(BAD_NUMBER)).when(_race_code().isNull(), F.lit(BAD_RACE))
-
-
-def typed_race_population(raw: DataFrame) -> DataFrame:
+def typed_race_population(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed state populations by race, with race codes, plus ``reject_reason``."""
-    return raw.select(parse_digits("year", "int").alias("year"), F.upper(clean_text("state")).alias("state"),
-                      _race_code().alias("race"), parse_digits("population").alias("population"),
-                      _race_population_fault().alias("reject_reason"))
+    codes = {name.lower(): code for code, name in RACE_NAMES.items()}
+    year, population = parse_digits("year", "int"), parse_digits("population")
+    race = lookup(codes, F.lower(trimmed("race")))
+    reason = F.when(year.isNull() | population.isNull(), F.lit(BAD_NUMBER)).when(race.isNull(), F.lit(BAD_RACE))
+    return raw.select(year.alias("year"), F.upper(clean_text("state")).alias("state"), race.alias("race"),
+                      population.alias("population"), reason.alias("reject_reason"), *keep)
 
 
-def race_population_rejects(raw: DataFrame) -> DataFrame:
-    """Raw population rows whose year or population is no whole number, or whose race is unknown."""
-    return raw.withColumn("reject_reason", _race_population_fault()).filter(F.col("reject_reason").isNotNull())
+def largest_populations(accepted: DataFrame) -> DataFrame:
+    """One population per year, state and race: the largest, so that repeated and revised rows don't add up."""
+    return accepted.groupBy("year", "state", "race").agg(F.max("population").alias("population"))
 
 
 def load_state_race_population(raw: DataFrame) -> DataFrame:
-    """One population per year, state and race: the largest accepted, so that repeated and revised rows don't add up."""
-    accepted = typed_race_population(raw).filter(F.col("reject_reason").isNull())
-    return accepted.groupBy("year", "state", "race").agg(F.max("population").alias("population"))
+    """The valid population of each year, state and race."""
+    return largest_populations(typed_race_population(raw).filter(F.col("reject_reason").isNull()))
 
 
-def typed_state_codes(raw: DataFrame) -> DataFrame:
+def typed_state_codes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Trimmed lookup rows plus ``reject_reason`` ('header', then 'no_code')."""
     name = F.trim("name")
     code = F.upper(clean_text("code"))
@@ -131,6 +109,7 @@ def typed_state_codes(raw: DataFrame) -> DataFrame:
         code.alias("code"),
         F.when(F.coalesce(header, F.lit(False)), F.lit(HEADER))
          .when(code.isNull(), F.lit(NO_CODE)).alias("reject_reason"),
+        *keep,
     )
 
 
@@ -143,13 +122,12 @@ def load_state_codes(raw: DataFrame) -> DataFrame:
 def load_state_unemployment(raw: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Unemployment rates with each row's state code, matched by name ignoring case.
 
-    The lookup is broadcast once a bounded count shows it is small; the national row
-    keeps a null code.
+    The national row keeps a null code.
     """
     rates = raw.select(F.trim("name").alias("name"), parse_decimal("unemployment_rate").alias("unemployment_rate"))
     codes = state_codes.select(F.lower("name").alias("_key"), F.col("code"))
     keyed = rates.withColumn("_key", F.lower("name"))
-    return join_lookup(keyed, codes, "_key", "left").select("name", "code", "unemployment_rate")
+    return keyed.join(codes, "_key", "left").select("name", "code", "unemployment_rate")
 
 
 def population_year_candidates(raw: DataFrame, year: int) -> DataFrame:

@@ -7,6 +7,8 @@ later. The clean table holds, per id, the accepted row with the latest ``loaded_
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def _lower(c: str) -> Column:
     return F.lower(clean_text(c))
 
 
-def typed_incidents(raw: DataFrame) -> DataFrame:
-    """Typed columns of every raw row plus ``reject_reason`` (null when accepted)."""
+def typed_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed columns of every raw row plus ``reject_reason`` (null when accepted) and the raw columns in ``keep``."""
     date = parse_day_month_year("date")
     body_camera_text = clean_text("body_camera")
     age = parse_whole("age", "int")
@@ -53,6 +55,7 @@ def typed_incidents(raw: DataFrame) -> DataFrame:
         F.when(date.isNull(), F.lit(BAD_DATE))
          .when(body_camera_text.isNull(), F.lit(NO_BODY_CAMERA))
          .alias("reject_reason"),
+        *keep,
     )
 
 
@@ -100,29 +103,6 @@ def incident_history(raw: DataFrame) -> DataFrame:
     return versions.select(*CLEAN_COLUMNS[:-1], F.col("loaded_at").alias("valid_from"), following.alias("valid_to"))
 
 
-def incident_outcomes(raw: DataFrame) -> DataFrame:
-    """Per outcome ('kept', 'bad_date', 'no_body_camera', 'superseded'), the row count.
-
-    One pass: rows are first reduced per id (accepted rows and each reject reason),
-    then summed. Of an id's accepted rows one is kept and the rest are superseded.
-    """
-    typed = typed_incidents(raw).select("id", "reject_reason")
-    per_id = typed.groupBy("id").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason") == BAD_DATE).alias("bad_date"),
-        F.count_if(F.col("reject_reason") == NO_BODY_CAMERA).alias("no_body_camera"),
-    )
-    totals = per_id.agg(
-        F.sum(F.when(F.col("accepted") > 0, 1).otherwise(0)).cast("bigint").alias("kept"),
-        F.sum(F.col("bad_date")).cast("bigint").alias("bad_date"),
-        F.sum(F.col("no_body_camera")).cast("bigint").alias("no_body_camera"),
-        F.sum(F.greatest(F.col("accepted") - 1, F.lit(0))).cast("bigint").alias("superseded"),
-    )
-    return totals.select(F.expr(
-        "stack(4, 'kept', kept, 'bad_date', bad_date, 'no_body_camera', no_body_camera, "
-        "'superseded', superseded) as (outcome, n)"))
-
-
 # DuckDB SQL over the raw ``incidents`` table stating the typed rows with their reject
 # reason, the accepted rows and the clean incidents: the same trimming, patterns and
 # latest-version rule, written independently of the code above.

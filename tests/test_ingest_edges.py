@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casefile.sources import census as census_sources
 from casefile.sources.audit import ingest_audit
 from casefile.sources.incidents import clean_incidents, rejected_incidents
+from casefile.sources.loads import load as load_table
 from casefile.sources.raw import RAW_SCHEMAS
 
 T0 = dt.datetime(2015, 1, 5, 10, 0, 0)
@@ -72,18 +73,17 @@ def test_quoted_name_keeps_its_comma(spark):
     assert out[31]["name"] == 'Bo "Q" Lee'
 
 
-def test_latest_valid_version_wins(spark):
+def test_latest_valid_version_wins(spark, scratch):
     later = T0 + dt.timedelta(days=40)
     latest = T0 + dt.timedelta(days=90)
     rows = [incident(id=40), incident(id=40), incident(id=40, city="Bexley", loaded_at=later),
             incident(id=40, date="99/99/99", loaded_at=latest)]
     out, raw = load(spark, rows)
     assert out[40]["city"] == "Bexley" and out[40]["loaded_at"] == later
-    audit = {(r["source"], r["outcome"]): r["n"] for r in ingest_audit({
-        "incidents": raw,
-        **{t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in
-           ["city_income", "city_poverty", "city_education", "city_race_share", "state_population", "state_codes"]},
-    }).collect()}
+    loaded = load_table(raw, "incidents", f"{scratch}/incidents")
+    assert [r.city for r in loaded.table.collect()] == ["Bexley"]
+    assert [(r.date, r.reject_reason) for r in spark.read.parquet(f"{scratch}/incidents/quarantine").collect()] == [("99/99/99", "bad_date")]
+    audit = {(r["source"], r["outcome"]): r["n"] for r in ingest_audit({"incidents": loaded}).collect()}
     assert audit == {("incidents", "kept"): 1, ("incidents", "superseded"): 2, ("incidents", "bad_date"): 1}
 
 
@@ -95,7 +95,7 @@ def test_census_values(spark):
         RAW_SCHEMAS["city_income"])
     got = sorted(r["median_income"] for r in census_sources.load_census(raw, "city_income").collect())
     assert got == [2500.0, 11207.0, 250000.0]
-    rejects = census_sources.census_rejects(raw, "city_income").count()
+    rejects = census_sources.typed_census(raw, "city_income").filter("reject_reason = 'bad_value'").count()
     assert rejects == 7
 
 

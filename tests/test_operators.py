@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from casefile.operators.aggregate import share_within, top_k, top_per_group
 from casefile.operators.distribution import epanechnikov_density_by, histogram_by
-from casefile.operators.joins import fits, join_lookup
 from casefile.operators.ordinal import exact_median_by, positions
 
 
@@ -70,16 +69,6 @@ def test_ranking_helpers(spark):
     assert shares == pytest.approx(100.0)
 
 
-def test_checked_broadcast(spark):
-    small = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    assert fits(small, 2) and not fits(small, 1)
-    joined = join_lookup(big.select(F.col("k").cast("int")), small, "k", "inner", max_rows=10)
-    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
-    not_hinted = join_lookup(small, big.select(F.col("k").cast("int")), "k", "inner", max_rows=10)
-    assert sorted(r["k"] for r in not_hinted.collect()) == [1, 2]
-
-
 def test_enrichment_with_shuffle_joins_and_a_hot_city(spark):
     """Rows built here: a third of the incidents name one city. With broadcasts switched
     off the census joins become shuffle joins (split by adaptive skew handling); the
