@@ -30,8 +30,8 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
-# A character that every match of a kind has.
-NEEDS = {"email": "@|[(\\[]at", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){11}", "phone": r"[0-9]{3}"}
+# What every match of a kind has, base or loose.
+NEEDS = {"email": "@|[(\\[]at", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){11}", "phone": r"\+[0-9]|[0-9]{3}"}
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 # Known beginnings of card and phone numbers, and endings of mail domains.
 KNOWN = {"email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$", "ip": r"^(?!0|10\.|127\.|192\.168\.|255)", "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))", "phone": r"^(?:\+|\()"}

@@ -148,10 +148,10 @@ def test_languages(spark):
 
 def test_personal_data(spark):
     texts = ["mail bob@example.com or +1 (555) 555-0100 now", None, "", "10.0.0.1 and 300.1.1.1 4111 1111 1111 1111 4111111111111112", "漢 a@b.c_d@e.f", "a" * 5000, "call 555-123-4567",
-             "pay by card 4111111111111111 4111111111111111"]
+             "pay by card 4111111111111111 4111111111111111", "ring +33 1 23 45 67 89"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.base, r.spans) for r in rows.join(pii.personal_data(rows), "doc_id").select("doc_id", pii.as_text(F.col("base")).alias("base"), pii.as_text(F.col("spans")).alias("spans")).collect()}
-    base = {0: "email:5:20,phone:24:41", 3: "ip:0:8", 4: "email:2:7,email:7:13"}
+    base = {0: "email:5:20,phone:24:41", 3: "ip:0:8", 4: "email:2:7,email:7:13", 8: "phone:5:22"}
     for i in range(len(texts)):
         assert got[i][0] == base.get(i, "")
         assert set(got[i][0].split(",")) - {""} <= set(got[i][1].split(","))
