@@ -34,21 +34,29 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
+def fullness(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The share of a full text's similarity to expect of each row of gram counts: it grows
+    with the root of the number of distinct grams, up to ``size`` of them."""
+    return np.sqrt(np.minimum(1, (counts > 0).sum(1) / size))
+
+
 @dataclass
 class Centroids:
-    """Unit centroids, the language of each, and the distance beyond which it rejects."""
+    """Unit centroids, the language of each, the similarity below which it rejects a full
+    text, and the number of distinct grams that make a text full."""
 
     idf: np.ndarray
     vectors: np.ndarray
     languages: np.ndarray
-    radius: np.ndarray
+    least: np.ndarray
+    size: np.ndarray
 
     def predict(self, counts: np.ndarray) -> pd.DataFrame:
         """``language, score`` (cosine, 0 to 1) and ``rejected`` for rows of gram counts."""
         closeness = unit(np.log1p(counts, dtype=np.float32) * self.idf) @ self.vectors.T
         nearest = closeness.argmax(1)
         score = np.clip(closeness[np.arange(len(nearest)), nearest], 0, 1).astype(float)
-        return pd.DataFrame({"language": self.languages[nearest], "score": score, "rejected": 1 - score > self.radius[nearest]})
+        return pd.DataFrame({"language": self.languages[nearest], "score": score, "rejected": score < self.least[nearest] * fullness(counts, self.size[nearest])})
 
 
 def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -63,13 +71,15 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        rows_per_language: int = 500, clusters: int = 4, slack: float = 0.9) -> Centroids | None:
+        rows_per_language: int = 500, clusters: int = 4, slack: float = 0.5) -> Centroids | None:
     """Learn centroids from a sample of labelled rows, drawn by a hash of their ids.
 
     The sample holds about ``rows_per_language`` rows of each language, or all it has; the
     driver keeps one vector for each. Rows without a language, an id or a letter are left
-    out, and None is returned if no row remains. A centroid rejects what is farther away
-    than its farthest sample row by ``slack`` times the way from there to a right angle.
+    out, and None is returned if no row remains. A language rejects texts with less than
+    ``slack`` times the similarity that 99 % of its sample rows have to centroids of rows
+    other than themselves; short texts need less. With a single sample text, it takes the
+    lowest limit of the other languages.
     """
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("id").isNotNull())
@@ -84,15 +94,21 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     counts, langs = np.stack([np.frombuffer(c, np.uint16) for c in sample["counts"]]), sample["lang"].to_numpy()
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
     rows_ = unit(np.log1p(counts) * idf)
-    vectors, languages, radius = [], [], []
+    vectors, languages, least, size = [], [], [], []
     for lang in sorted(set(langs)):
         own = rows_[langs == lang]
         centres = cluster(own, clusters)
         vectors.append(centres)
         languages += [lang] * len(centres)
-        far = 1 - (own @ centres.T).max(1).min()
-        radius += [far + slack * (1 - far)] * len(centres)
-    return Centroids(idf.astype(np.float32), np.vstack(vectors), np.array(languages, object), np.array(radius))
+        texts = np.unique(counts[langs == lang], axis=0)
+        full = np.median((texts > 0).sum(1))
+        halves = [unit(np.log1p(texts[i::2]) * idf) for i in (0, 1)]
+        apart = [(a @ cluster(b, clusters).T).max(1) for a, b in (halves, halves[::-1])] if len(texts) > 1 else [[np.nan]]
+        similar = np.concatenate(apart) / fullness(np.concatenate([texts[::2], texts[1::2]]), full)
+        least += [slack * np.quantile(similar, 0.01)] * len(centres)
+        size += [full] * len(centres)
+    lowest = min((x for x in least if not np.isnan(x)), default=0)
+    return Centroids(idf.astype(np.float32), np.vstack(vectors), np.array(languages, object), np.nan_to_num(least, nan=lowest), np.array(size))
 
 
 @F.pandas_udf(BinaryType())

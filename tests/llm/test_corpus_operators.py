@@ -146,6 +146,23 @@ def test_languages(spark):
     assert langid.fit(held.where("lang is null")) is None
 
 
+def test_unlearned_languages_are_rejected(spark):
+    dice = random.Random(4)
+    parts = {"en": "th er on an re he in ed nd ha at en es of or".split(), "fr": "é è qu eu ou ai en es le de re on ent aux ion".split()}
+    text = lambda lang, n: " ".join("".join(dice.choices(parts[lang], k=dice.randint(1, 4))) for _ in range(n))
+    rows = [(i, text(lang, dice.choice([5, 40, 200, 3000] if i % 20 == 0 else [40, 200])), lang) for i in range(200) for lang in parts]
+    schema = "doc_id bigint, text string, lang string"
+    model = langid.fit(spark.createDataFrame(rows + [(1000, "A.", "en"), (1001, "Von.", "fr")], schema))
+    known = [(i, text(lang, n), lang) for i, n in enumerate([5, 10, 40, 200, 1000, 5000] * 5) for lang in parts]
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto"
+    hungarian = "Minden emberi lény szabadon születik és egyenlő méltósága és joga van. Az emberek, ésszel és lelkiismerettel bírván"
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью"
+    chinese = "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。"
+    unknown = [(i, t, None) for i, t in enumerate([finnish, hungarian, russian, chinese, russian * 20, chinese * 20])]
+    assert langid.of_known_language(spark.createDataFrame(known, schema), model).count() == len(known)
+    assert langid.of_known_language(spark.createDataFrame(unknown, schema), model).count() == 0
+
+
 def test_personal_data(spark):
     texts = ["mail bob@example.com or +1 (555) 555-0100 now", None, "", "10.0.0.1 and 300.1.1.1 4111 1111 1111 1111 4111111111111112", "漢 a@b.c_d@e.f", "a" * 5000, "call 555-123-4567",
              "pay by card 4111111111111111 4111111111111111", "ring +33 1 23 45 67 89"]
