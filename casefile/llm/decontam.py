@@ -80,7 +80,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     found = reduce(DataFrame.union, (rows.select("id", F.xxhash64("text").alias("version"), hit).select("id", "version", "hit.*") for hit in scans))
     if len(scans) > 1:
         merged = lambda c: F.flatten(F.collect_set(c)).alias(c)
-        found = found.groupBy("id", "version", "n_words").agg(merged("ranges"), merged("spans"), merged("items"))
+        copies = (F.count("*") / len(scans)).cast("int").alias("copies")  # each block's scan has every input row
+        found = found.groupBy("id", "version", "n_words").agg(merged("ranges"), merged("spans"), merged("items"), copies)
+        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     places = F.flatten(F.transform("ranges", lambda r: F.sequence(r["start"], r["end"] - 1)))
     return found.select(F.col("id").alias(id_col), "n_words", F.size(F.array_distinct(places)).cast("bigint").alias("n_hit"),
                         F.array_sort(F.array_distinct("items")).alias("items"), F.array_sort("spans").alias("spans"))

@@ -113,9 +113,10 @@ def test_benchmark_passages(spark, docs, texts):
 
 def test_benchmark_in_blocks_gives_the_same(spark, docs, monkeypatch):
     benchmark = spark.createDataFrame([(i, COMMON[i * 5:]) for i in range(6)], "item_id bigint, text string")
-    whole = sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect())
+    docs = docs.union(docs.where("doc_id < 50")).union(docs.withColumn("doc_id", F.lit(None)))
+    whole = sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect(), key=str)
     monkeypatch.setattr(decontam, "BLOCK_BYTES", 200)
-    assert sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect()) == whole
+    assert sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect(), key=str) == whole
 
 
 def test_byte_pairs_equal_tiktoken(spark, docs, texts):
