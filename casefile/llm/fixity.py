@@ -1,7 +1,8 @@
 """Fixity of WARC archives: Merkle trees over records find where two replicas differ.
 
 A leaf is the SHA-256 of a record. Each level joins the hashes of ``FANOUT`` neighbours,
-in order of their offsets, so a node stands for an ordered range of an archive. Replicas
+in order of their offsets, so a node stands for an ordered range of an archive. Many
+records at one position are joined in steps too, by the first digits of their hashes. Replicas
 are compared from the roots down, and only below nodes that differ.
 """
 
@@ -33,10 +34,15 @@ def leaves(records: DataFrame) -> DataFrame:
     return records.select("archive", "position", F.octet_length(record).cast("bigint").alias("size"), F.sha2(record, 256).alias("hash"))
 
 
-def tree(level: DataFrame, span: int) -> list[DataFrame]:
+def tree(level: DataFrame, span: int, digits: int = 0) -> list[DataFrame]:
     """Levels ``archive, node, hash`` from the leaves to one root for each archive, for
-    archives whose record positions are less than ``span``."""
-    levels = [level.groupBy("archive", F.col("position").alias("node")).agg(_joined("hash", "size"))]
+    archives whose record positions are less than ``span``. Leaves are distinct and have their
+    number ``n``; those of one position are first joined by up to ``digits`` digits of their hashes."""
+    columns, level = ("hash", "size", "n"), level.withColumnRenamed("position", "node").withColumn("part", F.col("hash"))
+    for length in range(digits, 0, -1):
+        level = level.groupBy("archive", "node", F.substring("part", 1, length).alias("part")).agg(_joined(*columns))
+        columns = ("part", "hash")
+    levels = [level.groupBy("archive", "node").agg(_joined(*columns))]
     while span > 1:
         span = -(-span // FANOUT)
         above = levels[-1].groupBy("archive", F.floor(F.col("node") / FANOUT).alias("node"))
@@ -61,9 +67,11 @@ def audit(replica_a: DataFrame, replica_b: DataFrame) -> DataFrame:
     sides = []
     for name, records in (("a", replica_a), ("b", replica_b)):
         at = leaves(records).withColumn("position", F.coalesce(F.col("position").cast("bigint"), F.lit(-1)))
-        sides.append(stored(at, f"fixity-{name}"))
+        sides.append(stored(at.groupBy("archive", "position", "size", "hash").agg(F.count("*").alias("n")), f"fixity-{name}"))
     span = max([2, *(2 + (s.agg(F.max("position")).first()[0] or 0) for s in sides)])
-    a, b = (tree(s, span) for s in sides)
+    most = max(s.groupBy("archive", "position").count().agg(F.max("count")).first()[0] or 0 for s in sides)
+    digits = next(d for d in range(64) if most <= FANOUT ** (d + 1))
+    a, b = (tree(s, span, digits) for s in sides)
     suspect = None
     for level_a, level_b in zip(reversed(a), reversed(b)):
         if suspect is not None:

@@ -236,6 +236,15 @@ def test_fixity_finds_each_fault(spark):
     assert fixity.audit(spark.createDataFrame(rows, schema), spark.createDataFrame(rows[::-1], schema)).count() == 0
 
 
+def test_many_records_at_one_position_are_joined_in_steps(spark, monkeypatch):
+    joined = fixity._joined
+    monkeypatch.setattr(fixity, "_joined", lambda *c: F.when(F.count("*") <= 64, joined(*c)).otherwise(F.raise_error(F.lit("long list"))).alias("hash"))
+    rows = [(0, None, f"record {i % 2000}".encode()) for i in range(2500)] + [(0, 5, b"x")] * 100
+    a, b, c = (spark.createDataFrame(r, "archive bigint, position bigint, record binary") for r in (rows, rows[::-1], rows[1:]))
+    assert fixity.audit(a, b).count() == 0
+    assert [(r.archive, r.position, r.fault) for r in fixity.audit(a, c).collect()] == [(0, None, "changed")]
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
