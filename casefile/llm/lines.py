@@ -31,6 +31,11 @@ def word_sets(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
             yield number, np.unique(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
 
 
+def rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale of one byte, six steps for each doubling."""
+    return np.minimum(6 * np.log2(1.0 + counts), 255).astype(np.uint8)
+
+
 def rare_first(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words[np.lexsort((words, counts[words % np.uint64(SLOTS)]))]
 
@@ -40,7 +45,7 @@ def prefix_length(size: int, threshold: float) -> int:
 
 
 def slot_counts(docs: DataFrame, words_of) -> np.ndarray:
-    """How often the words that ``words_of`` takes from a text fall in each slot, up to 255."""
+    """How often the words that ``words_of`` takes from a text fall in each slot."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
@@ -53,18 +58,17 @@ def slot_counts(docs: DataFrame, words_of) -> np.ndarray:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for table in batch.column(1).to_pylist():
-                total += np.frombuffer(zlib.decompress(table), np.uint8)
+                total += np.frombuffer(zlib.decompress(table), np.int64)
         yield from packed({0: total})
 
     def packed(tables: dict) -> Iterator[pa.RecordBatch]:
         for key, total in tables.items():
-            body = zlib.compress(np.minimum(total, 255).astype(np.uint8), 1)
+            body = zlib.compress(total, 1)
             yield pa.RecordBatch.from_arrays([pa.array([key], pa.int32()), pa.array([body], pa.binary())], ["half", "counts"])
 
     tables = docs.select("body").mapInArrow(count, "half int, counts binary")
     merged = tables.repartition(8).mapInArrow(add, "half int, counts binary").collect()  # eight tables of fixed size
-    total = sum((np.frombuffer(zlib.decompress(r.counts), np.uint8).astype(np.int64) for r in merged), np.zeros(SLOTS, np.int64))
-    return np.minimum(total, 255).astype(np.uint8)
+    return sum((np.frombuffer(zlib.decompress(r.counts), np.int64) for r in merged), np.zeros(SLOTS, np.int64))
 
 
 def matching_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -75,9 +79,9 @@ def matching_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("body")).where("id is not null and body is not null")
     send = docs.sparkSession.sparkContext.broadcast
-    counts = send(slot_counts(rows, lambda body: (words for _, words in word_sets(body))))
+    counts = send(rarity(slot_counts(rows, lambda body: (words for _, words in word_sets(body)))))
     prefix = lambda words: rare_first(words, counts.value)[:prefix_length(len(words), threshold)]
-    shared = send(slot_counts(rows, lambda body: (prefix(words) for _, words in word_sets(body))))
+    shared = send(slot_counts(rows, lambda body: (prefix(words) for _, words in word_sets(body))) > 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +90,7 @@ def matching_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 for line, words in word_sets(body):
                     words = rare_first(words, counts.value)
                     start = words[:prefix_length(len(words), threshold)]
-                    at = np.flatnonzero(shared.value[start % np.uint64(SLOTS)] > 1)
+                    at = np.flatnonzero(shared.value[start % np.uint64(SLOTS)])
                     content = words.tobytes()
                     key = xxh3_128_digest(content)
                     found += [(int(start[i].view(np.int64)), int(i), i == at[0], id_, line, key, content) for i in at]

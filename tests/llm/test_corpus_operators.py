@@ -188,6 +188,15 @@ def test_matching_lines(docs, texts):
     assert {r.doc_id: r.removed for r in got} == {i: expected[i] for i in texts}
 
 
+def test_common_words_are_ordered_by_their_counts(spark):
+    names = [f"word{i}" for i in range(8)]
+    text = "\n".join(" ".join(names[i] for i in range(8) if n < 300 * (i + 1)) for n in range(2400))
+    counts = lines.slot_counts(spark.createDataFrame([(text.encode(),)] * 2, "body binary"), lambda body: (words for _, words in lines.word_sets(body)))
+    hashes = [next(lines.word_sets(name.encode()))[1][0] for name in names]
+    assert lines.rare_first(np.array(hashes), counts).tolist() == hashes
+    assert lines.rare_first(np.array(hashes), lines.rarity(counts)).tolist() == hashes
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = set(), {}
     for i, t in texts.items():
