@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefile.plans import census as census_plans
-from casefile.plans import classify, cohorts, counts, quality, race_rates
+from casefile.plans import classify, cohorts, counts, populations, quality, race_rates, shifts
 from casefile.session import job_folder
 from casefile.sources import census as census_sources
 from casefile.sources import libsvm as libsvm_sources
@@ -421,6 +421,32 @@ def race_disparity_job(spark, folder):
     return race_rates.race_disparity(clean(spark, folder), race_population(spark, folder))
 
 
+def race_disparity_intervals(spark, folder):
+    """The ratios of race_disparity_job with 95 % intervals, to tell disparities from chance."""
+    return race_rates.race_disparity_intervals(clean(spark, folder), race_population(spark, folder))
+
+
+def unjust_odds_job(spark, folder):
+    """Whether race changes the odds that a killing was unjust, all else allowed for."""
+    return race_rates.unjust_odds(clean(spark, folder), match_incident_places(spark, folder))
+
+
+def match_incident_populations(spark, folder):
+    """Every incident with the latest population of its state and race known in its year."""
+    return populations.match_incident_populations(clean(spark, folder), census_sources.state_totals(population(spark, folder)),
+                                                  race_population(spark, folder))
+
+
+def steadied_rate_by_state(spark, folder):
+    """States ranked by rate, small ones pulled towards the national rate."""
+    return populations.steadied_rate_by_state(clean(spark, folder), population_2016(spark, folder))
+
+
+def state_level_shifts(spark, folder):
+    """Months in which a state's level of incidents changed for good."""
+    return shifts.state_level_shifts(clean(spark, folder))
+
+
 def state_indicator_correlations(spark, folder):
     """How strongly income, schooling, poverty, unemployment, mental illness and killings go together across states."""
     illness = unemployment_vs_mental_illness(spark, folder)
@@ -473,10 +499,14 @@ def enrich_incidents(spark, folder):
     return enriched(spark, folder)
 
 
+def census_tables(spark, folder) -> dict[str, DataFrame]:
+    """All four city census tables after validation, by name."""
+    return {t: census(spark, folder, t) for t in ("city_income", "city_poverty", "city_education", "city_race_share")}
+
+
 def match_incident_places(spark, folder):
     """Every incident with its place's census figures, by exact or else by plain place name."""
-    tables = ["city_income", "city_poverty", "city_education", "city_race_share"]
-    return quality.match_incident_places(clean(spark, folder), {t: census(spark, folder, t) for t in tables})
+    return quality.match_incident_places(clean(spark, folder), census_tables(spark, folder))
 
 
 def unmatched_incident_cities(spark, folder):
@@ -595,6 +625,11 @@ def income_feature_gain(spark, folder):
     return classify.income_feature_gain(spark.read.parquet(f"{out}/table"))
 
 
+def feature_set_significance(spark, folder):
+    """Whether each larger feature set really predicts race better, by cross-validation."""
+    return classify.feature_set_significance(written_enriched(spark, folder))
+
+
 def impute_missing_race(spark, folder):
     """Predict race for clean incidents lacking it and write the predictions to their
     own table; the clean incidents are left as they are."""

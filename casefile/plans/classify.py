@@ -10,8 +10,11 @@ one coefficient per feature, so the vocabularies are as large as the model itsel
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 from casefile.functions.codes import RACE_LABELS, label_race, race_label
 from casefile.operators.ordinal import positions
 from casefile.plans.quality import with_enriched
+from casefile.session import job_folder
 from casefile.sources.incidents import with_clean_incidents
+from casefile.sources.sinks import write_table
 
 # Numeric features in vector order.
 NUMERIC_FEATURES = ["age", "share_asian", "share_black", "share_hispanic", "share_native_american",
@@ -128,9 +133,9 @@ class FittedClassifier:
     n_features: int
 
 
-def build_pipeline(numeric: list[str], one_hot: bool, max_iter: int = 10, tol: float = 1e-6) -> Pipeline:
+def build_pipeline(numeric: list[str], one_hot: bool, max_iter: int = 10, tol: float = 1e-6, parallelism: int = len(RACE_LABELS)) -> Pipeline:
     """Features (numbers, optionally one-hot weapon and first name) and a one-vs-rest
-    logistic regression."""
+    logistic regression, which fits ``parallelism`` classes at a time."""
     stages = []
     inputs = ["_numbers"]
     stages.append(VectorAssembler(inputCols=numeric, outputCol="_numbers", handleInvalid="keep"))
@@ -144,7 +149,7 @@ def build_pipeline(numeric: list[str], one_hot: bool, max_iter: int = 10, tol: f
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     lr = LogisticRegression(maxIter=max_iter, tol=tol, fitIntercept=True)
     stages.append(OneVsRest(classifier=lr, labelCol="label", featuresCol="features", predictionCol="prediction",
-                             parallelism=len(RACE_LABELS)))
+                             parallelism=parallelism))
     return Pipeline(stages=stages)
 
 
@@ -241,6 +246,48 @@ def income_feature_gain(enriched: DataFrame) -> DataFrame:
     return enriched.sparkSession.createDataFrame(results, "with_income boolean, n_train bigint, n_test bigint, accuracy double")
 
 
+def sign_test(gained: int, lost: int) -> float:
+    """The chance that as many throws of a fair coin split at least as unevenly, in either direction."""
+    n, less = gained + lost, min(gained, lost)
+    if 2 * less >= n - 1:
+        return 1.0
+    k = np.arange(max(0, less - 40 * math.isqrt(n) - 40), less)  # what is further off counts for nothing
+    steps = np.log((k + 1) / (n - k))[::-1].cumsum()  # how much rarer each split is than the one seen
+    seen = math.lgamma(n + 1) - math.lgamma(less + 1) - math.lgamma(n - less + 1) - n * math.log(2)
+    return min(1.0, 2 * math.exp(seen) * (1 + float(np.exp(steps).sum())))
+
+
+def feature_set_significance(enriched: DataFrame, folds: int = 10, at_once: int = 8) -> DataFrame:
+    """Whether each larger feature set predicts race better than the one before, or only by luck.
+
+    Every row is predicted by models that were trained without its fold, a hash of its id. For
+    each version from the second on: ``n`` ids, those right only under it (``n_gained``) or only under
+    the one before (``n_lost``), and the sign test of the two. An id is right if all its rows are.
+    Pass written rows: each of the fits reads them several times, ``at_once`` of them at a time.
+    """
+    spark = enriched.sparkSession
+    fold = hash_bucket(F.col("id").cast("string")) % folds
+    rows = enriched.withColumn("label", race_label("race")).withColumn("fold", fold)
+    present = [r.fold for r in rows.select("fold").distinct().collect()]
+    out = job_folder(spark, "feature_set_significance", fresh=True)
+
+    def predict_fold(job: tuple[int, int]) -> None:
+        version, held = job
+        model = build_pipeline(FEATURE_VERSIONS[version], version in ONE_HOT_VERSIONS, parallelism=1).fit(rows.filter(F.col("fold") != held))
+        scored = model.transform(rows.filter(F.col("fold") == held)).groupBy("id").agg(F.min(F.col("prediction") == F.col("label")).alias("right"))
+        write_table(scored, f"{out}/right/version={version}/fold={held}")
+
+    results = [(version, 0, 0, 0, 1.0) for version in sorted(FEATURE_VERSIONS)[1:]]
+    if len(present) > 1:
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(predict_fold, [(version, held) for version in FEATURE_VERSIONS for held in present]))
+        by_id = spark.read.parquet(f"{out}/right").groupBy("id").agg(*[F.max(F.when(F.col("version") == v, F.col("right"))).alias(f"v{v}") for v in FEATURE_VERSIONS])
+        versions = [row[0] for row in results]
+        sums = by_id.agg(F.count("*"), *[F.count_if(F.col(f"v{a}") & ~F.col(f"v{b}")) for v in versions for a, b in ((v, v - 1), (v - 1, v))]).first()
+        results = [(v, sums[0], sums[2 * i + 1], sums[2 * i + 2], sign_test(sums[2 * i + 1], sums[2 * i + 2])) for i, v in enumerate(versions)]
+    return spark.createDataFrame(results, "version int, n bigint, n_gained bigint, n_lost bigint, p_value double")
+
+
 def impute_race(fitted: FittedClassifier, unknown: DataFrame) -> DataFrame:
     """Predicted race codes for enriched rows whose race is missing."""
     scored = fitted.model.transform(unknown.withColumn("label", F.lit(None).cast("double")))

@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casefile.functions.parse import capped_income_side, clean_text, parse_capped_income, utc_day
+from casefile.functions.parse import capped_income_side, clean_text, parse_capped_income, trimmed, utc_day
 from casefile.operators.aggregate import count_by, key_order
+from casefile.operators.similar import close_pairs
 from casefile.plans.counts import training_cohort
 from casefile.sources.census import capped_sql, with_loaded
 from casefile.sources.incidents import CLEAN_INCIDENTS_SQL, typed_incidents
@@ -20,35 +21,25 @@ PLACE = ["city", "state"]
 
 
 def enrich(incidents: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame,
-           how: str = "inner", income: DataFrame | None = None) -> DataFrame:
+           income: DataFrame | None = None) -> DataFrame:
     """Join incidents to their place's race shares, high-school rate and poverty rate.
 
-    Exact joins on (city, state), inner by default (``how``): an incident without a row
-    in any table drops out, and a place listed twice multiplies its incidents. For inner
-    joins the census tables are joined first and dealt by place, so the incidents meet them
-    in one join, whose hot city adaptive execution can split. ``income`` adds the place's
-    median household income to inner joins.
+    Exact inner joins on (city, state): an incident without a row in any table drops out,
+    and a place listed twice multiplies its incidents. The census tables are joined first
+    and dealt by place, so the incidents meet them in one join, whose hot city adaptive
+    execution can split. ``income`` adds the place's median household income.
     """
     share_cols = ["share_white", "share_black", "share_native_american", "share_asian", "share_hispanic"]
     base = incidents.select("id", "age", "race", "armed", F.substring_index("name", " ", 1).alias("first_name"), *PLACE)
-    if how == "inner":
-        figures = (shares.select(*PLACE, *share_cols).join(education.select(*PLACE, "pct_completed_hs"), PLACE)
-                   .join(poverty.select(*PLACE, "poverty_rate"), PLACE))
-        if income is not None:
-            figures = figures.join(income.select(*PLACE, "median_income"), PLACE)
-        joined = base.join(figures.repartition(*PLACE), PLACE)
-    else:
-        joined = _joined_in_turn(base, shares.select(*PLACE, *share_cols), education, poverty, how)
+    figures = (shares.select(*PLACE, *share_cols).join(education.select(*PLACE, "pct_completed_hs"), PLACE)
+               .join(poverty.select(*PLACE, "poverty_rate"), PLACE))
+    if income is not None:
+        figures = figures.join(income.select(*PLACE, "median_income"), PLACE)
+    joined = base.join(figures.repartition(*PLACE), PLACE)
     return joined.select("id", "age", "race", "armed", "first_name", *share_cols, "pct_completed_hs", "poverty_rate",
                          *(["median_income"] if income is not None else []))
 
 
-def _joined_in_turn(base: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame, how: str) -> DataFrame:
-    """Outer joins keep each table's unmatched rows, so the tables join one after another."""
-    return (base.join(shares, PLACE, how).join(education.select(*PLACE, "pct_completed_hs"), PLACE, how)
-            .join(poverty.select(*PLACE, "poverty_rate"), PLACE, how))
-
-
 def enrich_incidents(clean: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame) -> DataFrame:
     """The classifier's incidents (training cohort) with their city census figures."""
     return enrich(training_cohort(clean), shares, education, poverty)
@@ -84,6 +75,25 @@ def match_incident_places(clean: DataFrame, tables: dict[str, DataFrame]) -> Dat
         "id", *figures, *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_exact", "n_plain")])
 
 
+def suggest_city_corrections(clean: DataFrame, tables: dict[str, DataFrame], edits: int = 2) -> DataFrame:
+    """For each incident place that no census table knows, the census places it most likely means.
+
+    ``candidates`` are the plain names of its state at the least ``distance``: characters inserted,
+    deleted or replaced, at most ``edits`` and a quarter of the city's length. Without any, the
+    list is empty and the distance null. Incidents without a city or state are left out.
+    """
+    names = reduce(DataFrame.unionByName, [t.select(*PLACE) for t in tables.values()]).dropna()
+    plain = names.select("state", F.lower(plain_place_name("city")).alias("name")).distinct()
+    places = count_by(clean.select("state", "city").dropna(), ["state", "city"], "n_incidents")
+    unknown = places.join(names.distinct(), PLACE, "left_anti").withColumn("name", F.lower("city")).join(plain, ["state", "name"], "left_anti")
+    near = close_pairs(unknown.drop("n_incidents"), plain, "name", edits, ["state"]).filter(F.col("distance") * 4 <= F.length("name"))
+    found = near.groupBy("state", "city", "distance").agg(F.array_sort(F.collect_set("other_name")).alias("candidates"))
+    best = found.groupBy("state", "city").agg(F.min(F.struct("distance", "candidates")).alias("best"))
+    none = F.expr("cast(array() as array<string>)")
+    return unknown.join(best, ["state", "city"], "left").select(
+        "state", "city", "n_incidents", "best.distance", F.coalesce("best.candidates", none).alias("candidates")).orderBy("state", "city")
+
+
 def unmatched_incident_cities(clean: DataFrame, shares: DataFrame, education: DataFrame, poverty: DataFrame) -> DataFrame:
     """Incident places missing from at least one enrichment table, with incidents lost.
 
@@ -146,8 +156,8 @@ def duplicate_city_keys(raw_tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for source, raw in raw_tables.items():
         values = F.struct(*[F.col(c) for c in CENSUS_VALUE_COLUMNS[source]])
-        parts.append(raw.select(F.lit(source).alias("source"), F.upper(F.trim("state")).alias("state"),
-                                F.trim("city").alias("city"), F.to_json(values).alias("_values")))
+        parts.append(raw.select(F.lit(source).alias("source"), F.upper(trimmed("state")).alias("state"),
+                                trimmed("city").alias("city"), F.to_json(values).alias("_values")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)

@@ -65,8 +65,8 @@ def typed_population(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         year.alias("year"),
         F.upper(clean_text("state")).alias("state"),
         population.alias("population"),
-        F.trim("gender").alias("gender"),
-        F.trim("age_group").alias("age_group"),
+        trimmed("gender").alias("gender"),
+        trimmed("age_group").alias("age_group"),
         F.when(year.isNull() | population.isNull(), F.lit(BAD_NUMBER)).alias("reject_reason"),
         *keep,
     )
@@ -100,7 +100,7 @@ def load_state_race_population(raw: DataFrame) -> DataFrame:
 
 def typed_state_codes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Trimmed lookup rows plus ``reject_reason`` ('header', then 'no_code')."""
-    name = F.trim("name")
+    name = trimmed("name")
     code = F.upper(clean_text("code"))
     header = (name == F.lit("State")) & (code == F.lit("CODE"))
     return raw.select(
@@ -124,7 +124,7 @@ def load_state_unemployment(raw: DataFrame, state_codes: DataFrame) -> DataFrame
 
     The national row keeps a null code.
     """
-    rates = raw.select(F.trim("name").alias("name"), parse_decimal("unemployment_rate").alias("unemployment_rate"))
+    rates = raw.select(trimmed("name").alias("name"), parse_decimal("unemployment_rate").alias("unemployment_rate"))
     codes = state_codes.select(F.lower("name").alias("_key"), F.col("code"))
     keyed = rates.withColumn("_key", F.lower("name"))
     return keyed.join(codes, "_key", "left").select("name", "code", "unemployment_rate")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefile.functions.parse import DECIMAL_PATTERN
+from casefile.functions.parse import DECIMAL_PATTERN, trimmed
 
 _NUMBER = DECIMAL_PATTERN.strip("^$")
 # A whole data line: a numeric label, then space-separated index:value pairs. The group is
@@ -28,7 +28,7 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
     ascending (the sorted array equals the written one and has no repeats), and values
     must be finite.
     """
-    text = raw.select(F.trim("line").alias("text"))
+    text = raw.select(trimmed("line").alias("text"))
     shaped = text.select("text", F.col("text").rlike(LINE_PATTERN).alias("_shape"),
                          F.split("text", " +").alias("_tokens"))
     pairs = shaped.select("text", "_shape", F.col("_tokens")[0].alias("_label"),

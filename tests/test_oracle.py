@@ -5,7 +5,7 @@ import pytest
 
 from casefile import jobs
 from casefile.plans import census as census_plans
-from casefile.plans import classify, cohorts, counts, quality, race_rates
+from casefile.plans import classify, cohorts, counts, populations, quality, race_rates
 from casefile.sources import audit, incidents, libsvm
 from casefile.sources import census as census_sources
 from casefile.streaming import ingest, monthly, upsert, weekly
@@ -96,6 +96,7 @@ CASES = [
     ("race_disparity_job", race_rates.RACE_DISPARITY_SQL),
     ("state_indicator_correlations", census_plans.STATE_INDICATOR_CORRELATIONS_SQL),
     ("match_incident_places", quality.MATCH_INCIDENT_PLACES_SQL),
+    ("match_incident_populations", populations.MATCH_INCIDENT_POPULATIONS_SQL),
     ("upsert_incidents", upsert.UPSERTED_INCIDENTS_SQL),
 ]
 

@@ -6,6 +6,8 @@ from casefile import jobs
 from casefile.functions.parse import clean_text
 from casefile.operators.sketch import heavy_hitters
 from casefile.plans.census import rate_by_state_year
+from casefile.plans.quality import duplicate_city_keys
+from casefile.sources.census import load_state_codes, load_state_population, load_state_unemployment, population_slice
 from casefile.sources.libsvm import parsed_lines
 
 
@@ -44,3 +46,16 @@ def test_each_folder_has_its_own_clean_table(spark, small, scratch):
     spark.conf.set(f"{jobs.CLEAN_TABLE_KEY}:{scratch}", f"{scratch}/clean")
     assert jobs.clean(spark, scratch).count() == 5
     assert jobs.clean(spark, small).count() == table.count() > 5
+
+
+def test_tabs_around_fields_are_trimmed(spark):
+    people = spark.createDataFrame([("2016\t", "\tAB", "10 ", "Total\t", "\tTotal\n")], "year string, state string, population string, gender string, age_group string")
+    assert [tuple(r) for r in population_slice(load_state_population(people)).collect()] == [("AB", 2016, 10)]
+    codes = load_state_codes(spark.createDataFrame([("State\t", "Abbrev", "Code"), ("\tAland\n", "Al.", "AL")], "name string, abbreviation string, code string"))
+    assert [tuple(r) for r in codes.collect()] == [("Aland", "Al.", "AL")]
+    jobless = spark.createDataFrame([("aland\t", "5.5")], "name string, unemployment_rate string")
+    assert [tuple(r) for r in load_state_unemployment(jobless, codes).collect()] == [("aland", "AL", 5.5)]
+    places = spark.createDataFrame([("ab\t", "Town", "1"), ("AB", "\tTown", "1")], "state string, city string, poverty_rate string")
+    assert [tuple(r) for r in duplicate_city_keys({"city_poverty": places}).collect()] == [("city_poverty", "AB", "Town", 2, 1)]
+    lines = parsed_lines(spark.createDataFrame([("\t1 3:0.5\t",), ("\t# note",)], "line string")).collect()
+    assert [(r.reject_reason, r.indices) for r in lines] == [(None, [3]), ("skipped", [None])]
