@@ -25,8 +25,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PAD, NONE = 0xFFFFFFFF, 0xFFFFFFFF
 MATRIX_CELLS = 1 << 18
-PORTION_CHARS = 4 << 20
-CACHED_CHUNKS = 500_000
+PORTION_CHARS = 1 << 20
+CACHED_CHUNKS = 200_000
 
 
 def portions(texts: list[str], most: int) -> Iterator[list[str]]:
@@ -176,6 +176,19 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     return encoded.asNondeterministic()(F.coalesce(text, F.lit("")))  # else Spark encodes once for each use
 
 
+def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """A struct of the ``ids`` that ``encode`` gives and the bytes ``decoded`` from them, by one Python worker."""
+    name = _shipped(spark, ranks_path)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for series in batches:
+            ids = list(_encoder(name).encode(series.tolist()))
+            yield pd.DataFrame({"ids": ids, "decoded": list(map(_encoder(name).decode, ids))})
+
+    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     """The UTF-8 bytes that a column of ``encode`` stands for; null gives none."""
     name = _shipped(spark, ranks_path)

@@ -39,8 +39,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
-    ids = table(spark, folder, "documents").select("doc_id", bpe.encode(spark, F.col("text"), byte_ranks()).alias("ids"))
-    both = ids.withColumn("decoded", bpe.decode(spark, F.col("ids"), byte_ranks()))
+    both = table(spark, folder, "documents").select("doc_id", bpe.round_trip(spark, F.col("text"), byte_ranks()).alias("found")).select("doc_id", "found.*")
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -12,20 +12,27 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from casefile.llm.bpe import portions
+from casefile.llm.lexicon import byte_letters
 from casefile.llm.storage import stored
 
 SCALE = 20
 LOW = np.uint64(1 << 31)
 LANES = 2048
 BLOCK_IDS = 1 << 19
-PORTION_CHARS = 4 << 20
-CACHED_WORDS = 500_000
+PORTION_CHARS = 1 << 20
+CACHED_WORDS = 400_000
+SLICE_WORDS = 4096
+# How the tokenizer cuts lower-case text into words, and the end of the letters up to Latin Extended-B.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_END = "\u0250"
 BLOCK = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, states binary, words binary, crc32 bigint"
 
@@ -80,26 +87,49 @@ class WordEncoder:
     """Ids of texts by a word-level tokenizer, as little-endian unsigned 16-bit integers.
 
     The tokenizer lower-cases and never joins characters across white space, so each word
-    between spaces or line ends is encoded once and looked up after that.
+    between spaces or line ends is encoded once and looked up after that. New Latin words are
+    merged as one text, with a null character for the end of each. All others go to the
+    tokenizer itself, some thousands at a time, as its results take much memory.
     """
 
     def __init__(self, path: str):
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
         self.tokenizer.encode_special_tokens = True
+        vocabulary, byte_of = self.tokenizer.get_vocab(with_added_tokens=False), byte_letters()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer need more than 16 bits")
+        ranks = {bytes(map(byte_of.__getitem__, token.removesuffix("</w>"))) + b"\0" * token.endswith("</w>"): i for token, i in vocabulary.items()}
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+        self.ends = np.zeros(1 << 16, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.split = regex.compile(PIECES).findall
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for part in portions(texts, PORTION_CHARS):
             words = [text.replace("\n", " ").split(" ") for text in part]
             if len(self.known) > CACHED_WORDS:
                 self.known = {"": b""}
-            new = list(set().union(*words) - self.known.keys())
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u2").tobytes()
+            new = set().union(*words) - self.known.keys()
+            latin = [word for word in new if max(word) < LATIN_END and "\0" not in word]
+            self.known.update(zip(latin, self._merged(latin)))
+            others = list(new - self.known.keys())
+            for at in range(0, len(others), SLICE_WORDS):
+                few = others[at:at + SLICE_WORDS]
+                for word, found in zip(few, self.tokenizer.encode_batch_fast(few, add_special_tokens=False)):
+                    self.known[word] = np.array(found.ids, "<u2").tobytes()
             for own in words:
                 yield b"".join(map(self.known.__getitem__, own))
 
+    def _merged(self, words: list[str]) -> Iterator[bytes]:
+        lower = map(str.lower, words)
+        pieces = [[word] if word.isalpha() else self.split(word) for word in lower]
+        ids = self.merge("".join(piece + "\0" for own in pieces for piece in own))
+        stops = np.append(0, np.flatnonzero(self.ends[ids]) + 1)[np.cumsum([len(own) for own in pieces], dtype=np.int64)] * 2
+        body, start = ids.astype("<u2").tobytes(), 0
+        for stop in stops.tolist():
+            yield body[start:stop]
+            start = stop
+
 
 @lru_cache(maxsize=1)
 def _encoder(name: str) -> WordEncoder:
