@@ -62,14 +62,16 @@ def read_latest(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(version_path(root, name, int(last)))
 
 
+BUCKETS = 4096
 MANIFEST = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("version", T.LongType())])
 
 
 class BucketedState:
-    """A table keyed by incident id, stored in id-range buckets with per-bucket versions.
+    """A table keyed by incident id, stored in a fixed number of buckets with versions.
 
-    Incident ids ascend with the incident date, so a delivery mostly touches the newest
-    buckets. Each micro-batch rewrites only the buckets holding its ids: their rows go to
+    ``width`` neighbouring ids share a bucket, and ranges of ids are dealt to the buckets in
+    turn. Incident ids ascend with the incident date, so a delivery mostly touches few
+    buckets, and what the driver knows of them never exceeds ``BUCKETS`` rows. Each micro-batch rewrites only the buckets holding its ids: their rows go to
     ``data/batch=<id>/bucket=<b>``, and a manifest version (one row per bucket, naming
     the batch that last wrote it) is written after the data. A replayed batch reads the
     previous manifest again and rewrites the same folders; readers always follow the
@@ -80,7 +82,7 @@ class BucketedState:
         self.spark, self.path, self.schema, self.width = spark, f"{root}/{name}", schema, bucket_width
 
     def bucket(self, id_col: str = "id"):
-        return F.floor(F.col(id_col) / F.lit(self.width)).cast("long")
+        return F.pmod(F.floor(F.col(id_col) / F.lit(self.width)), F.lit(BUCKETS)).cast("long")
 
     def manifest(self, batch_id: int | None) -> dict[int, int]:
         """Bucket to writing batch, as of ``batch_id`` (None: the newest manifest)."""

@@ -18,6 +18,8 @@ table. A run stopped halfway resumes after its last commit.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,24 +71,37 @@ def _pending_days(deliveries: DataFrame, ledger: DataFrame) -> list[dict]:
     return [r.asDict() for r in delivered.join(known, same, "left_anti").orderBy("day").collect()]
 
 
-def _quarantine(spark: SparkSession, rejected: DataFrame, out: str, previous: int | None, run: int) -> None:
-    """Write the rejected rows, with their day, that committed runs haven't written; a repeated run replaces its own."""
+def _quarantine(spark: SparkSession, rejected: DataFrame, days: list[dict], out: str, previous: int | None, run: int) -> None:
+    """Write the rejected rows, with their day, that committed runs haven't written; a repeated run replaces its own.
+
+    Files of the quarantine are sorted by day, so only rows of the applied ``days`` are read again."""
     if previous is not None:
         schema = T.StructType([*rejected.schema.fields, T.StructField("run", T.LongType())])
         written = spark.read.schema(schema).parquet(f"{out}/quarantine").filter(F.col("run") <= previous)
+        known = [d["day"] for d in days if d["day"] is not None]
+        if known:
+            written = written.filter(F.col("day").between(min(known), max(known)) | F.col("day").isNull())
         rejected = rejected.exceptAll(written.select(*rejected.columns))
     rejected.sortWithinPartitions("day").write.mode("overwrite").parquet(f"{out}/quarantine/run={run}")
 
 
 def apply_batches(spark: SparkSession, deliveries: DataFrame, out: str, through_day: str | None = None,
-                  bucket_width: int = 100_000, days_per_commit: int = 1000) -> DataFrame:
+                  bucket_width: int = 100_000, days_per_commit: int = 1000, look_back: int | None = None) -> DataFrame:
     """Apply every pending delivery day (up to ``through_day``) and return the curated table.
 
-    The ledger is written after each ``days_per_commit`` days."""
+    The ledger is written after each ``days_per_commit`` days. With ``look_back``, only rows loaded
+    since that many days before the last applied day are read, so that a regular run costs no
+    more as the history grows; later rows of older days wait for a run without it.
+    """
+    ledger = _ledger(spark, out)
+    last = ledger.agg(F.max("day")).first()[0] if look_back is not None else None
+    if last is not None:
+        since = datetime.combine(last - timedelta(days=look_back), time(), timezone.utc)
+        deliveries = deliveries.filter(F.col("loaded_at") >= F.lit(since))
     days = deliveries.withColumn("day", utc_day("loaded_at"))
     if through_day is not None:
         days = days.filter(F.col("day") <= F.lit(through_day).cast("date"))
-    pending = _pending_days(days, _ledger(spark, out))
+    pending = _pending_days(days, ledger)
     for at in range(0, len(pending), days_per_commit):
         _apply_days(spark, days, pending[at:at + days_per_commit], out, bucket_width)
     return curated_table(spark, out, bucket_width)
@@ -99,7 +114,7 @@ def _apply_days(spark: SparkSession, deliveries: DataFrame, days: list[dict], ou
     wanted = spark.createDataFrame([(d["day"], d["checksum"]) for d in days], "_day date, checksum string")
     rows = deliveries.join(wanted, F.col("day").eqNullSafe(F.col("_day")), "left_semi").drop("day").persist()
     typed = typed_incidents(rows).withColumn("day", utc_day("loaded_at"))
-    _quarantine(spark, rejected_incidents(rows).withColumn("day", utc_day("loaded_at")), out, previous, run)
+    _quarantine(spark, rejected_incidents(rows).withColumn("day", utc_day("loaded_at")), days, out, previous, run)
     accepted = typed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
     state = _state(spark, out, bucket_width)
     manifest = state.manifest(previous if previous is not None else -1)

@@ -95,6 +95,16 @@ def test_upsert_takes_later_rows_of_an_applied_day(spark, odd, scratch):
         assert rejects(in_parts) == rejects(at_once)
 
 
+def test_upsert_with_look_back_reads_recent_days_only(spark, odd, scratch):
+    rows = jobs.raw(spark, odd, "incidents")
+    first = rows.filter("loaded_at < '2020-01-01'")
+    ids = lambda table: {r.id for r in table.select("id").collect()}
+    upsert.apply_batches(spark, first.filter("id % 2 = 0"), scratch)
+    recent = ids(upsert.apply_batches(spark, rows, scratch, look_back=30))
+    whole = ids(upsert.apply_batches(spark, rows, scratch))
+    assert recent < whole == ids(jobs.clean(spark, odd))
+
+
 def test_upsert_resumes_after_its_last_commit(spark, odd, scratch, monkeypatch):
     raw, out = read_raw(spark, odd, "incidents"), f"{scratch}/upsert_stopped"
     n_days = raw.select(F.to_date("loaded_at")).distinct().count()
