@@ -1,12 +1,12 @@
 """Benchmark passages in a corpus, found with an Aho-Corasick automaton.
 
-The automaton holds every window of consecutive benchmark words, and one pass over a
-text finds all of them. Benchmarks too large for one automaton are searched in blocks.
+One automaton holds every window of consecutive benchmark words, with a number for each
+word as its symbol, and one pass over a text finds all of them. It takes about half a kilobyte
+for each word of the benchmark in every worker.
 """
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import ahocorasick
 import pandas as pd
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # Lower-cases A-Z and turns every other ASCII character but 0-9 and a-z into a space.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-BLOCK_BYTES = 1 << 20
 HITS = "n_words bigint, ranges array<struct<start:int,end:int>>, spans array<struct<start:int,end:int>>, items array<string>"
 
 
@@ -25,39 +24,33 @@ def normalised(body: bytes) -> list[bytes]:
     return body.translate(NORMAL).split()
 
 
-def windows(body: bytes, width: int) -> set[str]:
-    """Every window of ``width`` consecutive words, one space around each word, a character
-    per byte. A shorter text with any word is one window."""
-    words = normalised(body)
-    starts = range(max(1, len(words) - width + 1)) if words else ()
-    return {f" {b' '.join(words[i:i + width]).decode('latin-1')} " for i in starts}
+def windows(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
+    """Every window of ``width`` consecutive words; fewer words, but not none, are one window."""
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
 class Scanner:
     """Finds the windows of benchmark items in texts."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], width: int):
-        owners: dict[str, set] = {}
+        self.numbers: dict[bytes, int] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for item_id, body in items:
-            for window in windows(body, width):
-                owners.setdefault(window, set()).add(item_id)
-        self.automaton = ahocorasick.Automaton()
-        for window, ids in owners.items():
-            self.automaton.add_word(window, (window.count(" ") - 1, ids))
+            for window in windows(normalised(body), width):
+                key = tuple(self.numbers.setdefault(word, len(self.numbers) + 1) for word in window)
+                self.automaton.add_word(key, (len(key), self.automaton.get(key, (0, frozenset()))[1] | {item_id}))
         self.automaton.make_automaton()
 
     def scan(self, text: str | None) -> tuple[int, list, list, list]:
         """Number of words, hit word ranges, their character spans in ``text``, item ids."""
         words = normalised((text or "").encode())
-        line = f" {b' '.join(words).decode('latin-1')} "
-        ranges, found, at, spaces = [], set(), 0, 0
-        for end, (n, ids) in self.automaton.iter(line) if len(self.automaton) else ():
-            spaces, at = spaces + line.count(" ", at, end), end
+        ranges, found = [], set()
+        for last, (n, ids) in self.automaton.iter(tuple([self.numbers.get(word, 0) for word in words])) if words and len(self.automaton) else ():
             found |= ids
-            start = max(0, spaces - n)
+            start = last + 1 - n
             while ranges and start <= ranges[-1][1]:
                 start = min(start, ranges.pop()[0])
-            ranges.append((start, spaces))
+            ranges.append((start, last + 1))
         spans = []
         if ranges:
             places = [m.span() for m in WORD.finditer(text)]
@@ -75,30 +68,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     punctuation don't matter. A null text has no words. An item without an id marks words
     but is not listed. An item shorter than ``width`` must occur whole.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scans = [_scan(block, width)(F.col("text")).alias("hit") for block in _blocks(benchmark, item_col, item_text_col)]
-    found = reduce(DataFrame.union, (rows.select("id", F.xxhash64("text").alias("version"), hit).select("id", "version", "hit.*") for hit in scans))
-    if len(scans) > 1:
-        merged = lambda c: F.flatten(F.collect_set(c)).alias(c)
-        copies = (F.count("*") / len(scans)).cast("int").alias("copies")  # each block's scan has every input row
-        found = found.groupBy("id", "version", "n_words").agg(merged("ranges"), merged("spans"), merged("items"), copies)
-        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    hit = _scan(benchmark, item_col, item_text_col, width)(F.col(text_col)).alias("hit")
+    found = docs.select(F.col(id_col).alias("id"), hit).select("id", "hit.*")
     places = F.flatten(F.transform("ranges", lambda r: F.sequence(r["start"], r["end"] - 1)))
     return found.select(F.col("id").alias(id_col), "n_words", F.size(F.array_distinct(places)).cast("bigint").alias("n_hit"),
                         F.array_sort(F.array_distinct("items")).alias("items"), F.array_sort("spans").alias("spans"))
 
 
-def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> list[DataFrame]:
-    """The benchmark as ``item, body``, in parts of about ``BLOCK_BYTES``."""
+def _scan(benchmark: DataFrame, item_col: str, item_text_col: str, width: int):
+    """A column function that scans texts for all items."""
     body = F.coalesce(F.col(item_text_col), F.lit("")).cast("binary")
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), body.alias("body"))
-    n = 1 + (items.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // BLOCK_BYTES
-    return [items.where(F.pmod(F.xxhash64("item", "body"), F.lit(n)) == i) for i in range(n)] if n > 1 else [items]
-
-
-def _scan(items: DataFrame, width: int):
-    """A column function that scans texts for one block of items, whose size is bounded."""
-    sent = items.sparkSession.sparkContext.broadcast([(r.item, bytes(r.body)) for r in items.collect()])
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), body.alias("body")).distinct()
+    sent = benchmark.sparkSession.sparkContext.broadcast([(r.item, bytes(r.body)) for r in items.collect()])
 
     @F.pandas_udf(HITS)
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -112,6 +93,4 @@ def _scan(items: DataFrame, width: int):
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                                item_text_col: str = "text", width: int = 10) -> DataFrame:
     """``docs`` without the texts that repeat ``width`` words of a benchmark item."""
-    for block in _blocks(benchmark, item_col, item_text_col):
-        docs = docs.where(F.size(_scan(block, width)(F.col(text_col))["ranges"]) == 0)
-    return docs
+    return docs.where(F.size(_scan(benchmark, item_col, item_text_col, width)(F.col(text_col))["ranges"]) == 0)

@@ -37,6 +37,8 @@ OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KNOWN = {"email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$", "ip": r"^(?!0|10\.|127\.|192\.168\.|255)", "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))", "phone": r"^(?:\+|\()"}
 CUES = {"email": r"(?i)\b(?:e-?mail|contact|write|mailto)\b", "ip": r"(?i)\b(?:ip|host|address|server|from)\b", "card": r"(?i)\b(?:card|visa|credit|payment)\b", "phone": r"(?i)\b(?:phone|tel|call|mobile|fax)\b"}
 CONTEXT = 40
+# Matches of a text are counted in blocks of this many, so that their places take little longer than the matches.
+BLOCK = 300
 
 
 def _let(value: Column, use) -> Column:
@@ -54,14 +56,19 @@ def _valid(kind: str, match: Column) -> Column:
             "card": length.between(16, 19) & F.call_function("luhn_check", _digits(match))}[kind]
 
 
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda n, x: n + x)
+
+
 def matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
     """All leftmost matches, only valid ones of a base pattern, with code point ranges and votes."""
-    total = lambda pieces: F.aggregate(pieces, F.lit(0), lambda n, piece: n + F.length(piece))
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
 
     def each(found: Column) -> Column:
         def span(match: Column, i: Column) -> Column:
-            start = total(F.slice(found["gaps"], 1, i + 1)) + total(F.slice(found["matches"], 1, i))
+            # Everything before a match: whole blocks of matches with their gaps, the rest of its own block, its gap.
+            block = F.floor(i / BLOCK).cast("int")
+            start = _sum(F.slice(found["blocks"], 1, block)) + _sum(F.slice(found["sizes"], block * BLOCK + 1, i - block * BLOCK)) + F.length(found["gaps"][i])
             before = F.right(found["gaps"][i], F.lit(CONTEXT))
             valid = _valid(kind, match)
             return F.struct(F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), (valid & F.lit(base)).alias("base"),
@@ -70,9 +77,18 @@ def matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
         spans = F.transform(found["matches"], span)
         return F.filter(spans, lambda s: s["base"]) if base else spans
 
+    def with_sizes(found: Column) -> Column:
+        sizes = F.zip_with(found["matches"], F.slice(found["gaps"], 1, F.size(found["matches"])), lambda m, g: F.length(m) + F.length(g))
+        return F.struct(found["matches"].alias("matches"), found["gaps"].alias("gaps"), sizes.alias("sizes"))
+
+    def with_blocks(found: Column) -> Column:
+        last = F.floor(F.size(found["matches"]) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda b: _sum(F.slice(found["sizes"], b * BLOCK + 1, BLOCK)))
+        return F.struct(found["matches"].alias("matches"), found["gaps"].alias("gaps"), found["sizes"].alias("sizes"), blocks.alias("blocks"))
+
     found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps"))
     none = F.expr("cast(array() as array<struct<kind:int,start:int,end:int,base:boolean,votes:array<int>>>)")
-    return F.when(text.rlike(NEEDS[kind]), _let(found, each)).otherwise(none)
+    return F.when(text.rlike(NEEDS[kind]), _let(_let(_let(found, with_sizes), with_blocks), each)).otherwise(none)
 
 
 def reliabilities(patterns: list[tuple[tuple[int, ...], float]], rounds: int = 50) -> list[float]:

@@ -111,12 +111,21 @@ def test_benchmark_passages(spark, docs, texts):
     assert clean.columns == docs.columns and clean.count() == sum(not r.n_hit for r in got.values())
 
 
-def test_benchmark_in_blocks_gives_the_same(spark, docs, monkeypatch):
+def test_repeated_rows_and_items_each_count(spark, docs):
     benchmark = spark.createDataFrame([(i, COMMON[i * 5:]) for i in range(6)], "item_id bigint, text string")
     docs = docs.union(docs.where("doc_id < 50")).union(docs.withColumn("doc_id", F.lit(None)))
-    whole = sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect(), key=str)
-    monkeypatch.setattr(decontam, "BLOCK_BYTES", 200)
-    assert sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect(), key=str) == whole
+    found = decontam.benchmark_hits(docs, benchmark.union(benchmark)).drop("spans").collect()
+    assert len(found) == docs.count()
+    assert sorted(found, key=str) == sorted(decontam.benchmark_hits(docs, benchmark).drop("spans").collect(), key=str)
+
+
+def test_a_large_benchmark_fits_one_automaton():
+    dice = random.Random(9)
+    words = [f"w{i}".encode() for i in range(5000)]
+    items = [(str(i), b" ".join(dice.choices(words, k=200))) for i in range(1000)]
+    scanner = decontam.Scanner(items, 10)
+    text = f"x {items[7][1].decode()} y {items[8][1][:60].decode()}"
+    assert scanner.scan(text)[1][0] == (1, 201) and scanner.scan(text)[3] == ["7", "8"]
 
 
 def test_byte_pairs_equal_tiktoken(spark, docs, texts):
@@ -175,6 +184,30 @@ def test_personal_data(spark):
         assert set(got[i][0].split(",")) - {""} <= set(got[i][1].split(","))
 
 
+def test_base_spans_equal_the_plain_patterns(spark):
+    dice = random.Random(11)
+    parts = ["a@b.c", "x.y@z-1.org", "+49 30 1234567", "10.0.0.1", "256.1.1.1.1", "4111 1111 1111 1111", "5500-0000-0000-0004", "12", "7", " ", ", ", ".", "-", "@", "+", "(", "é", "漢", "\n", "1.2.3.4.5"]
+    texts = ["".join(dice.choices(parts, k=dice.randint(1, 30))) for _ in range(400)]
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, match):
+        digits = re.sub("[^0-9]", "", match)
+        twice = [int(d) * 2 for d in digits[-2::-2]]
+        luhn = (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in twice)) % 10 == 0
+        return {"email": True, "ip": kind != "ip" or all(int(p) <= 255 for p in match.split(".")), "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}[kind]
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in pii.personal_data(rows).select("doc_id", pii.as_text(F.col("base")).alias("base")).collect():
+        assert r.base == ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in plain.items() for m in re.finditer(p, texts[r.doc_id]) if valid(k, m.group()))
+
+
+def test_many_numbers_in_one_text(spark):
+    text = ", ".join(f"10.0.{i % 256}.{i // 256}" for i in range(20_000))
+    found = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert len(found.base) == 20_000
+    assert [text[s.start:s.end] for s in found.base] == text.split(", ")
+
+
 def test_matching_lines(docs, texts):
     seen, expected = [], collections.defaultdict(list)
     for i, t in texts.items():
