@@ -13,12 +13,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from casefile.llm.bpe import SPACE, portions
+from casefile.llm.bpe import SPACE
 from casefile.llm.lexicon import Vocabulary
 from casefile.llm.storage import stored
 
@@ -26,7 +27,7 @@ from casefile.llm.storage import stored
 OTHER_SPACE = SPACE.replace(" ", "", 1)
 PART = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
 IDS = 1 << 16
-PORTION_CHARS = 1 << 20
+PORTION_BYTES = 1 << 19
 FREQUENT_PAIRS = 1 << 18
 
 
@@ -46,27 +47,28 @@ class Aligner:
             self.same[i] = by_bytes.get(own, IDS)
         self.names = np.array([f"{i}{end}" for end in (",", "|", ";", "") for i in range(IDS)], object)
 
-    def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes, bytes]]:
-        """For each text: both numbers of tokens, the groups, and the links of equal and of unequal bytes."""
-        for part in portions(texts, PORTION_CHARS):
-            parts = [PART.findall(" " + text) if text else [] for text in part]
-            known = self._learn(list(set().union(*parts)))
-            for own in parts:
-                found = [known.get(word) for word in own]
-                if not found or None in found:  # the pieces don't give back the text
-                    yield 0, 0, "", b"", b""
-                    continue
-                n_a, n_b, groups, same, pairs = zip(*found)
-                yield sum(n_a), sum(n_b), ";".join(groups), b"".join(same), b"".join(pairs)
-
-    def _learn(self, words: list[str]) -> dict[str, tuple]:
+    def align(self, texts: list[str]) -> Iterator[tuple[int, str, bytes]]:
+        """For each text: both numbers of tokens (a's times 2**32), the groups, and the links as 32-bit integers, a-id first."""
+        parts = [PART.findall(" " + text) if text else [] for text in texts]
+        known = self._learn(list(set().union(*parts)))
+        for own in parts:
+            found = [known.get(word) for word in own]
+            if not found or None in found:  # the pieces don't give back the text
+                yield 0, "", b""
+                continue
+            sizes, groups, links = zip(*found)
+            yield sum(sizes), ";".join(groups), b"".join(links)
+
+    def _learn(self, words: list[str]) -> dict[str, tuple[int, str, bytes]]:
         pieces = self.b.encode([word[1:] for word in words], num_threads=1)  # the model puts a space before each
-        pieces = [[self.b.piece_to_id("▁")] if word == " " else own for word, own in zip(words, pieces)]
-        whole = [(word, own) for word, own in zip(words, pieces) if b"".join(map(self.b_bytes.__getitem__, own)) == word.encode()]
-        if not whole:
+        pieces = [own if word != " " else [self.b.piece_to_id("▁")] for word, own in zip(words, pieces)]
+        given_back = lambda lists: b"".join(map(self.b_bytes.__getitem__, chain(*lists)))
+        if given_back(pieces) != "".join(words).encode():
+            whole = [(word, own) for word, own in zip(words, pieces) if given_back([own]) == word.encode()]
+            words, pieces = [word for word, _ in whole], [own for _, own in whole]
+        if not words:
             return {}
-        words, pieces = zip(*whole)
-        ids = self.a.encode_words(list(words))
+        ids = self.a.encode_words(words)
         a, b = np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4").astype(np.int64), np.fromiter(chain(*pieces), np.int64)
         a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b_lengths[b])
         stops = np.cumsum([len(word.encode()) for word in words])
@@ -75,11 +77,8 @@ class Aligner:
         both = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
         twice = both[1:] == both[:-1]
         ends, cuts = both[np.append(~twice, True)], both[1:][twice]
-        link_a, link_b = a[np.searchsorted(a_ends, ends)], b[np.searchsorted(b_ends, ends)]
-        same = self.same[link_a] == link_b
-        same_before, links = np.concatenate([[0], np.cumsum(same)]), np.searchsorted(ends, stops) + 1
-        same_stops, pair_stops = 2 * same_before[links], 4 * (links - same_before[links])
-        same_ids, pairs = link_a[same].astype("<u2").tobytes(), (link_a << 16 | link_b)[~same].astype("<u4").tobytes()
+        links = (a[np.searchsorted(a_ends, ends)] << 16 | b[np.searchsorted(b_ends, ends)]).astype("<u4").tobytes()
+        link_stops = (4 * np.searchsorted(ends, stops) + 4).tolist()
 
         # Tokens in order of their groups, side a first, each with the sign that follows it.
         side = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
@@ -88,10 +87,10 @@ class Aligner:
         sign = np.where(np.diff(side, append=-1) == 0, 0, np.where(side % 2 == 0, 1, 2))
         token_stops = np.searchsorted(side, 2 * np.searchsorted(cuts, stops) + 1, "right")
         sign[token_stops - 1] = 3
-        names = self.names[sign * IDS + tokens].tolist()
-        slices = lambda at: zip([0, *at.tolist()], at.tolist())
-        return {word: (len(ids[word]) // 4, len(own), "".join(names[i:j]), same_ids[k:l], pairs[m:n]) for word, own, (i, j), (k, l), (m, n)
-                in zip(words, pieces, slices(token_stops), slices(same_stops), slices(pair_stops))}
+        names, token_stops = self.names[sign * IDS + tokens].tolist(), token_stops.tolist()
+        n_a, n_b = (np.diff(np.searchsorted(side_ends, stops), prepend=-1) for side_ends in (a_ends, b_ends))
+        return dict(zip(words, zip((n_a << 32 | n_b).tolist(), ["".join(names[i:j]) for i, j in zip([0, *token_stops], token_stops)],
+                                   [links[i:j] for i, j in zip([0, *link_stops], link_stops)])))
 
 
 @lru_cache(maxsize=1)
@@ -110,21 +109,31 @@ def align(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", tex
     for path in (a_path, b_path):
         docs.sparkSession.sparkContext.addFile(path)
     names = [path.rsplit("/", 1)[-1] for path in (a_path, b_path)]
-    columns = {"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "same": pa.binary(), "pairs": pa.binary()}
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for texts in portions(batch.column(1).to_pylist(), PORTION_CHARS):
-                if texts:
-                    found = zip(*_aligner(*names).align(texts))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *(pa.array(c, t) for c, t in zip(found, columns.values()))], [id_col, *columns])
-                at += len(texts)
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
+            cuts = (np.flatnonzero(np.diff(sizes // PORTION_BYTES)) + 1).tolist()
+            for start, stop in zip([0, *cuts], [*cuts, len(sizes)] if len(sizes) else []):
+                aligner, part = _aligner(*names), batch.slice(start, stop - start)
+                sizes, groups, links = zip(*aligner.align(part.column(1).to_pylist()))
+                tokens, pairs = np.array(sizes, np.int64), np.frombuffer(b"".join(links), "<u4")
+                row, same = np.repeat(np.arange(len(links)), [len(own) // 4 for own in links]), aligner.same[pairs >> 16] == (pairs & 0xFFFF)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(tokens >> 32), pa.array(tokens & 0xFFFFFFFF), pa.array(groups, pa.string()),
+                     _binary((pairs[same] >> 16).astype("<u2"), row[same], len(links)), _binary(pairs[~same], row[~same], len(links))],
+                    [id_col, "n_a", "n_b", "groups", "same", "pairs"])
 
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
     return rows.mapInArrow(aligned, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_a bigint, n_b bigint, groups string, same binary, pairs binary")
 
 
+def _binary(numbers: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """A binary column of the numbers of each row."""
+    offsets = np.searchsorted(row, np.arange(rows + 1)) * numbers.itemsize
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(numbers.tobytes())])
+
+
 def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a binary column one after another, and the row of each."""
     rows = column.to_pylist()
