@@ -143,4 +143,4 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
     dropped = (exact_duplicates(docs, id_col, text_col, keep).where(~F.col("kept"))
                .select(F.col(id_col).alias("_dropped_id"), F.col("text_sha256").alias("_dropped_digest")))
     digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped_id")) & (digest == F.col("_dropped_digest")), "left_anti")
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped_id"]) & (digest == dropped["_dropped_digest"]), "left_anti")

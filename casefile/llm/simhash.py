@@ -127,4 +127,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with the smallest id of each near-duplicate group; rows without an id stay."""
     dropped = near_duplicates(docs, id_col, text_col, width, max_bits).where(F.col("component_id") != F.col(id_col))
-    return docs.join(dropped.select(F.col(id_col).alias("_dropped_id")), docs[id_col] == F.col("_dropped_id"), "left_anti")
+    dropped = dropped.select(F.col(id_col).alias("_dropped_id"))
+    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
