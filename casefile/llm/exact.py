@@ -2,9 +2,10 @@
 
 Each task first inserts the texts it reads into a compressed radix (Patricia) trie, so a
 text that fills a third of the table leaves each task once. The distinct texts are then
-dealt by length and SHA-256. Spark sorts every partition by that pair, spilling to disk
-when it must, and the full byte strings of one pair at a time form the subtree in memory.
-A terminal node holds the id that stays and the number of rows.
+dealt by ranges of length and hash, and each partition inserts all its full byte strings
+into one trie. They arrive in byte order, so once the trie is large, every subtree beside
+the latest text is complete: it is written out and forgotten. A terminal node holds the id
+that stays and the number of rows.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TASK_TRIE_BYTES = 32 << 20
+LENGTH_RANGE = 64
+HASH_DIGITS = 4
 
 
 class RadixTrie:
@@ -51,6 +54,16 @@ class RadixTrie:
             if node.value is not None:
                 yield node
 
+    def release(self, key: bytes) -> Iterator["RadixTrie"]:
+        """Cut off every subtree beside the path to ``key`` and return its terminals."""
+        node, at = self, 0
+        while node is not None:
+            onward = node.children.pop(key[at], None) if at < len(key) else None
+            for child in node.children.values():
+                yield from child.terminals()
+            node.children = {} if onward is None else {key[at]: onward}
+            node, at = onward, at + len(onward.label) if onward else at
+
 
 def _shared(a: bytes, b: bytes) -> int:
     """Length of the common prefix, by bisection over slices."""
@@ -64,6 +77,10 @@ def _shared(a: bytes, b: bytes) -> int:
     return low
 
 
+def content_hash(text):
+    return F.sha2(text, 256)
+
+
 def _better(pick, a, b):
     return b if a is None else a if b is None else pick(a, b)
 
@@ -79,18 +96,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pick = {"smallest": min, "largest": max}[keep]
     id_type = docs.schema[id_col].dataType
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).alias("length"), F.sha2(text, 256).alias("digest"),
-                       text.cast("binary").alias("body"))
+    rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).alias("length"), content_hash(text).alias("digest"),
+                       F.xxhash64(text).alias("twin"), text.cast("binary").alias("body"))
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, held = RadixTrie(), 0
         for batch in batches:
-            for id_, length, digest, body in zip(*(c.to_pylist() for c in batch.columns)):
+            for id_, length, digest, twin, body in zip(*(c.to_pylist() for c in batch.columns)):
                 node = trie.insert(body)
                 if node.value is None:
-                    node.value, held = [id_, length, digest, body, 1], held + length + 200
+                    node.value, held = [id_, length, digest, twin, body, 1], held + length + 200
                 else:
-                    node.value[0], node.value[4] = _better(pick, node.value[0], id_), node.value[4] + 1
+                    node.value[0], node.value[5] = _better(pick, node.value[0], id_), node.value[5] + 1
                 if held > TASK_TRIE_BYTES:
                     yield from _rows(trie)
                     trie, held = RadixTrie(), 0
@@ -102,33 +119,27 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             yield _batch(found[at:at + 2000], texts_schema)
 
     def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, subtree = None, RadixTrie()
+        trie, held = RadixTrie(), 0
         for batch in batches:
-            done = []
-            for id_, length, digest, body, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if (length, digest) != key:
-                    done += _owner(key, subtree)
-                    key, subtree = (length, digest), RadixTrie()
-                node = subtree.insert(body)
-                best, total = node.value or (None, 0)
-                node.value = _better(pick, best, id_), total + n
-            yield _batch(done, owners_schema)
-        yield _batch(_owner(key, subtree), owners_schema)
-
-    def _owner(key, subtree: RadixTrie) -> list:
-        found = [node.value for node in subtree.terminals()]
-        if len(found) > 1:
-            raise ValueError(f"different texts share the SHA-256 {key[1]} and the length {key[0]}")
-        return [(*key, *value) for value in found]
+            for id_, length, digest, twin, body, n in zip(*(c.to_pylist() for c in batch.columns)):
+                node = trie.insert(body)
+                if node.value is None:
+                    node.value, held = [length, digest, twin, id_, n], held + length + 200
+                else:
+                    node.value[3:] = _better(pick, node.value[3], id_), node.value[4] + n
+                if held > TASK_TRIE_BYTES:
+                    yield _batch([done.value for done in trie.release(body)], owners_schema)
+                    held = length
+        yield _batch([node.value for node in trie.terminals()], owners_schema)
 
     sample = docs.limit(0).select(F.col(id_col).alias("id")).toArrow().schema.field("id").type
-    texts_schema = pa.schema([("id", sample), ("length", pa.int32()), ("digest", pa.string()), ("body", pa.binary()), ("n", pa.int64())])
-    owners_schema = pa.schema([("length", pa.int32()), ("digest", pa.string()), ("keep_id", sample), ("group_size", pa.int64())])
+    texts_schema = pa.schema([("id", sample), ("length", pa.int32()), ("digest", pa.string()), ("twin", pa.int64()), ("body", pa.binary()), ("n", pa.int64())])
+    owners_schema = pa.schema([("length", pa.int32()), ("digest", pa.string()), ("twin", pa.int64()), ("keep_id", sample), ("group_size", pa.int64())])
     kind = id_type.simpleString()
-    texts = rows.mapInArrow(of_task, f"id {kind}, length int, digest string, body binary, n bigint")
-    owned = (texts.repartition("length", "digest").sortWithinPartitions("length", "digest")
-             .mapInArrow(owners, f"length int, digest string, keep_id {kind}, group_size bigint"))
-    return (rows.drop("body").join(owned, ["length", "digest"])
+    texts = rows.mapInArrow(of_task, f"id {kind}, length int, digest string, twin bigint, body binary, n bigint")
+    owned = (texts.repartition(F.floor(F.col("length") / LENGTH_RANGE), F.substring("digest", 1, HASH_DIGITS)).sortWithinPartitions("body")
+             .mapInArrow(owners, f"length int, digest string, twin bigint, keep_id {kind}, group_size bigint"))
+    return (rows.drop("body").join(owned, ["length", "digest", "twin"])
             .select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))
 

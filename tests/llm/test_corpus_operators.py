@@ -68,6 +68,26 @@ def test_radix_trie_holds_each_string_once():
     assert sorted(n.value for n in trie.terminals()) == sorted(collections.Counter(keys).values())
 
 
+def test_finished_subtrees_leave_the_trie():
+    keys = sorted({bytes(random.Random(i).choices(b"ab", k=i % 9)) for i in range(300)})
+    trie, left = exact.RadixTrie(), []
+    for n, key in enumerate(keys):
+        trie.insert(key).value = key
+        if n % 7 == 0:
+            left += [node.value for node in trie.release(key)]
+            assert all(key.startswith(node.value) for node in trie.terminals())
+    assert sorted(left + [node.value for node in trie.terminals()]) == keys
+
+
+def test_texts_with_one_digest_have_their_own_owners(docs, texts, monkeypatch):
+    monkeypatch.setattr(exact, "content_hash", lambda text: F.lit("same"))
+    monkeypatch.setattr(exact, "LENGTH_RANGE", 1 << 30)
+    first = {}
+    for i, t in texts.items():
+        first.setdefault(t or "", i)
+    assert {r.doc_id: r.keep_id for r in exact.exact_duplicates(docs).collect()} == {i: first[t or ""] for i, t in texts.items()}
+
+
 def test_near_duplicates(docs, texts):
     rows = simhash.near_duplicates(docs).collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in rows}
@@ -278,6 +298,16 @@ def test_fixity_finds_each_fault(spark):
     assert fixity.audit(spark.createDataFrame(rows, schema), spark.createDataFrame(rows[::-1], schema)).count() == 0
 
 
+def test_each_level_is_built_once(spark, monkeypatch):
+    built, write = [], fixity.stored
+    monkeypatch.setattr(fixity, "stored", lambda df, name: built.append(name) or write(df, name))
+    records = spark.createDataFrame([(0, p, b"x") for p in range(300)], "archive bigint, position bigint, record binary")
+    levels = fixity.tree(fixity.leaves(records).withColumn("n", F.lit(1)), 300)
+    assert len(built) == len(levels) == 4
+    assert [level.count() for level in levels] == [300, 19, 2, 1]
+    assert not any("Aggregate" in level._jdf.queryExecution().toString() for level in levels)
+
+
 def test_many_records_at_one_position_are_joined_in_steps(spark, monkeypatch):
     joined = fixity._joined
     monkeypatch.setattr(fixity, "_joined", lambda *c: F.when(F.count("*") <= 64, joined(*c)).otherwise(F.raise_error(F.lit("long list"))).alias("hash"))
