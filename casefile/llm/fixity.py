@@ -36,17 +36,18 @@ def leaves(records: DataFrame) -> DataFrame:
 
 def tree(level: DataFrame, span: int, digits: int = 0) -> list[DataFrame]:
     """Levels ``archive, node, hash`` from the leaves to one root for each archive, for
-    archives whose record positions are less than ``span``. Leaves are distinct and have their
+    archives whose record positions are less than ``span``. Each level is built once, from the
+    written one below. Leaves are distinct and have their
     number ``n``; those of one position are first joined by up to ``digits`` digits of their hashes."""
     columns, level = ("hash", "size", "n"), level.withColumnRenamed("position", "node").withColumn("part", F.col("hash"))
     for length in range(digits, 0, -1):
         level = level.groupBy("archive", "node", F.substring("part", 1, length).alias("part")).agg(_joined(*columns))
         columns = ("part", "hash")
-    levels = [level.groupBy("archive", "node").agg(_joined(*columns))]
+    levels = [stored(level.groupBy("archive", "node").agg(_joined(*columns)), "tree")]
     while span > 1:
         span = -(-span // FANOUT)
         above = levels[-1].groupBy("archive", F.floor(F.col("node") / FANOUT).alias("node"))
-        levels.append(above.agg(_joined("node", "hash")))
+        levels.append(stored(above.agg(_joined("node", "hash")), "tree"))
     return levels
 
 
