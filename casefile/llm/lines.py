@@ -148,3 +148,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_lines(text, removed):
     """A column: ``text`` without the lines whose numbers are in ``removed``."""
     return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
+
+
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
+    """``docs`` with each text less its lines that match earlier ones; all rows and columns stay.
+
+    Null texts and rows without an id stay as they are. Rows that share an id each lose the
+    lines found under it.
+    """
+    found = matching_lines(docs, id_col, text_col, threshold).groupBy("id").agg(F.collect_list("line").alias("removed"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).cast("bigint").alias("own_id"))
+    joined = rows.join(found, F.col("own_id") == F.col("id"), "left")
+    text = F.when(F.col("removed").isNull(), F.col("row")[text_col]).otherwise(keep_lines(F.col("row")[text_col], F.col("removed")))
+    return joined.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

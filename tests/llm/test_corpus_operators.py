@@ -239,6 +239,9 @@ def test_matching_lines(docs, texts):
                 seen.append(own)
     got = lines.repeated_lines(docs).collect()
     assert {r.doc_id: r.removed for r in got} == {i: expected[i] for i in texts}
+    rest = lines.without_repeated_lines(docs)
+    kept = {i: t and "\n".join(x for n, x in enumerate(t.split("\n")) if n not in expected[i]) for i, t in texts.items()}
+    assert rest.columns == docs.columns and {r.doc_id: r.text for r in rest.collect()} == kept
 
 
 def test_common_words_are_ordered_by_their_counts(spark):
