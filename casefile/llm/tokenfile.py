@@ -6,13 +6,13 @@ each block decodes on its own, and a checksum guards it. Files are Parquet: ``bl
 the coded ids, ``places`` with the number of ids before each block, and ``frequencies``.
 """
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,11 +28,16 @@ LOW = np.uint64(1 << 31)
 LANES = 2048
 BLOCK_IDS = 1 << 19
 PORTION_CHARS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 SLICE_WORDS = 4096
-# How the tokenizer cuts lower-case text into words, and the end of the letters up to Latin Extended-B.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-LATIN_END = "\u0250"
+# A private character that stands for a word with other than Latin characters, and its id.
+MARK, PLACE = "\ue000", 1 << 16
+# Characters up to Latin Extended-B, less the null character and the one letter that has two in lower case.
+NOT_LATIN = re.compile("[^\x01-\u012f\u0131-\u024f]").search
+SPACE, SINGLE, OTHER, LETTER = range(4)
+LATIN = [chr(code) for code in range(0x250)]
+KINDS = np.array([SPACE if c in "\t\n\v\f\r \x85\xa0" else LETTER if c.isalpha() else SINGLE if c.isnumeric() or c == "\0" else OTHER for c in LATIN], np.uint8)
+LOWER = np.array([ord(MARK), *(ord(c.lower()[0]) for c in LATIN[1:])], "<u4")
 BLOCK = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, states binary, words binary, crc32 bigint"
 
@@ -86,49 +91,68 @@ def expand(states: bytes, words: bytes, n: int, table: Frequencies) -> np.ndarra
 class WordEncoder:
     """Ids of texts by a word-level tokenizer, as little-endian unsigned 16-bit integers.
 
-    The tokenizer lower-cases and never joins characters across white space, so each word
-    between spaces or line ends is encoded once and looked up after that. New Latin words are
-    merged as one text, with a null character for the end of each. All others go to the
-    tokenizer itself, some thousands at a time, as its results take much memory.
+    The tokenizer lower-cases, cuts texts into runs of letters, single digits and runs of
+    other characters, and merges within each. Latin text is cut by array operations and
+    merged in one call, with a null character for the end of each piece. Words with other
+    characters go to the tokenizer itself, some thousands at a time, as its results take much
+    memory; their ids are kept for later texts, and a mark holds their place in the Latin text.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
         self.tokenizer.encode_special_tokens = True
         vocabulary, byte_of = self.tokenizer.get_vocab(with_added_tokens=False), byte_letters()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer need more than 16 bits")
         ranks = {bytes(map(byte_of.__getitem__, token.removesuffix("</w>"))) + b"\0" * token.endswith("</w>"): i for token, i in vocabulary.items()}
-        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
-        self.ends = np.zeros(1 << 16, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.split = regex.compile(PIECES).findall
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={MARK + "\0": PLACE}).encode_to_numpy
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for part in portions(texts, PORTION_CHARS):
-            words = [text.replace("\n", " ").split(" ") for text in part]
+            odd = [[word for word in text.replace("\n", " ").split(" ") if NOT_LATIN(word)] if NOT_LATIN(text) else [] for text in part]
             if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-            new = set().union(*words) - self.known.keys()
-            latin = [word for word in new if max(word) < LATIN_END and "\0" not in word]
-            self.known.update(zip(latin, self._merged(latin)))
-            others = list(new - self.known.keys())
-            for at in range(0, len(others), SLICE_WORDS):
-                few = others[at:at + SLICE_WORDS]
+                self.known = {}
+            new = list(set().union(*odd) - self.known.keys())
+            for at in range(0, len(new), SLICE_WORDS):
+                few = new[at:at + SLICE_WORDS]
                 for word, found in zip(few, self.tokenizer.encode_batch_fast(few, add_special_tokens=False)):
                     self.known[word] = np.array(found.ids, "<u2").tobytes()
-            for own in words:
-                yield b"".join(map(self.known.__getitem__, own))
-
-    def _merged(self, words: list[str]) -> Iterator[bytes]:
-        lower = map(str.lower, words)
-        pieces = [[word] if word.isalpha() else self.split(word) for word in lower]
-        ids = self.merge("".join(piece + "\0" for own in pieces for piece in own))
-        stops = np.append(0, np.flatnonzero(self.ends[ids]) + 1)[np.cumsum([len(own) for own in pieces], dtype=np.int64)] * 2
-        body, start = ids.astype("<u2").tobytes(), 0
-        for stop in stops.tolist():
-            yield body[start:stop]
-            start = stop
+            for text, own in zip(part, odd):
+                if own:
+                    text = " ".join("\0" if NOT_LATIN(word) else word for word in text.replace("\n", " ").split(" "))
+                yield self._merged(text, own)
+
+    def _merged(self, text: str, odd: list[str]) -> bytes:
+        """Ids of a Latin text in which null characters stand for the words ``odd``."""
+        found, odd, at = [], iter(odd), 0
+        while at < len(text):
+            stop = text.find(" ", at + PORTION_CHARS) + 1 or len(text)
+            ids = self.merge(end_pieces(text[at:stop]), allowed_special="all")
+            start = 0
+            for place in np.flatnonzero(ids == PLACE).tolist():
+                found += ids[start:place].astype("<u2").tobytes(), self.known[next(odd)]
+                start = place + 1
+            found.append(ids[start:].astype("<u2").tobytes())
+            at = stop
+        return b"".join(found)
+
+
+def end_pieces(text: str) -> str:
+    """The lower-case pieces of a Latin text, each with a null character after it."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kind, codes = KINDS[codes], LOWER[codes]
+    ends = np.append(kind[1:] != kind[:-1], True) | (kind == SINGLE)
+    # An apostrophe on its own takes the ending after it: 's 't 'm 'd 're 've 'll.
+    for i in np.flatnonzero((codes == ord("'")) & ends & np.append(True, kind[:-1] != OTHER)).tolist():
+        ending = codes[i + 1:i + 3].tobytes().decode("utf-32-le")
+        size = 1 if ending[:1] in ("s", "t", "m", "d") else 2 if ending in ("re", "ve", "ll") else 0
+        if size:
+            ends[i], ends[i + size] = False, True
+    shown = kind != SPACE
+    widths = 1 + ends[shown]
+    pieces = np.repeat(codes[shown], widths)
+    pieces[(np.cumsum(widths) - 1)[widths == 2]] = 0
+    return pieces.tobytes().decode("utf-32-le")
 
 
 @lru_cache(maxsize=1)
