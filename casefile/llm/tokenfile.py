@@ -96,6 +96,7 @@ class WordEncoder:
     merged in one call, with a null character for the end of each piece. Words with other
     characters go to the tokenizer itself, some thousands at a time, as its results take much
     memory; their ids are kept for later texts, and a mark holds their place in the Latin text.
+    The strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str):

@@ -282,6 +282,20 @@ def test_token_files(spark, docs, texts, scratch):
         before += len(ids)
 
 
+def test_words_in_any_script_equal_the_tokenizer(monkeypatch):
+    path, dice = vocabulary("word_bpe_49k.json"), random.Random(4)
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    latin = [chr(code) for code in range(0x250)]
+    mixed = [*"''''' \n\tstmdrevlSTLREV01,.-", "’", "Я", "中", "é", "İ", "\0", "😀", " ", "<|endoftext|>", "</w>"]
+    odd = ["", " ", "'", "it's we'll I'M !'s 's''t 'sam", *(c + "a" + c + " 1" + c for c in latin)]
+    odd += ["".join(dice.choices(mixed + latin * (n % 2), k=dice.randint(1, 60))) for n in range(4000)]
+    expected = [found.ids for found in plain.encode_batch(odd, add_special_tokens=False)]
+    for most in (tokenfile.PORTION_CHARS, 10):  # long texts are cut between words
+        monkeypatch.setattr(tokenfile, "PORTION_CHARS", most)
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in tokenfile.WordEncoder(path).encode(odd)] == expected
+
+
 def test_a_changed_block_fails_its_checksum(spark, docs, scratch):
     tokenfile.write(docs, f"{scratch}/ids", vocabulary("word_bpe_49k.json"), end_id=2)
     damaged = f"{scratch}/damaged"
