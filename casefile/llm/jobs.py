@@ -64,7 +64,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds mail addresses, IP addresses, card and phone numbers."""
     found = pii.personal_data(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
+    # The filter is SQL because a lambda with a second parameter would get each span's position in it.
+    counts = [F.expr(f"size(filter(base, s -> s.kind = {i}))").cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.as_text(F.col("base")), 256).alias("base_sha256"), pii.as_text(F.col("spans")).alias("spans"))
 
 

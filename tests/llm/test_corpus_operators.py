@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casefile.llm import bpe, decontam, exact, fixity, langid, lines, pii, repeats, simhash, tokenfile
+from casefile.llm import bpe, decontam, exact, fixity, jobs, langid, lines, pii, repeats, simhash, tokenfile
 
 SCHEMA = "doc_id bigint, text string, lang string, id string, n_words string, _row string"
 COMMON = "once upon a time there was a king who had three sons and a very old horse that could talk to all the birds of the wood"
@@ -204,6 +204,13 @@ def test_personal_data(spark):
         assert set(got[i][0].split(",")) - {""} <= set(got[i][1].split(","))
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    texts = ["a@b.c, d@e.f and g@h.i from 10.0.0.1", "10.0.0.1 10.0.0.2 +33 1 23 45 67 89", "4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.personal_data_in_documents(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(3, 1, 0, 0), (0, 2, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0)]
+
+
 def test_base_spans_equal_the_plain_patterns(spark):
     dice = random.Random(11)
     parts = ["a@b.c", "x.y@z-1.org", "+49 30 1234567", "10.0.0.1", "256.1.1.1.1", "4111 1111 1111 1111", "5500-0000-0000-0004", "12", "7", " ", ", ", ".", "-", "@", "+", "(", "é", "漢", "\n", "1.2.3.4.5"]
