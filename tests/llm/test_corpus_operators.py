@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casefile.llm import bpe, decontam, exact, fixity, jobs, langid, lines, pii, repeats, simhash, tokenfile
+from casefile.llm import bpe, components, decontam, exact, fixity, jobs, langid, lines, pii, repeats, simhash, tokenfile
 
 SCHEMA = "doc_id bigint, text string, lang string, id string, n_words string, _row string"
 COMMON = "once upon a time there was a king who had three sons and a very old horse that could talk to all the birds of the wood"
@@ -193,6 +193,23 @@ def test_unlearned_languages_are_rejected(spark):
     assert langid.of_known_language(spark.createDataFrame(unknown, schema), model).count() == 0
 
 
+def test_components_never_broadcast_the_graph(spark, monkeypatch):
+    ids, plans = list(range(200)), []
+    random.Random(3).shuffle(ids)
+    links = spark.createDataFrame([*zip(ids, ids[1:]), (900, 901), (902, 902)], "a bigint, b bigint")
+    checkpoint = type(links).checkpoint
+
+    def with_plan(df):
+        result = checkpoint(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(type(links), "checkpoint", with_plan)
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert found == dict.fromkeys(ids, 0) | {900: 900, 901: 900}
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_personal_data(spark):
     texts = ["mail bob@example.com or +1 (555) 555-0100 now", None, "", "10.0.0.1 and 300.1.1.1 4111 1111 1111 1111 4111111111111112", "漢 a@b.c_d@e.f", "a" * 5000, "call 555-123-4567",
              "pay by card 4111111111111111 4111111111111111", "ring +33 1 23 45 67 89"]
