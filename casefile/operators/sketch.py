@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casefile.session import checkpoint_root
 
+# Rows that a partition holds before it adds them to its summary.
+SUMMARY_ROWS = 100_000
+
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
     """Per group: n (rows with a value, exact) and an estimate of distinct values.
@@ -41,40 +45,35 @@ def approx_quantiles_by(df: DataFrame, group: str, value: str, probabilities: Se
 def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, top: int, name: str = "n_approx") -> DataFrame:
     """The ``top`` keys by estimated count from Misra-Gries summaries of size ``k``.
 
-    Estimates lie in [true - N / (k + 1), true]. Every partition summarises its rows batch
-    by batch in bounded memory; the per-partition summaries (at most k rows each) are
+    Estimates lie in [true - N / (k + 1), true]. Every partition summarises its rows block
+    by block in bounded memory; the per-partition summaries (at most k rows each) are
     merged with a shuffle on the key and one global cut at the (k+1)-th largest sum.
     """
     keys = list(keys)
-    schema = T.StructType([df.schema[c] for c in keys] + [T.StructField("_c", T.LongType(), False)])
-    sentinel = "\u0000null"
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        """Keep the k largest counters, less the (k+1)-th largest count; ties may fall to zero."""
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        return counts.nlargest(k) - cut
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
+    schema = T.StructType([df.schema[c] for c in keys] + [T.StructField("_c", T.LongType())])
+
+    def reduce(parts: list[pa.Table]) -> pa.Table:
+        """Add up counters and keep the k largest, less the (k+1)-th largest count; ties may fall to zero."""
+        summed = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("_c", "sum")])
+        counts = summed["_c_sum"].to_numpy()
+        if len(counts) > k:
+            order = np.argpartition(-counts, k)
+            summed, counts = summed.take(order[:k]), counts[order[:k]] - counts[order[k]]
+        return summed.select(keys).append_column("_c", pa.array(counts, pa.int64()))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
         for batch in batches:
-            if batch.empty:
-                continue
-            tupled = batch[keys].astype(object).where(batch[keys].notna(), sentinel)
-            counts = tupled.value_counts()
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            summary = summary.astype("int64")
-            summary = reduce(summary)
-        if summary is not None and len(summary):
-            out = summary.reset_index()
-            out.columns = [*keys, "_c"]
-            for c in keys:
-                out[c] = out[c].where(out[c] != sentinel, None)
-            yield out
+            ones = pa.array(np.ones(batch.num_rows, np.int64))
+            parts.append(pa.Table.from_batches([batch]).append_column("_c", ones))
+            waiting += batch.num_rows
+            if waiting >= SUMMARY_ROWS:
+                parts, waiting = [reduce(parts)], 0
+        if parts:
+            yield from reduce(parts).to_batches()
 
     checkpoint_root(df.sparkSession)
-    partial = df.select(*keys).mapInPandas(summarise, schema)
+    partial = df.select(*keys).mapInArrow(summarise, schema)
     merged = partial.groupBy(*keys).agg(F.sum("_c").alias("_c")).checkpoint()
     # The (k+1)-th largest merged counter: a bounded read of k + 1 values.
     largest = [r["_c"] for r in merged.orderBy(F.col("_c").desc()).limit(k + 1).select("_c").collect()]
