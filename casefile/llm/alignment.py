@@ -28,6 +28,7 @@ OTHER_SPACE = SPACE.replace(" ", "", 1)
 PART = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
 IDS = 1 << 16
 PORTION_BYTES = 1 << 19
+LINK_BYTES = 1 << 22
 FREQUENT_PAIRS = 1 << 18
 
 
@@ -111,23 +112,29 @@ def align(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", tex
     names = [path.rsplit("/", 1)[-1] for path in (a_path, b_path)]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
-            cuts = (np.flatnonzero(np.diff(sizes // PORTION_BYTES)) + 1).tolist()
-            for start, stop in zip([0, *cuts], [*cuts, len(sizes)] if len(sizes) else []):
-                aligner, part = _aligner(*names), batch.slice(start, stop - start)
-                sizes, groups, links = zip(*aligner.align(part.column(1).to_pylist()))
-                tokens, pairs = np.array(sizes, np.int64), np.frombuffer(b"".join(links), "<u4")
-                row, same = np.repeat(np.arange(len(links)), [len(own) // 4 for own in links]), aligner.same[pairs >> 16] == (pairs & 0xFFFF)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(tokens >> 32), pa.array(tokens & 0xFFFFFFFF), pa.array(groups, pa.string()),
-                     _binary((pairs[same] >> 16).astype("<u2"), row[same], len(links)), _binary(pairs[~same], row[~same], len(links))],
-                    [id_col, "n_a", "n_b", "groups", "same", "pairs"])
+        for part in _portions(batches, [1], PORTION_BYTES):
+            aligner = _aligner(*names)
+            sizes, groups, links = zip(*aligner.align(part.column(1).to_pylist()))
+            tokens, pairs = np.array(sizes, np.int64), np.frombuffer(b"".join(links), "<u4")
+            row, same = np.repeat(np.arange(len(links)), [len(own) // 4 for own in links]), aligner.same[pairs >> 16] == (pairs & 0xFFFF)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(tokens >> 32), pa.array(tokens & 0xFFFFFFFF), pa.array(groups, pa.string()),
+                 _binary((pairs[same] >> 16).astype("<u2"), row[same], len(links)), _binary(pairs[~same], row[~same], len(links))],
+                [id_col, "n_a", "n_b", "groups", "same", "pairs"])
 
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
     return rows.mapInArrow(aligned, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_a bigint, n_b bigint, groups string, same binary, pairs binary")
 
 
+def _portions(batches: Iterator[pa.RecordBatch], columns: list[int], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in portions whose ``columns`` hold about ``most`` bytes, or one longer row."""
+    for batch in batches:
+        sizes = np.cumsum(sum(pc.binary_length(batch.column(c)).to_numpy().astype(np.int64) for c in columns))
+        cuts = (np.flatnonzero(np.diff(sizes // most)) + 1).tolist()
+        for start, stop in zip([0, *cuts], [*cuts, len(sizes)] if len(sizes) else []):
+            yield batch.slice(start, stop - start)
+
+
 def _binary(numbers: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
     """A binary column of the numbers of each row."""
     offsets = np.searchsorted(row, np.arange(rows + 1)) * numbers.itemsize
@@ -144,7 +151,7 @@ def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
 def _documents(rows: DataFrame, column: str, kind: str) -> DataFrame:
     """In how many rows each number in a binary column occurs: ``number, n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches, [0], LINK_BYTES):
             numbers, row = _flat(batch.column(0), kind)
             found, n = np.unique(np.unique(row << 32 | numbers) & 0xFFFFFFFF, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["number", "n"])
@@ -178,7 +185,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same, best, numbers, counts = held.value
-        for batch in batches:
+        for batch in _portions(batches, [1, 2], LINK_BYTES):
             a, row = _flat(batch.column(1), "<u2")
             pair, pair_row = _flat(batch.column(2), "<u4")
             at = np.searchsorted(numbers, pair)

@@ -11,6 +11,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -161,3 +162,11 @@ def test_empty_tables(spark, docs):
     assert alignment.with_link_counts(alignment.align(none, A, B)).count() == 0
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert [found.count() for found in conversations.repair(turns)] == [0, 0]
+
+
+def test_long_batches_are_counted_in_portions():
+    sizes = [0, 40, 0, 30, 500, 20, 20, 20, 0] * 20
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), pa.array([b"x" * n for n in sizes], pa.binary())], ["row", "links"])
+    parts = list(alignment._portions(iter([batch, batch.slice(0, 0)]), [1], 100))
+    assert pa.Table.from_batches(parts).combine_chunks() == pa.Table.from_batches([batch])
+    assert all(sum(map(len, part["links"].to_pylist()[1:])) < 100 or part.num_rows == 1 for part in parts)
