@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casefile.sources import census as census_sources
 from casefile.sources.audit import ingest_audit
-from casefile.sources.incidents import clean_incidents, rejected_incidents
+from casefile.sources.incidents import PART_ROWS, accepted_incidents, clean_incidents, latest_in_parts, rejected_incidents
 from casefile.sources.loads import load as load_table
 from casefile.sources.raw import RAW_SCHEMAS
 
@@ -135,3 +135,11 @@ def test_empty_input_does_not_fail(spark):
     assert out == {}
     empty = spark.createDataFrame([], RAW_SCHEMAS["city_poverty"])
     assert census_sources.load_census(empty, "city_poverty").filter(F.lit(True)).count() == 0
+
+
+def test_large_tables_are_reduced_in_more_parts(spark):
+    rows = accepted_incidents(spark.createDataFrame([incident(id=50), incident(id=50), incident(id=51)], RAW_SCHEMAS["incidents"]))
+    reduced = latest_in_parts(rows, 70 * PART_ROWS)
+    plan = reduced._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and ", 70)" in plan
+    assert sorted(r.id for r in reduced.collect()) == [50, 51]
