@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casefile.plans import census as census_plans
 from casefile.plans import counts
 from casefile.sources import census as census_sources
-from casefile.sources.incidents import clean_incidents
+from casefile.sources.incidents import accepted_incidents, latest_in_parts
 from casefile.sources.raw import read_raw
 from casefile.sources.sinks import write_csv, write_table
 
@@ -22,7 +22,8 @@ CITY_TABLES = ["city_income", "city_poverty", "city_education", "city_race_share
 
 def load_inputs(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
     """Load and validate every input once, write it as a table, and read it back."""
-    loaded = {"incidents": clean_incidents(read_raw(spark, folder, "incidents"))}
+    delivered = read_raw(spark, folder, "incidents")
+    loaded = {"incidents": latest_in_parts(accepted_incidents(delivered), delivered.count())}
     for table in CITY_TABLES:
         loaded[table] = census_sources.load_census(read_raw(spark, folder, table), table)
     loaded["state_population"] = census_sources.load_state_population(read_raw(spark, folder, "state_population"))
