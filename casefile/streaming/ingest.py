@@ -40,7 +40,8 @@ def merge_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int,
     manifest = state.manifest(batch_id - 1)
     touched = state.touched(accepted)
     previous = state.read(manifest, touched)
-    state.write(latest_per_id(previous.unionByName(accepted)), manifest, touched, batch_id)
+    merged = latest_per_id(state.dealt(previous.unionByName(accepted), touched), dealt_by=["bucket"])
+    state.write(merged, manifest, touched, batch_id)
     batch.unpersist()
 
 

@@ -111,11 +111,15 @@ class BucketedState:
         """Buckets of the given ids (one value per bucket comes back to the driver)."""
         return {r[0] for r in ids.select(self.bucket()).distinct().collect()}
 
+    def dealt(self, rows: DataFrame, touched: set[int]) -> DataFrame:
+        """Rows with their ``bucket``, each bucket whole in one of as many tasks as there are buckets."""
+        return rows.withColumn("bucket", self.bucket()).repartition(max(len(touched), 1), "bucket")
+
     def write(self, rows: DataFrame, manifest: dict[int, int], touched: set[int], batch_id: int) -> dict[int, int]:
-        """Write the new rows of the touched buckets, then the new manifest."""
+        """Write the new rows of the touched buckets, ``dealt`` or not, then the new manifest."""
         if touched:
-            (rows.withColumn("bucket", self.bucket()).repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/batch={batch_id}"))
+            rows = rows if "bucket" in rows.columns else self.dealt(rows, touched)
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/batch={batch_id}")
         updated = dict(manifest)
         updated.update({b: batch_id for b in touched})
         self.spark.createDataFrame(sorted(updated.items()), MANIFEST).coalesce(1) \

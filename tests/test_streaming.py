@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from casefile import jobs
 from casefile.functions.parse import utc_day
 from casefile.plans import counts
+from casefile.sources.incidents import latest_per_id
 from casefile.sources.raw import read_raw
 from casefile.streaming import ingest, monthly, upsert, weekly
+from casefile.streaming.state import BucketedState
 from oracle import assert_same
 
 
@@ -151,3 +153,11 @@ def test_weekly_counts_with_days_split_across_files(spark, odd, scratch):
         ranked.filter(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(f"{folder}/part-{k:03d}")
     result = weekly.run_weekly_counts(spark, folder, f"{scratch}/w", pattern="*.parquet", max_files_per_trigger=1)
     assert_same(result, weekly.WEEKLY_COUNTS_LATE_SQL, odd)
+
+
+def test_merged_buckets_are_shuffled_once(spark, scratch):
+    accepted = spark.range(5000).selectExpr("id % 3000 as id", "concat('v', id) as city", "timestamp_seconds(id) as loaded_at")
+    state = BucketedState(spark, scratch, "curated", accepted.schema, 1000)
+    merged = latest_per_id(state.dealt(accepted, state.touched(accepted)), dealt_by=["bucket"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.bucket, r.id, r.city) for r in merged.collect()) == [(i // 1000, i, f"v{i + 3000 if i < 2000 else i}") for i in range(3000)]
