@@ -112,14 +112,15 @@ def _apply_days(spark: SparkSession, deliveries: DataFrame, days: list[dict], ou
     previous = current_version(spark, out)
     run = previous + 1 if previous is not None else 1
     wanted = spark.createDataFrame([(d["day"], d["checksum"]) for d in days], "_day date, checksum string")
-    rows = deliveries.join(wanted, F.col("day").eqNullSafe(F.col("_day")), "left_semi").drop("day").persist()
+    rows = deliveries.join(F.broadcast(wanted), F.col("day").eqNullSafe(F.col("_day")), "left_semi").drop("day").persist()
     typed = typed_incidents(rows).withColumn("day", utc_day("loaded_at"))
     _quarantine(spark, rejected_incidents(rows).withColumn("day", utc_day("loaded_at")), days, out, previous, run)
     accepted = typed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
     state = _state(spark, out, bucket_width)
     manifest = state.manifest(previous if previous is not None else -1)
     touched = state.touched(accepted)
-    state.write(latest_per_id(state.read(manifest, touched).unionByName(accepted)), manifest, touched, run)
+    merged = latest_per_id(state.dealt(state.read(manifest, touched).unionByName(accepted), touched), dealt_by=["bucket"])
+    state.write(merged, manifest, touched, run)
     stats = typed.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"))
     (stats.join(wanted, F.col("day").eqNullSafe(F.col("_day")))
