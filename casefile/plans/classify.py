@@ -1,29 +1,29 @@
 """Race classifier: labels, a repeatable split, vocabularies, features, a one-vs-rest
 logistic regression, scoring and evaluation.
 
-The model is a Spark ML ``Pipeline``: string indexers and one-hot encoders for weapon
-and first name, fitted on training rows only, a vector assembler, and ``OneVsRest`` over
-``LogisticRegression``. Unseen weapons or names on the test side map to the indexers'
-unknown slot, which the encoders drop, so they add no indicator. The fitted model holds
-one coefficient per feature, so the vocabularies are as large as the model itself.
+Features come from a Spark ML ``Pipeline``: string indexers and one-hot encoders for weapon
+and first name, fitted on training rows only, and a vector assembler. Unseen weapons or names
+on the test side map to the indexers' unknown slot, which the encoders drop, so they add no
+indicator. One logistic regression per label is fitted by ``fit_together``, which shares each
+pass over the rows among all labels, folds and feature sets. A fitted model holds one
+coefficient per feature, so the vocabularies are as large as the model itself.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casefile.functions.codes import RACE_LABELS, label_race, race_label
 from casefile.operators.ordinal import positions
+from casefile.operators.together import Features, Regression, Weights, fit_together, held_out_hits
 from casefile.plans.quality import with_enriched
 from casefile.session import job_folder
 from casefile.sources.incidents import with_clean_incidents
@@ -124,54 +124,88 @@ def libsvm_lines(labelled: DataFrame) -> DataFrame:
     return rows.select("id", line.alias("line"))
 
 
+@dataclass
+class RaceModel:
+    """Fitted feature stages and the weights of one regression per label."""
+    stages: PipelineModel
+    features: Features
+    regressions: list[Regression]
+    points: list[np.ndarray]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their features and the label whose regression scores highest."""
+        features = self.features
+        sent = rows.sparkSession.sparkContext.broadcast(Weights.of(self.regressions, self.points, len(features.numbers) + 1))
+
+        @F.pandas_udf("double")
+        def best(*columns: pd.Series) -> pd.Series:
+            return pd.Series(sent.value.scores(*features.arrays([c.to_numpy() for c in columns])).argmax(1).astype(float))
+
+        inputs = [F.col(c).cast("double") for c in features.numbers] + [F.col(c).cast("int") for c in features.codes]
+        return self.stages.transform(rows).withColumn("prediction", best(*inputs))
+
+
 @dataclass
 class FittedClassifier:
-    """A fitted pipeline with the rows it was trained and tested on."""
-    model: PipelineModel
+    """A fitted model with the rows it was trained and tested on."""
+    model: RaceModel
     train: DataFrame
     test: DataFrame
     n_features: int
 
 
-def build_pipeline(numeric: list[str], one_hot: bool, max_iter: int = 10, tol: float = 1e-6, parallelism: int = len(RACE_LABELS)) -> Pipeline:
-    """Features (numbers, optionally one-hot weapon and first name) and a one-vs-rest
-    logistic regression, which fits ``parallelism`` classes at a time."""
+def feature_stages(numeric: list[str], one_hot: bool) -> Pipeline:
+    """The feature vector: numbers, optionally one-hot weapon and first name."""
     stages = []
     inputs = ["_numbers"]
     stages.append(VectorAssembler(inputCols=numeric, outputCol="_numbers", handleInvalid="keep"))
     if one_hot:
         stages += [
-            StringIndexer(inputCol="armed", outputCol="_armed_ix", stringOrderType="alphabetAsc", handleInvalid="keep"),
-            StringIndexer(inputCol="first_name", outputCol="_name_ix", stringOrderType="alphabetAsc", handleInvalid="keep"),
+            StringIndexer(inputCols=["armed", "first_name"], outputCols=["_armed_ix", "_name_ix"], stringOrderType="alphabetAsc", handleInvalid="keep"),
             OneHotEncoder(inputCols=["_armed_ix", "_name_ix"], outputCols=["_armed_vec", "_name_vec"], dropLast=True),
         ]
         inputs += ["_armed_vec", "_name_vec"]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    lr = LogisticRegression(maxIter=max_iter, tol=tol, fitIntercept=True)
-    stages.append(OneVsRest(classifier=lr, labelCol="label", featuresCol="features", predictionCol="prediction",
-                             parallelism=parallelism))
     return Pipeline(stages=stages)
 
 
+def fit_features(train: DataFrame, numeric: list[str], one_hot: bool = True) -> tuple[PipelineModel, Features]:
+    """Feature stages whose vocabularies are those of ``train``, and the columns they make."""
+    stages = feature_stages(numeric, one_hot).fit(train)
+    sizes = map(len, stages.stages[1].labelsArray) if one_hot else ()
+    return stages, Features(numeric, dict(zip(("_armed_ix", "_name_ix"), sizes)))
+
+
+def write_coded(rows: DataFrame, stages: PipelineModel, features: Features) -> DataFrame:
+    """Only what the regressions read of labelled rows with a ``fold``, written once in even parts."""
+    spark = rows.sparkSession
+    numbers = [F.col(c).cast("double").alias(c) for c in features.numbers]
+    whole = [F.col(c).cast("int").alias(c) for c in (*features.codes, "label", "fold")]
+    out = job_folder(spark, "classifier_rows", fresh=True)
+    write_table(stages.transform(rows).select("id", *numbers, *whole).repartition(4 * spark.sparkContext.defaultParallelism, "id"), f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
 def labelled_rows(enriched: DataFrame) -> DataFrame:
     """Enriched rows with their label and side."""
     return with_side(enriched.withColumn("label", race_label("race")))
 
 
-def fit_classifier(enriched: DataFrame, version: int = 4, rows: DataFrame | None = None) -> FittedClassifier:
-    """Fit the pipeline of one feature version on the training side.
+def fit_classifier(enriched: DataFrame, version: int = 4) -> FittedClassifier:
+    """Fit one feature version on the training side, all labels in the same passes.
 
-    ``rows`` are already labelled and sided rows to reuse across fits. Pass a written or
-    cached ``enriched``: the fit, the vocabularies and the test side each read it. Spark ML
-    caches the features for the passes of a fit and releases them after it.
+    Pass a written or cached ``enriched``: the vocabularies, the fit and the test side each read it.
     """
-    if rows is None:
-        rows = labelled_rows(enriched)
+    rows = labelled_rows(enriched)
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
-    model = build_pipeline(FEATURE_VERSIONS[version], version in ONE_HOT_VERSIONS).fit(train)
-    n_features = int(model.stages[-1].models[0].numFeatures)
-    return FittedClassifier(model=model, train=train, test=test, n_features=n_features)
+    numeric = FEATURE_VERSIONS[version]
+    stages, features = fit_features(train, numeric, version in ONE_HOT_VERSIONS)
+    coded = write_coded(train.withColumn("fold", F.lit(0)), stages, features)
+    n_labels = coded.agg(F.max("label")).first()[0] + 1
+    regressions = [Regression(label, len(numeric), version in ONE_HOT_VERSIONS) for label in range(n_labels)]
+    model = RaceModel(stages, features, regressions, fit_together(coded, features, regressions))
+    return FittedClassifier(model=model, train=train, test=test, n_features=len(numeric) + sum(features.codes.values()))
 
 
 def predictions(fitted: FittedClassifier) -> DataFrame:
@@ -196,12 +230,8 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
 def model_summary(fitted: FittedClassifier) -> DataFrame:
     """One row per class of the fitted one-vs-rest model: label, race, intercept and the
     number of non-zero coefficients."""
-    ovr = fitted.model.stages[-1]
     spark = fitted.train.sparkSession
-    rows = []
-    for i, m in enumerate(ovr.models):
-        coef = m.coefficients
-        rows.append((float(i), float(m.intercept), int(coef.size), int(coef.numNonzeros())))
+    rows = [(float(i), float(point[0]), fitted.n_features, int(np.count_nonzero(point[1:]))) for i, point in enumerate(fitted.model.points)]
     summary = spark.createDataFrame(rows, "label double, intercept double, n_features int, n_nonzero int")
     return summary.select("label", label_race("label").alias("race"), "intercept", "n_features", "n_nonzero")
 
@@ -213,36 +243,47 @@ def run_summary(fitted: FittedClassifier) -> DataFrame:
     return n_train.join(scored, "_one").select("n_train", "n_test", "accuracy", "test_error")
 
 
+def held_out_accuracy(enriched: DataFrame, numeric: list[str], sets: list[tuple[int, bool]]) -> tuple[int, int, list[float | None], int]:
+    """Training rows, test rows, the test side's accuracy under each feature set, and the size of the largest.
+
+    A set is how many of the ``numeric`` features it has, and whether it has weapon and first name. All
+    sets share one split and every pass over the rows.
+    """
+    rows = labelled_rows(enriched).withColumn("fold", (F.col("side") == "test").cast("int"))
+    stages, features = fit_features(rows.filter("fold = 0"), numeric)
+    coded = write_coded(rows, stages, features)
+    sides = {r["fold"]: r["count"] for r in coded.groupBy("fold").count().collect()}
+    n_train, n_test = sides.get(0, 0), sides.get(1, 0)
+    accuracy: list[float | None] = [None] * len(sets)
+    if n_train and n_test:
+        regressions = [Regression(label, n, one_hot, left_out=1) for n, one_hot in sets for label in range(len(RACE_LABELS))]
+        hits = held_out_hits(coded, features, regressions, fit_together(coded, features, regressions))
+        accuracy = [n / n_test for n in hits.agg(*[F.count_if(F.col("hits")[i]) for i in range(len(sets))]).first()]
+    return n_train, n_test, accuracy, len(numeric) + sum(features.codes.values())
+
+
 def compare_feature_sets(enriched: DataFrame) -> DataFrame:
-    """Accuracy of the four growing feature sets on one split and one model setting."""
-    spark = enriched.sparkSession
-    rows = labelled_rows(enriched).persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for version in sorted(FEATURE_VERSIONS):
-        fitted = fit_classifier(enriched, version, rows)
-        summary = run_summary(fitted).select(F.lit(version).alias("version"),
-                                             F.lit(fitted.n_features).alias("n_features"),
-                                             "n_train", "n_test", "accuracy")
-        results.append(tuple(summary.collect()[0]))
-    rows.unpersist()
-    return spark.createDataFrame(results, "version int, n_features int, n_train bigint, n_test bigint, accuracy double")
+    """Accuracy of the four growing feature sets on one split and one model setting.
+
+    Pass written rows: the vocabularies and the features each read them.
+    """
+    sets = [(len(names), version in ONE_HOT_VERSIONS) for version, names in FEATURE_VERSIONS.items()]
+    n_train, n_test, accuracy, size = held_out_accuracy(enriched, NUMERIC_FEATURES, sets)
+    results = [(version, size if one_hot else n, n_train, n_test, share) for version, (n, one_hot), share in zip(FEATURE_VERSIONS, sets, accuracy)]
+    return enriched.sparkSession.createDataFrame(results, "version int, n_features int, n_train bigint, n_test bigint, accuracy double")
 
 
 def income_feature_gain(enriched: DataFrame) -> DataFrame:
     """Accuracy without and with the place's median income, on the same rows and split.
 
-    Pass written rows that have ``median_income``: each fit reads them several times.
+    Pass written rows that have ``median_income``: the vocabularies and the features each read them.
     """
-    rows = labelled_rows(enriched)
-    train, test = rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "test")
-    n_train, n_test = train.count(), test.count()
-    results = []
-    for more in ([], ["median_income"]):
-        accuracy = None
-        if n_train and n_test:
-            model = build_pipeline(NUMERIC_FEATURES + more, one_hot=True).fit(train)
-            accuracy = evaluate(model.transform(test)).first()["accuracy"]
-        results.append((bool(more), n_train, n_test, accuracy))
+    n_train = n_test = 0
+    accuracy: list[float | None] = [None, None]
+    if not enriched.isEmpty():
+        n = len(NUMERIC_FEATURES)
+        n_train, n_test, accuracy, _ = held_out_accuracy(enriched, [*NUMERIC_FEATURES, "median_income"], [(n, True), (n + 1, True)])
+    results = [(more, n_train, n_test, share) for more, share in zip((False, True), accuracy)]
     return enriched.sparkSession.createDataFrame(results, "with_income boolean, n_train bigint, n_test bigint, accuracy double")
 
 
@@ -257,35 +298,30 @@ def sign_test(gained: int, lost: int) -> float:
     return min(1.0, 2 * math.exp(seen) * (1 + float(np.exp(steps).sum())))
 
 
-def feature_set_significance(enriched: DataFrame, folds: int = 10, at_once: int = 8) -> DataFrame:
+def feature_set_significance(enriched: DataFrame, folds: int = 10) -> DataFrame:
     """Whether each larger feature set predicts race better than the one before, or only by luck.
 
     Every row is predicted by models that were trained without its fold, a hash of its id. For
     each version from the second on: ``n`` ids, those right only under it (``n_gained``) or only under
     the one before (``n_lost``), and the sign test of the two. An id is right if all its rows are.
-    Pass written rows: each of the fits reads them several times, ``at_once`` of them at a time.
+    All models are fitted in the same passes. The codes of weapons and names are common to them, but a
+    model gives no weight to values that only its left-out fold has.
     """
-    spark = enriched.sparkSession
     fold = hash_bucket(F.col("id").cast("string")) % folds
     rows = enriched.withColumn("label", race_label("race")).withColumn("fold", fold)
-    present = [r.fold for r in rows.select("fold").distinct().collect()]
-    out = job_folder(spark, "feature_set_significance", fresh=True)
-
-    def predict_fold(job: tuple[int, int]) -> None:
-        version, held = job
-        model = build_pipeline(FEATURE_VERSIONS[version], version in ONE_HOT_VERSIONS, parallelism=1).fit(rows.filter(F.col("fold") != held))
-        scored = model.transform(rows.filter(F.col("fold") == held)).groupBy("id").agg(F.min(F.col("prediction") == F.col("label")).alias("right"))
-        write_table(scored, f"{out}/right/version={version}/fold={held}")
-
+    present = sorted(r.fold for r in rows.select("fold").distinct().collect())
     results = [(version, 0, 0, 0, 1.0) for version in sorted(FEATURE_VERSIONS)[1:]]
     if len(present) > 1:
-        with ThreadPoolExecutor(at_once) as pool:
-            list(pool.map(predict_fold, [(version, held) for version in FEATURE_VERSIONS for held in present]))
-        by_id = spark.read.parquet(f"{out}/right").groupBy("id").agg(*[F.max(F.when(F.col("version") == v, F.col("right"))).alias(f"v{v}") for v in FEATURE_VERSIONS])
+        stages, features = fit_features(rows, NUMERIC_FEATURES)
+        coded = write_coded(rows, stages, features)
+        regressions = [Regression(label, len(names), version in ONE_HOT_VERSIONS, left_out) for left_out in present
+                       for version, names in FEATURE_VERSIONS.items() for label in range(len(RACE_LABELS))]
+        hits = held_out_hits(coded, features, regressions, fit_together(coded, features, regressions))
+        by_id = hits.groupBy("id").agg(*[F.min(F.col("hits")[i]).alias(f"v{v}") for i, v in enumerate(FEATURE_VERSIONS)])
         versions = [row[0] for row in results]
         sums = by_id.agg(F.count("*"), *[F.count_if(F.col(f"v{a}") & ~F.col(f"v{b}")) for v in versions for a, b in ((v, v - 1), (v - 1, v))]).first()
         results = [(v, sums[0], sums[2 * i + 1], sums[2 * i + 2], sign_test(sums[2 * i + 1], sums[2 * i + 2])) for i, v in enumerate(versions)]
-    return spark.createDataFrame(results, "version int, n bigint, n_gained bigint, n_lost bigint, p_value double")
+    return enriched.sparkSession.createDataFrame(results, "version int, n bigint, n_gained bigint, n_lost bigint, p_value double")
 
 
 def impute_race(fitted: FittedClassifier, unknown: DataFrame) -> DataFrame:

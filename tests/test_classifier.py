@@ -1,10 +1,13 @@
 """Classifier: the split is repeatable, disjoint and complete; features and vocabularies
 agree; the model beats the majority class; unseen values and missing races score."""
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from casefile import jobs
+from casefile.operators.together import Features, Regression, fit_together
 from casefile.plans import classify
 
 
@@ -90,3 +93,31 @@ def test_model_summary_has_one_row_per_class(fitted):
     summary = classify.model_summary(fitted).collect()
     assert sorted(r["race"] for r in summary) == ["A", "B", "H", "N", "W"]
     assert {r["n_features"] for r in summary} == {fitted.n_features}
+
+
+def test_shared_passes_fit_what_separate_ones_do(fitted):
+    rows = fitted.model.stages.transform(fitted.train).withColumn("is_black", (F.col("label") == 1).cast("double"))
+    alone = LogisticRegression(labelCol="is_black", maxIter=10, tol=1e-6).fit(rows)
+    point = fitted.model.points[1]
+    places = np.arange(8 + sum(fitted.model.features.codes.values()))
+    places[8 + fitted.model.features.codes["_armed_ix"]:] += 1  # after the weapons comes the place of none
+    assert np.allclose(point[1:][places], alone.coefficients.toArray(), rtol=0.02, atol=0.02)
+    assert point[0] == pytest.approx(alone.intercept, abs=0.02)
+
+
+def test_left_out_fold_teaches_nothing(spark):
+    # Only the left-out fold has code 1, and only there is the label 1 for large numbers.
+    rows = [(float(i % 7), i % 2 * (i % 3 == 0), int(i % 7 > 3) if i % 3 == 0 else i % 2, i % 3) for i in range(300)]
+    rows = spark.createDataFrame(rows, "x double, code int, label int, fold int").persist()
+    features = Features(["x"], {"code": 2})
+    one = fit_together(rows, features, [Regression(1, 1, True, 0), Regression(1, 1, True, 1)])[0]
+    alone = fit_together(rows.where("fold != 0"), features, [Regression(1, 1, True)])[0]
+    assert np.allclose(one, alone) and one[3] == 0
+
+
+def test_all_folds_and_feature_sets_share_their_passes(spark, enriched):
+    newest = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = newest()
+    rows = classify.feature_set_significance(enriched).collect()
+    assert [r.version for r in rows] == [2, 3, 4] and len({r.n for r in rows}) == 1
+    assert newest() - before < 200  # 200 regressions of ten steps each would take thousands
