@@ -10,12 +10,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casefile.llm import bpe, components, decontam, exact, fixity, jobs, langid, lines, pii, repeats, simhash, tokenfile
+from casefile.llm import bpe, components, decontam, exact, fixity, jobs, langid, lines, pii, repeats, simhash, tokenfile, words
 
 SCHEMA = "doc_id bigint, text string, lang string, id string, n_words string, _row string"
 COMMON = "once upon a time there was a king who had three sons and a very old horse that could talk to all the birds of the wood"
@@ -268,6 +269,46 @@ def test_matching_lines(docs, texts):
     assert rest.columns == docs.columns and {r.doc_id: r.text for r in rest.collect()} == kept
 
 
+def lines_of_all_lengths():
+    """Invented lines of 1 to 600 words over few words, each with copies that differ in more and more words."""
+    dice = random.Random(5)
+    for size in [1, 2, 5, 9, 40, 100, 125, 130, 160, 250, 270, 600]:
+        line = dice.sample(range(2000), size)
+        for changed in sorted({0, 1, size // 12, size // 10, size // 9, size // 8, size // 4}):
+            yield " ".join(f"w{word}" for word in line[changed:] + dice.sample(range(2000), changed))
+
+
+def test_matching_lines_of_all_lengths(spark):
+    texts = list(lines_of_all_lengths())
+    sets = [set(text.split()) for text in texts]
+    expected = {i for i, own in enumerate(sets) if any(5 * len(own & s) >= 4 * len(own | s) for s in sets[:i])}
+    found = lines.matching_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.id for r in found} == expected
+    assert all(r.match_id < r.id and 5 * len(sets[r.id] & sets[r.match_id]) >= 4 * len(sets[r.id] | sets[r.match_id]) for r in found)
+
+
+def test_only_similar_lines_bring_their_words():
+    dice = random.Random(6)
+    texts = [" ".join(f"w{dice.randrange(300)}" for _ in range(40)) for _ in range(1000)]  # invented; all share prefix words
+    texts.append(texts[7] + " more")
+    counts = np.full(lines.SLOTS, 255, np.uint8)
+    sets = lines.LineSets([(0, 0, "\n".join(texts).encode())], counts)
+    entries = pa.Table.from_batches(lines.prefix_sketches(sets, 0.8, 1))
+    line, at = sets.prefixes(0.8)
+    slots = lines.close_slots(sets.keys(31)[line], sets.words[sets.starts[line] + at]) + 1
+    close = np.isin(slots, lines.close_lines(entries, 0.8)["slot"].to_numpy()).all(0)
+    assert {7, 1000} <= set(line[close].tolist()) and close.sum() < 20 < len(line)
+
+
+def test_word_hashes_tell_words_apart():
+    names = ["a", "b", "ab", "ba", "é", "x" * 8, "x" * 9, "x" * 256, "x" * 257, "x" * 256 + "y", "a\0", "\0"]
+    body = " \n".join(names + names[::-1]).encode()
+    starts, hashes = words.hashed_words(body + b"\t")
+    assert [body[i:].split()[0].decode() for i in starts] == names + names[::-1]
+    assert hashes.tolist() == hashes[::-1].tolist() and len(set(hashes.tolist())) == len(names)
+    assert len(words.hashed_words(b"")[0]) == len(words.hashed_words(b" \v\f")[0]) == 0
+
+
 def test_common_words_are_ordered_by_their_counts(spark):
     names = [f"word{i}" for i in range(8)]
     text = "\n".join(" ".join(names[i] for i in range(8) if n < 300 * (i + 1)) for n in range(2400))
